@@ -70,3 +70,31 @@ def account_load_job(spark: SparkSession, data_dir: str) -> DataFrame:
     ws = Workspace(spark, data_dir)
     root = account_table(spark, data_dir, ws)
     return load_signups(read_table(spark, data_dir, "signups"), root, "signups", ws.path("batches", "signups"))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB dialect)
+SIGNUP_ERRORS_SQL = """
+SELECT submitted_at, name, age, email, list_filter([
+  CASE WHEN name IS NULL OR length(regexp_replace(name, '^\\s+|\\s+$', '', 'g')) = 0 OR length(name) > 15
+       THEN 'name' END,
+  CASE WHEN age IS NULL OR age < 18 OR age > 99 THEN 'age' END,
+  CASE WHEN email IS NULL OR length(regexp_replace(email, '^\\s+|\\s+$', '', 'g')) = 0 THEN 'email' END
+], lambda x: x IS NOT NULL) AS errors
+FROM signups"""
+
+SIGNUP_STATUSES_SQL = """
+WITH checked AS (
+  SELECT *, lower(regexp_replace(email, '^\\s+|\\s+$', '', 'g')) AS norm FROM (""" + SIGNUP_ERRORS_SQL + """)
+),
+ranked AS (
+  SELECT *, CASE WHEN len(errors) = 0
+                 THEN row_number() OVER (PARTITION BY norm, len(errors) = 0 ORDER BY submitted_at) END AS rn
+  FROM checked
+),
+taken AS (SELECT DISTINCT lower(regexp_replace(email, '^\\s+|\\s+$', '', 'g')) AS norm FROM accounts)
+SELECT submitted_at, name, age, email,
+       CASE WHEN len(errors) > 0 THEN 'INVALID'
+            WHEN norm IN (SELECT norm FROM taken) THEN 'DUPLICATE_EMAIL'
+            WHEN rn = 1 THEN 'USER_INSERTED' ELSE 'DUPLICATE_EMAIL' END AS status,
+       errors
+FROM ranked"""

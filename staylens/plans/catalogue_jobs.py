@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from staylens.operators import catalogue as C
 from staylens.operators import listings as L
 from staylens.plans.common import Workspace
+from staylens.plans.sql_common import CURRENT_LISTINGS, REVIEW_LABELS, SENTIMENT_MODEL, trimmed, with_ctes
 from staylens.plans.sentiment_jobs import run_review_sentiment, sentiment_model
 from staylens.sources import versioned
 from staylens.sources.storage import child_folders, is_committed, join
@@ -93,3 +94,26 @@ def sentiment_catalogue_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     run_review_sentiment(read_table(spark, data_dir, "reviews"), sentiment_model(spark, data_dir, ws), ws)
     scores = read_sentiment_scores(spark, ws.path("exports", "sentiment_scores"), sep="\t")
     return merge_scores(catalogue, scores, ws.path("tables", "catalogue_scored"))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB dialect)
+CATALOGUE_SQL = with_ctes(CURRENT_LISTINGS) + f"""
+SELECT listing_id, {trimmed('listing_url')} AS listing_url, {trimmed('name')} AS name,
+       {trimmed('thumbnail_url')} AS thumbnail_url, {trimmed('picture_url')} AS picture_url,
+       latitude, longitude, scraped_at, CAST(NULL AS DOUBLE) AS positive_pct
+FROM current_listings"""
+
+LISTING_HISTORY_SQL = with_ctes(CURRENT_LISTINGS) + """
+SELECT c.listing_id, c.scraped_at, c.name, c.price, c.room_type, CAST(h.n AS INTEGER) AS n_scrapes
+FROM current_listings c
+JOIN (SELECT listing_id, count(DISTINCT scraped_at) AS n FROM listings GROUP BY listing_id) h USING (listing_id)"""
+
+CATALOGUE_WITH_SENTIMENT_SQL = with_ctes(SENTIMENT_MODEL, REVIEW_LABELS) + """,
+scores AS (
+  SELECT listing_id, CAST(sum(label) AS DOUBLE) * 100.0 / CAST(count(*) AS DOUBLE) AS positive_pct
+  FROM review_labels GROUP BY listing_id
+),
+catalogue AS (""" + CATALOGUE_SQL + """)
+SELECT coalesce(c.listing_id, s.listing_id) AS listing_id, c.listing_url, c.name, c.thumbnail_url, c.picture_url,
+       c.latitude, c.longitude, c.scraped_at, s.positive_pct
+FROM catalogue c FULL OUTER JOIN scores s ON c.listing_id = s.listing_id"""

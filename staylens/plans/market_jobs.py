@@ -15,6 +15,7 @@ from staylens.functions.dates import MONTH_LABELS
 from staylens.operators import listings as L
 from staylens.operators import market as M
 from staylens.plans.common import Workspace, write_and_read
+from staylens.plans.sql_common import PRICED_LISTINGS, parsed_price, with_ctes
 from staylens.sources.metrics_store import as_metric, read_city_metrics, write_city_metric
 from staylens.sources.tables import read_table
 from staylens.sources.text import write_delimited
@@ -223,3 +224,80 @@ def reviewer_per_count(spark: SparkSession, data_dir: str) -> DataFrame:
 def distinct_reviewers_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate distinct reviewers per city."""
     return M.distinct_reviewers_estimate(read_table(spark, data_dir, "reviews"))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB dialect)
+_W = with_ctes
+
+MEAN_PRICE_BY_ROOM_TYPE_SQL = _W(PRICED_LISTINGS) + """
+SELECT city, room_type, CAST(sum(price_value) AS DOUBLE) / count(*) AS avg_price, count(*) AS n_listings
+FROM priced WHERE price_value IS NOT NULL AND room_type IS NOT NULL
+GROUP BY city, room_type"""
+
+MEAN_PRICE_BY_BEDROOM_BUCKET_SQL = _W(PRICED_LISTINGS) + """
+SELECT city, bucket, CAST(sum(price_value) AS DOUBLE) / count(*) AS avg_price, count(*) AS n_listings
+FROM (
+  SELECT city, price_value,
+         CASE bedrooms WHEN 1 THEN 'one' WHEN 2 THEN 'two' WHEN 3 THEN 'three' ELSE 'fourPlus' END AS bucket
+  FROM priced WHERE price_value IS NOT NULL AND bedrooms IS NOT NULL AND bedrooms >= 0
+) GROUP BY city, bucket"""
+
+MONTHLY_OCCUPANCY_SQL = """
+WITH days AS (SELECT DISTINCT listing_id, date, available, price, city FROM calendar),
+by_month AS (
+  SELECT city, CAST(month(date) AS INTEGER) AS month, count(*) AS n_days,
+         count(*) FILTER (WHERE available = 't') AS n_free
+  FROM days WHERE date IS NOT NULL AND available IS NOT NULL GROUP BY city, month(date)
+)
+SELECT city, month,
+       ['Jan','Feb','Mar','Apr','May','Jun','Jul','Aug','Sep','Oct','Nov','Dec'][month] AS month_label,
+       n_days,
+       CAST(n_free AS DOUBLE) * 100.0 / CAST(n_days AS DOUBLE) AS available_pct,
+       100.0 - CAST(n_free AS DOUBLE) * 100.0 / CAST(n_days AS DOUBLE) AS occupancy_pct
+FROM by_month"""
+
+REVIEWS_PER_REVIEWER_SQL = """
+SELECT city, reviewer_id, count(DISTINCT review_id) AS n_reviews FROM reviews GROUP BY city, reviewer_id"""
+
+TOP_REVIEWERS_SQL = """
+WITH counts AS (""" + REVIEWS_PER_REVIEWER_SQL + """),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY city ORDER BY n_reviews DESC, reviewer_id) AS rk FROM counts)
+SELECT city, CAST(rk AS INTEGER) AS rank, reviewer_id, n_reviews FROM ranked WHERE rk <= 20"""
+
+REVIEWER_PER_COUNT_SQL = """
+WITH counts AS (""" + REVIEWS_PER_REVIEWER_SQL + """)
+SELECT city, n_reviews, min(reviewer_id) AS reviewer_id FROM counts GROUP BY city, n_reviews"""
+
+PRICE_HISTOGRAM_SQL = _W(PRICED_LISTINGS) + """
+SELECT city, price_value AS price, count(*) AS n_listings FROM priced WHERE price_value IS NOT NULL
+GROUP BY city, price_value"""
+
+CITY_METRICS_SQL = """
+WITH room AS (""" + MEAN_PRICE_BY_ROOM_TYPE_SQL + """),
+bed AS (""" + MEAN_PRICE_BY_BEDROOM_BUCKET_SQL + """),
+occ AS (""" + MONTHLY_OCCUPANCY_SQL + """),
+top AS (""" + TOP_REVIEWERS_SQL + """)
+SELECT 'room_type_price' AS metric, city, room_type AS label, avg_price AS value FROM room
+UNION ALL SELECT 'bedroom_price', city, bucket, avg_price FROM bed
+UNION ALL SELECT 'occupancy', city, month_label, occupancy_pct FROM occ
+UNION ALL SELECT 'top_reviewers', city, CAST(reviewer_id AS VARCHAR), CAST(n_reviews AS DOUBLE) FROM top"""
+
+LISTING_REJECTS_SQL = f"""
+WITH rows AS (SELECT DISTINCT ON (listing_id, scraped_at) * FROM listings),
+flagged AS (
+  SELECT listing_id, scraped_at, price, unnest([
+    CASE WHEN ({parsed_price('price')}) IS NULL THEN 'price' END,
+    CASE WHEN room_type IS NULL THEN 'room_type' END,
+    CASE WHEN bedrooms IS NULL OR bedrooms < 0 THEN 'bedrooms' END]) AS reason
+  FROM rows
+)
+SELECT listing_id, scraped_at, reason, price FROM flagged WHERE reason IS NOT NULL"""
+
+CALENDAR_REJECTS_SQL = """
+WITH flagged AS (
+  SELECT listing_id, date, available, city, unnest([
+    CASE WHEN date IS NULL THEN 'date' END, CASE WHEN available IS NULL THEN 'available' END]) AS reason
+  FROM calendar
+)
+SELECT listing_id, date, available, city, reason, count(*) AS n_rows FROM flagged WHERE reason IS NOT NULL
+GROUP BY listing_id, date, available, city, reason"""

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from staylens.operators import messages as MSG
 from staylens.operators import routing as RT
-from staylens.plans.catalogue_jobs import load_catalogue
+from staylens.plans.catalogue_jobs import CATALOGUE_SQL, load_catalogue
 from staylens.plans.common import Workspace
+from staylens.plans.sql_common import ROUTING_EVENTS, with_ctes
 from staylens.plans.recommend_jobs import prepared_recommender
 from staylens.sources.storage import exists
 from staylens.sources.tables import read_table, table_path
@@ -88,3 +89,55 @@ def recommendation_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     schema = "partition int, offset bigint, key string, value string, n_ids int"
     return _read_batches(spark, out, schema, ["partition", "offset", "key", "value", "n_ids"])
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB dialect)
+_DISTINCT_REPLIES = """
+distinct_replies AS (SELECT DISTINCT ON (topic, "partition", "offset") * FROM reply_messages),
+reply_lists AS (
+  SELECT "partition", "offset", key, regexp_extract_all(value, '-?[0-9]+') AS ids FROM distinct_replies
+  WHERE regexp_matches(value, '^\\s*List\\(\\s*(-?[0-9]+\\s*(,\\s*-?[0-9]+\\s*)*)?\\)\\s*$')
+     OR regexp_matches(value, '^\\s*\\[\\s*(-?[0-9]+\\s*(,\\s*-?[0-9]+\\s*)*)?\\]\\s*$')
+),
+decoded AS (
+  SELECT "partition", "offset", key, CAST(generate_subscripts(ids, 1) AS INTEGER) AS rank,
+         CAST(unnest(ids) AS BIGINT) AS listing_id
+  FROM reply_lists
+)"""
+
+REPLY_DECODING_SQL = with_ctes(_DISTINCT_REPLIES) + 'SELECT "partition", "offset", key, rank, listing_id FROM decoded'
+
+RECOMMENDATION_CARDS_SQL = with_ctes(_DISTINCT_REPLIES) + """,
+catalogue AS (""" + CATALOGUE_SQL + """)
+SELECT d."partition", d."offset", d.key, d.rank, d.listing_id, c.name, c.thumbnail_url, c.listing_url
+FROM decoded d JOIN catalogue c USING (listing_id)
+WHERE c.name IS NOT NULL AND length(c.name) > 0 AND c.listing_url IS NOT NULL AND length(c.listing_url) > 0
+  AND length(c.thumbnail_url) > 5"""
+
+_ORDERED_EVENTS = with_ctes(ROUTING_EVENTS) + """,
+ordered AS (
+  SELECT *,
+    lag(kind) OVER w AS prev_kind, lag("partition") OVER w AS prev_partition, lag("offset") OVER w AS prev_offset,
+    row_number() OVER (PARTITION BY key ORDER BY ts DESC, kind DESC, "partition" DESC, "offset" DESC) AS from_end
+  FROM routing_events
+  WINDOW w AS (PARTITION BY key ORDER BY ts, kind, "partition", "offset")
+)
+"""
+
+ROUTED_REPLIES_SQL = _ORDERED_EVENTS + """
+SELECT key, prev_partition AS request_partition, prev_offset AS request_offset,
+       "partition" AS reply_partition, "offset" AS reply_offset, value
+FROM ordered WHERE kind = 1 AND prev_kind = 0"""
+
+PENDING_REQUESTS_SQL = _ORDERED_EVENTS + """
+SELECT key, "partition", "offset", ts FROM ordered WHERE from_end = 1 AND kind = 0"""
+
+DEDUPLICATED_REQUESTS_SQL = """
+SELECT DISTINCT ON (topic, "partition", "offset") topic, "partition", "offset", ts, key, value
+FROM preference_messages"""
+
+QUARANTINED_REQUESTS_SQL = """
+SELECT "partition", "offset", ts, key, value,
+       CASE WHEN key IS NULL THEN 'null_key' WHEN value IS NULL THEN 'null_value'
+            WHEN NOT regexp_matches(value, '^[1-9]{3}$') THEN 'bad_value' END AS reason
+FROM (""" + DEDUPLICATED_REQUESTS_SQL + ")"

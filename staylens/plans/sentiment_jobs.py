@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from staylens.operators import sentiment as S
 from staylens.plans.common import Workspace, write_and_read
+from staylens.plans.sql_common import REVIEW_LABELS, REVIEW_TF, SENTIMENT_MODEL, with_ctes
 from staylens.sources.storage import is_committed
 from staylens.sources.tables import read_table
 from staylens.sources.text import write_delimited
@@ -100,3 +101,23 @@ def review_sentiment_job(spark: SparkSession, data_dir: str) -> DataFrame:
     ws = Workspace(spark, data_dir)
     model = sentiment_model(spark, data_dir, ws)
     return run_review_sentiment(read_table(spark, data_dir, "reviews"), model, ws)
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB dialect)
+SENTIMENT_WEIGHTS_SQL = with_ctes(SENTIMENT_MODEL) + """
+SELECT w.label, w.term, v.df, v.n_docs, w.log_weight FROM weights w JOIN vocabulary v USING (term)"""
+
+TRAINING_VOCABULARY_SQL = with_ctes(SENTIMENT_MODEL) + "SELECT term, total_tf, df, n_docs, idf FROM vocabulary"
+
+REVIEW_TERM_COUNTS_SQL = with_ctes(REVIEW_TF) + "SELECT review_id, listing_id, term, tf FROM review_tf"
+
+REVIEW_TFIDF_SQL = with_ctes(SENTIMENT_MODEL, REVIEW_TF) + """
+SELECT review_id, term, sqrt(tf) * idf AS weight FROM review_tf JOIN vocabulary USING (term)"""
+
+REVIEW_LABELS_SQL = with_ctes(SENTIMENT_MODEL, REVIEW_LABELS) + """
+SELECT review_id, listing_id, label, score_positive, score_negative FROM review_labels"""
+
+POSITIVE_SHARE_SQL = with_ctes(SENTIMENT_MODEL, REVIEW_LABELS) + """
+SELECT listing_id, count(*) AS n_reviews, CAST(sum(label) AS BIGINT) AS n_positive,
+       CAST(sum(label) AS DOUBLE) * 100.0 / CAST(count(*) AS DOUBLE) AS positive_pct
+FROM review_labels GROUP BY listing_id"""

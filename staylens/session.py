@@ -26,30 +26,3 @@ def build_session(master: str | None = None, app_name: str = "staylens", conf: d
         builder = builder.config(k, v)
     return builder.getOrCreate()
 
-
-def ship_package(spark: SparkSession) -> None:
-    """Make this package importable on executors (for the pandas-backed steps).
-
-    Zips the installed package once per session into a fresh temporary file on
-    the driver and ships it with ``addPyFile``, the standard way to deploy
-    Python code to a cluster. Clusters that install the package on every node
-    can skip this.
-    """
-    import os
-    import tempfile
-    import zipfile
-
-    sc = spark.sparkContext
-    if getattr(sc, "_staylens_shipped", False):
-        return
-    pkg_dir = os.path.dirname(os.path.abspath(__file__))
-    out_dir = tempfile.mkdtemp(prefix="staylens-pkg-")
-    archive = os.path.join(out_dir, "staylens.zip")
-    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
-        for root, _, files in os.walk(pkg_dir):
-            for f in files:
-                if f.endswith(".py") or f.endswith(".sql"):
-                    full = os.path.join(root, f)
-                    zf.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
-    sc.addPyFile(archive)
-    sc._staylens_shipped = True

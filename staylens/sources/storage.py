@@ -48,10 +48,19 @@ def child_folders(spark: SparkSession, path: str) -> list[str]:
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The shared folder named by the session's checkpoint setting."""
-    root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        root = spark.conf.get("spark.checkpoint.dir", None)
+    """The shared folder named by the session's checkpoint setting.
+
+    A local session (master ``local[...]``) without one gets a fresh
+    temporary folder, since there the local disk is shared by all tasks. Any
+    other session must name a shared folder.
+    """
+    sc = spark.sparkContext
+    root = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    if not root and sc.master.startswith("local"):
+        import tempfile
+
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="staylens-checkpoints-"))
+        root = sc.getCheckpointDir()
     if not root:
         raise RuntimeError(
             "No shared folder: set spark.checkpoint.dir (or call "
