@@ -121,9 +121,9 @@ def read_listings(
         field(pos["bedrooms"]).try_cast("int").alias("bedrooms"),
         field(pos["price"]).alias("price_text"),
     )
-    # A header line has the literal 'id' in its first field; data lines have a number.
-    out = out.where(F.col("id_text") != F.lit("id"))
-    return out.withColumn("listing_id", F.col("id_text").try_cast("bigint")).drop("id_text")
+    # Header lines (wherever they occur) and lines without a numeric id are skipped.
+    out = out.withColumn("listing_id", F.col("id_text").try_cast("bigint")).drop("id_text")
+    return out.where(F.col("listing_id").isNotNull())
 
 
 def read_calendar(spark: SparkSession, path: str) -> DataFrame:
@@ -146,7 +146,7 @@ def read_reviews(spark: SparkSession, path: str, compat: bool = False) -> DataFr
     out = lines.select(
         field(0).try_cast("bigint").alias("listing_id"),
         field(1).try_cast("bigint").alias("review_id"),
-        F.try_to_date(field(2), F.lit("yyyy-MM-dd")).alias("date"),
+        F.try_to_date(field(2), "yyyy-MM-dd").alias("date"),
         field(3).try_cast("bigint").alias("reviewer_id"),
         field(4).alias("reviewer_name"),
         field(5).alias("comments"),
