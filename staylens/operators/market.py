@@ -46,8 +46,14 @@ def bedroom_prices(priced: DataFrame, compat: bool = False) -> DataFrame:
     )
 
 
-def price_histogram(priced: DataFrame) -> DataFrame:
-    """Number of listings at each exact parsed price per city (no binning)."""
+def price_histogram(priced: DataFrame, compat: bool = False) -> DataFrame:
+    """Number of listings at each exact parsed price per city (no binning).
+
+    ``compat=True`` groups on the raw price text instead, as the original
+    script did ('$50' and '$50.00' then count apart).
+    """
+    if compat:
+        return priced.groupBy("city", F.col("price")).agg(F.count(F.lit(1)).alias("n_listings"))
     return (
         priced.where(F.col("price_value").isNotNull())
         .groupBy("city", F.col("price_value").alias("price"))

@@ -283,3 +283,29 @@ def test_links_and_manifest(spark):
         ("listings", "listings/7listings.csv.gz"),
         ("reviews", "reviews/7reviews.csv?a=1&b=2"),
     ]
+
+
+def test_cast_or_reject_splits_rows(spark):
+    from staylens.operators.cleaning import cast_or_reject
+
+    df = spark.createDataFrame([("1", "2016-01-02"), ("x", "2016-01-03"), ("3", None)], "id string, day string")
+    good, bad = cast_or_reject(df, {"id": "bigint", "day": "date"})
+    assert sorted(r["id"] for r in good.collect()) == [1, 3]
+    assert [r["reasons"] for r in bad.collect()] == [["id"]]
+    assert good.count() + bad.count() == df.count()
+
+
+def test_raw_price_histogram_compat(spark):
+    rows = [(i, T0, "Oslo", "x", "Private room", 1, p) for i, p in enumerate(["$50.00", "$50.00", "$50"])]
+    hist = M.price_histogram(L.with_price(L.current_listings(_listings(spark, rows))), compat=True).collect()
+    assert sorted(r["n_listings"] for r in hist) == [1, 2]
+
+
+def test_names_and_recommended_listings(spark):
+    names = spark.createDataFrame([(1, "a"), (2, "b")], "listing_id bigint, name string")
+    ids = spark.createDataFrame([(1,), (3,)], "listing_id bigint")
+    assert [r["name"] for r in R.attach_names(ids, names).collect()] == ["a"]
+    recs = spark.createDataFrame([(2,), (2,)], "listing_id bigint")
+    assert [r["listing_id"] for r in R.recommended_listings(names, recs).collect()] == [2]
+    train = spark.createDataFrame([(1, 1, 5.0)], "user_id bigint, listing_id bigint, rating double")
+    assert R.union_ratings(train, train).count() == 2
