@@ -54,7 +54,7 @@ def listing_rejects(listings: DataFrame) -> DataFrame:
         listings.select("listing_id", "scraped_at", "price", reasons.alias("reasons"))
         .where(F.size("reasons") > 0)
         .select("listing_id", "scraped_at", F.explode("reasons").alias("reason"), "price")
-        .dropDuplicates(["listing_id", "scraped_at", "reason"])
+        .distinct()  # re-ingested copies are identical rows
     )
 
 

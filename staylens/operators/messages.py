@@ -16,8 +16,13 @@ MESSAGE_KEY = ["topic", "partition", "offset"]
 
 
 def distinct_messages(messages: DataFrame) -> DataFrame:
-    """Each message once: re-delivered copies share (topic, partition, offset) and are identical."""
-    return messages.dropDuplicates(MESSAGE_KEY)
+    """Each message once.
+
+    Re-delivered copies share (topic, partition, offset) and are identical, so
+    a plain distinct is exact; it plans as a hash aggregate with map-side
+    de-duplication (no sort).
+    """
+    return messages.distinct()
 
 
 def mark_requests(messages: DataFrame) -> DataFrame:

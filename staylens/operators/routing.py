@@ -23,7 +23,11 @@ EVENT_COLUMNS = ["key", "ts", "kind", "partition", "offset", "value"]
 
 
 def routing_events(requests: DataFrame, replies: DataFrame) -> DataFrame:
-    """Union of keyed requests (kind 0) and replies (kind 1), nulls keys dropped."""
+    """Union of keyed requests (kind 0) and replies (kind 1), null keys dropped.
+
+    Re-delivered copies may stay in: routing drops them itself, and they
+    cannot change which request is pending last.
+    """
     req = requests.where(F.col("key").isNotNull()).select(
         "key", "ts", F.lit(REQUEST).alias("kind"), "partition", "offset", "value"
     )
@@ -39,19 +43,22 @@ def _order_struct() -> F.Column:
 
 def with_predecessor(events: DataFrame, bucket_seconds: int = 3600) -> DataFrame:
     """Add ``prev`` (struct kind, partition, offset) — the key's previous event, null for its first."""
-    ev = events.withColumn("bucket", F.floor(F.unix_micros(F.col("ts").cast("timestamp")) / (bucket_seconds * 1_000_000)))
+    bucket = F.floor(F.unix_micros(F.col("ts").cast("timestamp")) / (bucket_seconds * 1_000_000))
+    # Re-delivered copies are identical rows, so they are dropped inside the
+    # (key, bucket) partitions: one shuffle serves de-duplication and ordering.
+    ev = events.withColumn("bucket", bucket).repartition("key", "bucket").distinct()
     order = ["ts", "kind", "partition", "offset"]
     w = Window.partitionBy("key", "bucket").orderBy(*order)
-    ev = ev.withColumn("_lag", F.lag(F.struct("kind", "partition", "offset")).over(w))
-    last = ev.groupBy("key", "bucket").agg(
-        F.max_by(F.struct("kind", "partition", "offset"), _order_struct()).alias("_last")
-    )
-    # One row per non-empty (key, bucket): per key at most the number of buckets.
+    event = F.struct("kind", "partition", "offset")
+    ev = ev.withColumn("_lag", F.lag(event).over(w)).withColumn("_next", F.lead(F.lit(1)).over(w))
+    # The last event of every non-empty (key, bucket), read off the same sorted pass:
+    # per key at most the number of buckets, so this side stays small.
+    last = ev.where(F.col("_next").isNull()).select("key", "bucket", event.alias("_last"))
     prev_bucket = last.select(
         "key", "bucket", F.lag("_last").over(Window.partitionBy("key").orderBy("bucket")).alias("_carry")
     )
     joined = ev.join(prev_bucket, ["key", "bucket"], "left")
-    return joined.withColumn("prev", F.coalesce("_lag", "_carry")).drop("_lag", "_carry", "bucket")
+    return joined.withColumn("prev", F.coalesce("_lag", "_carry")).drop("_lag", "_next", "_carry", "bucket")
 
 
 def route_replies(events: DataFrame, bucket_seconds: int = 3600) -> DataFrame:

@@ -85,8 +85,14 @@ def model_terms(vocabulary: DataFrame, weights: DataFrame) -> DataFrame:
 
 
 def distinct_reviews(reviews: DataFrame) -> DataFrame:
-    """Each review once (rows equal in review_id are copies)."""
-    return reviews.select("review_id", "listing_id", "comments").dropDuplicates(["review_id"])
+    """Each review once (rows equal in review_id are copies).
+
+    Rows are hash-partitioned by review_id first; the distinct then needs no
+    further shuffle, and every later step keyed by review_id (term counts,
+    scores) reuses this partitioning: one shuffle for the whole scoring job.
+    """
+    cols = reviews.select("review_id", "listing_id", "comments")
+    return cols.repartition("review_id").distinct()
 
 
 def review_term_counts(reviews: DataFrame, stop_words: list[str] | None = None) -> DataFrame:

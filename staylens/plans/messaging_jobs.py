@@ -16,8 +16,8 @@ from staylens.streaming import requests as STREAM
 
 
 def _events(spark: SparkSession, data_dir: str) -> DataFrame:
-    requests = MSG.distinct_messages(read_table(spark, data_dir, "preference_messages"))
-    replies = MSG.distinct_messages(read_table(spark, data_dir, "reply_messages"))
+    requests = read_table(spark, data_dir, "preference_messages")
+    replies = read_table(spark, data_dir, "reply_messages")
     return RT.routing_events(requests, replies)
 
 
