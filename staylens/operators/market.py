@@ -126,11 +126,18 @@ def reviewer_per_count(counts: DataFrame) -> DataFrame:
 
 
 def distinct_reviewers_estimate(reviews: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Approximate distinct reviewers per city (HyperLogLog++), exact distinct reviews."""
-    return reviews.groupBy("city").agg(
-        F.approx_count_distinct("reviewer_id", rsd).cast("double").alias("approx_reviewers"),
-        F.count_distinct("review_id").alias("n_reviews"),
+    """Approximate distinct reviewers per city (HyperLogLog++), exact distinct reviews.
+
+    The two aggregates run separately and meet on city. In one aggregation,
+    Spark's rewrite for the exact distinct count would keep a sketch per
+    (city, review) pair; apart, each task keeps one sketch per city.
+    """
+    approx = reviews.groupBy("city").agg(
+        F.approx_count_distinct("reviewer_id", rsd).cast("double").alias("approx_reviewers")
     )
+    exact = reviews.groupBy("city").agg(F.count_distinct("review_id").alias("n_reviews"))
+    # One row per city on each side.
+    return approx.join(exact, "city").select("city", "approx_reviewers", "n_reviews")
 
 
 def price_quantiles(priced: DataFrame, accuracy: int = 10000) -> DataFrame:
