@@ -27,7 +27,7 @@ def parse_price(col: Column | str, compat: bool = False) -> Column:
     """Parse a listing price into decimal(12,2); null when it is not a non-negative number.
 
     ``compat=True`` keeps thousands separators in place, so '$1,250.00' fails to
-    parse, as in the original loader.
+    parse, as in the legacy loader.
     """
     c = F.col(col) if isinstance(col, str) else col
     if compat:

@@ -31,7 +31,7 @@ def room_type_prices(priced: DataFrame) -> DataFrame:
 def bedroom_prices(priced: DataFrame, compat: bool = False) -> DataFrame:
     """Mean price per (city, bedroom bucket), pooling all listings of a bucket.
 
-    ``compat=True`` gives the original job's value for 'fourPlus': the mean of
+    ``compat=True`` gives the legacy job's value for 'fourPlus': the mean of
     the single largest bedroom count outside 1–3, not the pooled mean.
     """
     usable = priced.where(
@@ -49,7 +49,7 @@ def bedroom_prices(priced: DataFrame, compat: bool = False) -> DataFrame:
 def price_histogram(priced: DataFrame, compat: bool = False) -> DataFrame:
     """Number of listings at each exact parsed price per city (no binning).
 
-    ``compat=True`` groups on the raw price text instead, as the original
+    ``compat=True`` groups on the raw price text instead, as the legacy
     script did ('$50' and '$50.00' then count apart).
     """
     if compat:

@@ -45,7 +45,7 @@ def decode_preferences(requests: DataFrame) -> DataFrame:
 def preference_ratings(preferences: DataFrame, seeds: DataFrame, compat: bool = False) -> DataFrame:
     """Give preference i to seed i (slots without a seed give no row).
 
-    ``compat=True`` gives the first preference to all seeds, as the original did.
+    ``compat=True`` gives the first preference to all seeds, as the legacy job did.
     """
     prefs = preferences
     if compat:

@@ -57,7 +57,7 @@ def drop_header_rows(lines: DataFrame, header: str | None = None, compat_word: s
     """Remove header lines wherever they occur.
 
     With ``header`` the exact header line is removed. ``compat_word`` instead
-    removes every line containing that word, as the original price jobs did
+    removes every line containing that word, as the legacy price jobs did
     with 'price' (which also loses listings that mention it).
     """
     out = lines
@@ -100,7 +100,7 @@ def read_listings(
     ``header_line`` (the separate header file's first line). Lines wider than
     95 fields are dropped; ``exact_width=True`` keeps only 95-field lines (the
     catalogue loader's rule). Header lines are removed wherever they occur.
-    ``compat=True`` applies the original width count and 'price' header test.
+    ``compat=True`` applies the legacy width count and 'price' header test.
     """
     pos = _positions_from_header(header_line)
     lines = spark.read.text(path)

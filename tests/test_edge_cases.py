@@ -45,7 +45,7 @@ def test_room_type_mean_keeps_names_with_price_and_thousands(spark):
     priced = L.with_price(L.current_listings(_listings(spark, rows)))
     row = M.room_type_prices(priced).collect()[0]
     assert row["avg_price"] == 400.0 and row["n_listings"] == 4
-    # The original job dropped lines mentioning 'price' and could not parse '$1,250.00'.
+    # The legacy job dropped lines mentioning 'price' and could not parse '$1,250.00'.
     compat = L.with_price(
         L.current_listings(_listings(spark, rows)).where(~F.col("name").contains("price")), compat=True
     )
