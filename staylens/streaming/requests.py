@@ -24,7 +24,9 @@ from staylens.operators import recommend as REC
 from staylens.sources.storage import join
 from staylens.sources.tables import SCHEMAS
 
-DEDUP_DELAY = "3 hours"
+# How far behind the newest message a re-delivery or late message may arrive and
+# still be handled exactly once (late messages are at most a few hours old).
+DEDUP_DELAY = "4 hours"
 MICRO_BATCH = "4 seconds"
 MESSAGE_COLUMNS = ["topic", "partition", "offset", "ts", "key", "value"]
 
