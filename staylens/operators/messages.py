@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from staylens.operators.joins import broadcast_if_small
 from staylens.functions.messages import (
     is_valid_preference,
     preference_digits,
@@ -71,7 +72,9 @@ def reply_cards(ranked: DataFrame, catalogue: DataFrame) -> DataFrame:
     characters. Ranks keep the reply's positions.
     """
     details = catalogue.select("listing_id", "name", "thumbnail_url", "listing_url")
-    cards = ranked.join(details, "listing_id")
+    # A popular listing appears in many replies: ship the catalogue when it is
+    # small enough, else rely on the adaptive skew join.
+    cards = ranked.join(broadcast_if_small(details), "listing_id")
     shown = (
         F.col("name").isNotNull() & (F.length("name") > 0)
         & F.col("listing_url").isNotNull() & (F.length("listing_url") > 0)

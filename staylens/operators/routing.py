@@ -44,9 +44,9 @@ def _order_struct() -> F.Column:
 def with_predecessor(events: DataFrame, bucket_seconds: int = 3600) -> DataFrame:
     """Add ``prev`` (struct kind, partition, offset) — the key's previous event, null for its first."""
     bucket = F.floor(F.unix_micros(F.col("ts").cast("timestamp")) / (bucket_seconds * 1_000_000))
-    # Re-delivered copies are identical rows, so they are dropped inside the
-    # (key, bucket) partitions: one shuffle serves de-duplication and ordering.
-    ev = events.withColumn("bucket", bucket).repartition("key", "bucket").distinct()
+    # Re-delivered copies are identical rows: a distinct drops them, on the map
+    # side first, before the events are shuffled by (key, bucket).
+    ev = events.withColumn("bucket", bucket).distinct()
     order = ["ts", "kind", "partition", "offset"]
     w = Window.partitionBy("key", "bucket").orderBy(*order)
     event = F.struct("kind", "partition", "offset")

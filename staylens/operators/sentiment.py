@@ -87,12 +87,12 @@ def model_terms(vocabulary: DataFrame, weights: DataFrame) -> DataFrame:
 def distinct_reviews(reviews: DataFrame) -> DataFrame:
     """Each review once (rows equal in review_id are copies).
 
-    Rows are hash-partitioned by review_id first; the distinct then needs no
-    further shuffle, and every later step keyed by review_id (term counts,
-    scores) reuses this partitioning: one shuffle for the whole scoring job.
+    De-duplicating by review_id drops copies on the map side first (so even a
+    review copied a huge number of times reaches the shuffle once per task),
+    then shuffles by review_id. Every later step keyed by review_id (term
+    counts, scores) reuses that partitioning: one shuffle for the scoring job.
     """
-    cols = reviews.select("review_id", "listing_id", "comments")
-    return cols.repartition("review_id").distinct()
+    return reviews.select("review_id", "listing_id", "comments").dropDuplicates(["review_id"])
 
 
 def review_term_counts(reviews: DataFrame, stop_words: list[str] | None = None) -> DataFrame:
