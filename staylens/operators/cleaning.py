@@ -17,7 +17,5 @@ def cast_or_reject(df: DataFrame, types: dict[str, str]) -> tuple[DataFrame, Dat
         F.array(*[F.when(F.col(c).isNotNull() & casts[c].isNull(), F.lit(c)) for c in types])
     )
     marked = df.withColumn("reasons", reasons)
-    good = marked.where(F.size("reasons") == 0).drop("reasons")
-    for c, expr in casts.items():
-        good = good.withColumn(c, F.col(c).try_cast(types[c]))
+    good = marked.where(F.size("reasons") == 0).drop("reasons").withColumns(casts)
     return good, marked.where(F.size("reasons") > 0)

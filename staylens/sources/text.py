@@ -143,14 +143,15 @@ def read_reviews(spark: SparkSession, path: str, compat: bool = False) -> DataFr
     """Read the six-field reviews TSV; lines of another width are dropped."""
     lines = split_fields(spark.read.text(path), "\t", compat=compat)
     lines = filter_field_count(lines, 6, 6)
-    out = lines.select(
-        field(0).try_cast("bigint").alias("listing_id"),
-        field(1).try_cast("bigint").alias("review_id"),
-        F.try_to_date(field(2), "yyyy-MM-dd").alias("date"),
-        field(3).try_cast("bigint").alias("reviewer_id"),
-        field(4).alias("reviewer_name"),
-        field(5).alias("comments"),
-    )
+    typed = [
+        field(0).try_cast("bigint"),
+        field(1).try_cast("bigint"),
+        F.try_to_date(field(2), "yyyy-MM-dd"),
+        field(3).try_cast("bigint"),
+        field(4),
+        field(5),
+    ]
+    out = lines.select(*[c.alias(name) for c, name in zip(typed, REVIEW_FIELDS)])
     return out.where(F.col("listing_id").isNotNull() & F.col("reviewer_id").isNotNull())
 
 
