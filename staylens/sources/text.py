@@ -87,12 +87,21 @@ def _positions_from_header(header_line: str | None) -> dict[str, int]:
     return out
 
 
+def read_header_line(spark: SparkSession, header_path: str) -> str:
+    """The first line of a separate header file (a single line is read)."""
+    first = spark.read.text(header_path).first()
+    if first is None:
+        raise ValueError(f"empty header file: {header_path}")
+    return first[0]
+
+
 def read_listings(
     spark: SparkSession,
     path: str,
     header_line: str | None = None,
     exact_width: bool = False,
     compat: bool = False,
+    header_path: str | None = None,
 ) -> DataFrame:
     """Read the scraped listings TSV into typed columns.
 
@@ -101,7 +110,10 @@ def read_listings(
     95 fields are dropped; ``exact_width=True`` keeps only 95-field lines (the
     catalogue loader's rule). Header lines are removed wherever they occur.
     ``compat=True`` applies the legacy width count and 'price' header test.
+    ``header_path`` names the header file instead of passing its line.
     """
+    if header_path is not None:
+        header_line = read_header_line(spark, header_path)
     pos = _positions_from_header(header_line)
     lines = spark.read.text(path)
     if compat:
@@ -126,8 +138,22 @@ def read_listings(
     return out.where(F.col("listing_id").isNotNull())
 
 
-def read_calendar(spark: SparkSession, path: str) -> DataFrame:
-    """Read the daily availability CSV (listing_id, date, available, price) with a header."""
+def read_calendar(spark: SparkSession, path: str, compat: bool = False) -> DataFrame:
+    """Read the daily availability CSV (listing_id, date, available, price) with a header.
+
+    ``compat=True`` splits lines on every comma, ignoring quotes, and keeps
+    lines of at most four fields, as the legacy loader did: a price such as
+    "$1,250.00" makes its row disappear.
+    """
+    if compat:
+        lines = split_fields(spark.read.text(path), ",")
+        lines = filter_field_count(lines, 2, 4)
+        return lines.select(
+            field(0).try_cast("bigint").alias("listing_id"),
+            F.try_to_date(field(1), "yyyy-MM-dd").alias("date"),
+            field(2).alias("available"),
+            field(3).alias("price"),
+        ).where(F.col("date").isNotNull())
     schema = "listing_id bigint, date date, available string, price string, _corrupt_record string"
     return (
         spark.read.schema(schema)
