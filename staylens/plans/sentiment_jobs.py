@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from staylens.operators import sentiment as S
 from staylens.plans.common import Workspace, write_and_read
@@ -11,6 +12,16 @@ from staylens.sources.storage import is_committed
 from staylens.sources.tables import read_table
 from staylens.sources.text import write_delimited
 
+# Reported model values are rounded: they come from logarithms and sums whose
+# last bits depend on evaluation order. Weights keep 9 decimals; class scores,
+# sums in the hundreds, keep 6.
+REPORT_DECIMALS = 9
+SCORE_DECIMALS = 6
+
+
+def _rounded(col: str, decimals: int = REPORT_DECIMALS) -> F.Column:
+    return F.round(F.col(col), decimals).alias(col)
+
 
 class SentimentModel:
     """A stored sentiment model: vocabulary (with df, idf) and per-label log-weights."""
@@ -64,7 +75,7 @@ def sentiment_model_training_job(spark: SparkSession, data_dir: str) -> DataFram
     ws = Workspace(spark, data_dir)
     model = sentiment_model(spark, data_dir, ws, refit=True)
     return model.weights.join(model.vocabulary.select("term", "df", "n_docs"), "term").select(
-        "label", "term", "df", "n_docs", "log_weight"
+        "label", "term", "df", "n_docs", _rounded("log_weight")
     )
 
 
@@ -73,7 +84,8 @@ def training_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
     labelled = read_table(spark, data_dir, "labelled_reviews")
     docs = S.training_documents(labelled)
     tf = S.term_counts(docs, ["doc_id"], "text")
-    return S.build_vocabulary(tf, docs.count())
+    vocab = S.build_vocabulary(tf, docs.count())
+    return vocab.select("term", "total_tf", "df", "n_docs", _rounded("idf"))
 
 
 def review_term_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,14 +98,18 @@ def review_tfidf(spark: SparkSession, data_dir: str) -> DataFrame:
     ws = Workspace(spark, data_dir)
     model = sentiment_model(spark, data_dir, ws)
     tf = S.review_term_counts(read_table(spark, data_dir, "reviews"))
-    return S.tfidf(tf, model.vocabulary).select("review_id", "term", "weight")
+    return S.tfidf(tf, model.vocabulary).select("review_id", "term", _rounded("weight"))
 
 
 def review_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sentiment label and both class scores of every distinct review."""
     ws = Workspace(spark, data_dir)
     model = sentiment_model(spark, data_dir, ws)
-    return S.classify_reviews(read_table(spark, data_dir, "reviews"), model.terms())
+    labels = S.classify_reviews(read_table(spark, data_dir, "reviews"), model.terms())
+    return labels.select(
+        "review_id", "listing_id", "label",
+        _rounded("score_positive", SCORE_DECIMALS), _rounded("score_negative", SCORE_DECIMALS),
+    )
 
 
 def review_sentiment_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,17 +121,21 @@ def review_sentiment_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- reference SQL (DuckDB dialect)
 SENTIMENT_WEIGHTS_SQL = with_ctes(SENTIMENT_MODEL) + """
-SELECT w.label, w.term, v.df, v.n_docs, w.log_weight FROM weights w JOIN vocabulary v USING (term)"""
+SELECT w.label, w.term, v.df, v.n_docs, round(w.log_weight, 9) AS log_weight
+FROM weights w JOIN vocabulary v USING (term)"""
 
-TRAINING_VOCABULARY_SQL = with_ctes(SENTIMENT_MODEL) + "SELECT term, total_tf, df, n_docs, idf FROM vocabulary"
+TRAINING_VOCABULARY_SQL = with_ctes(SENTIMENT_MODEL) + """
+SELECT term, total_tf, df, n_docs, round(idf, 9) AS idf FROM vocabulary"""
 
 REVIEW_TERM_COUNTS_SQL = with_ctes(REVIEW_TF) + "SELECT review_id, listing_id, term, tf FROM review_tf"
 
 REVIEW_TFIDF_SQL = with_ctes(SENTIMENT_MODEL, REVIEW_TF) + """
-SELECT review_id, term, sqrt(tf) * idf AS weight FROM review_tf JOIN vocabulary USING (term)"""
+SELECT review_id, term, round(sqrt(tf) * idf, 9) AS weight FROM review_tf JOIN vocabulary USING (term)"""
 
 REVIEW_LABELS_SQL = with_ctes(SENTIMENT_MODEL, REVIEW_LABELS) + """
-SELECT review_id, listing_id, label, score_positive, score_negative FROM review_labels"""
+SELECT review_id, listing_id, label, round(score_positive, 6) AS score_positive,
+       round(score_negative, 6) AS score_negative
+FROM review_labels"""
 
 POSITIVE_SHARE_SQL = with_ctes(SENTIMENT_MODEL, REVIEW_LABELS) + """
 SELECT listing_id, count(*) AS n_reviews, CAST(sum(label) AS BIGINT) AS n_positive,
