@@ -37,14 +37,19 @@ def read_message_stream(
     fmt: str = "parquet",
     topic: str | None = None,
     options: dict | None = None,
+    max_per_trigger: int | None = None,
 ) -> DataFrame:
     """A streaming DataFrame of (topic, partition, offset, ts, key, value).
 
     ``fmt='kafka'`` subscribes to ``topic`` on the broker list
     ``path_or_servers`` starting from the latest offsets; any file format reads
     new files of that folder with the fixed message schema.
+    ``max_per_trigger`` caps each micro-batch (messages from a broker, files
+    from a folder), so a backlog is worked off in bounded batches.
     """
     opts = dict(options or {})
+    if max_per_trigger is not None:
+        opts["maxOffsetsPerTrigger" if fmt == "kafka" else "maxFilesPerTrigger"] = str(max_per_trigger)
     if fmt == "kafka":
         raw = (
             spark.readStream.format("kafka")

@@ -62,8 +62,9 @@ def test_quarantine_stream_marks_every_message_once(spark, scratch):
     rows = _messages()
     _write_parts(spark, rows, src, 3)
     out, bad, ckpt = (os.path.join(scratch, x) for x in ("out", "bad", "ckpt"))
-    STREAM.start_quarantine(STREAM.read_message_stream(spark, src), out, bad, ckpt)
-    STREAM.start_quarantine(STREAM.read_message_stream(spark, src), out, bad, ckpt)
+    STREAM.start_quarantine(STREAM.read_message_stream(spark, src, max_per_trigger=1), out, bad, ckpt)
+    STREAM.start_quarantine(STREAM.read_message_stream(spark, src, max_per_trigger=1), out, bad, ckpt)
+    assert len([n for n in os.listdir(out) if n.startswith("batch_id=")]) >= 3
     got = spark.read.parquet(out)
     assert got.count() == 41
     reasons = {r["reason"] for r in got.select("reason").distinct().collect()}
