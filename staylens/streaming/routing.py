@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 
-from staylens.operators.routing import REPLY, REQUEST
+from staylens.operators.routing import REPLY, REQUEST, routing_events
+from staylens.streaming.requests import DEDUP_DELAY, deduplicated
 
 ROUTED_SCHEMA = (
     "key string, request_partition int, request_offset bigint, "
@@ -62,9 +63,39 @@ def _route_group(timeout_ms: int):
     return run
 
 
-def route_stream(events: DataFrame, watermark: str = "10 minutes", timeout_ms: int = 6 * 3600 * 1000) -> DataFrame:
-    """Matched replies from a stream of routing events (key, ts, kind, partition, offset, value)."""
-    ev = events.where(F.col("key").isNotNull()).withWatermark("ts", watermark)
+def route_stream(events: DataFrame, watermark: str | None = "10 minutes",
+                 timeout_ms: int = 6 * 3600 * 1000) -> DataFrame:
+    """Matched replies from a stream of routing events (key, ts, kind, partition, offset, value).
+
+    ``watermark=None`` keeps the watermark the input stream already carries.
+    """
+    ev = events.where(F.col("key").isNotNull())
+    if watermark is not None:
+        ev = ev.withWatermark("ts", watermark)
     return ev.groupBy("key").applyInPandasWithState(
         _route_group(timeout_ms), ROUTED_SCHEMA, PENDING_STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout
     )
+
+
+def start_routing(requests: DataFrame, replies: DataFrame, out_path: str, checkpoint: str,
+                  trigger: str | None = None, delay: str = DEDUP_DELAY,
+                  timeout_ms: int = 6 * 3600 * 1000):
+    """Route a reply stream to a request stream (both topic-shaped) into a Parquet sink.
+
+    ``trigger=None`` processes what is available and stops; otherwise it is a
+    processing-time interval. The checkpoint keeps the pending requests, so a
+    restart continues with the same state. Each topic is de-duplicated first, so
+    a re-delivered request can never become pending a second time; that step's
+    watermark (``delay``) also drives the state timeout.
+    """
+    events = routing_events(deduplicated(requests, delay), deduplicated(replies, delay))
+    routed = route_stream(events, watermark=None, timeout_ms=timeout_ms)
+    writer = (
+        routed.writeStream.format("parquet").option("path", out_path)
+        .option("checkpointLocation", checkpoint).outputMode("append")
+    )
+    writer = writer.trigger(availableNow=True) if trigger is None else writer.trigger(processingTime=trigger)
+    query = writer.start()
+    if trigger is None:
+        query.awaitTermination()
+    return query

@@ -112,3 +112,28 @@ def test_routing_stream_equals_batch_for_ordered_input(spark, scratch):
     got = spark.read.parquet(out)
     assert got.count() == batch.count() > 0
     assert got.exceptAll(batch.select(*got.columns)).count() == 0
+
+
+def test_two_topic_routing_stream_equals_batch(spark, scratch):
+    from staylens.streaming.routing import start_routing
+
+    d = data_dir("sf0.001")
+    requests = spark.read.parquet(os.path.join(d, "preference_messages.parquet"))
+    replies = spark.read.parquet(os.path.join(d, "reply_messages.parquet"))
+    batch = RT.route_replies(RT.routing_events(requests, replies))
+    days = sorted(r[0] for r in requests.union(replies).select(F.to_date("ts")).distinct().collect())
+    folders = {}
+    for name, df in (("req", requests), ("rep", replies)):
+        folders[name] = os.path.join(scratch, name)
+        for day in days:  # one file per day and topic, written in time order
+            df.where(F.to_date("ts") == F.lit(day)).coalesce(1).write.mode("append").parquet(folders[name])
+    streams = [
+        STREAM.read_message_stream(spark, folders[n], max_per_trigger=1).withColumn("ts", F.col("ts"))
+        for n in ("req", "rep")
+    ]
+    out = os.path.join(scratch, "routed")
+    start_routing(streams[0], streams[1], out, os.path.join(scratch, "ckpt"),
+                  timeout_ms=30 * 24 * 3600 * 1000)
+    got = spark.read.parquet(out)
+    assert got.count() == batch.count() > 0
+    assert got.exceptAll(batch.select(*got.columns)).count() == 0
