@@ -149,32 +149,62 @@ def run_dashboard_export(listings: DataFrame, calendar: DataFrame, ws: Workspace
 
 # ---------------------------------------------------------------- query entry points
 def room_type_price_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Mean nightly price per city and room type over current listings."""
+    """Mean nightly price per city and room type over current listings.
+
+    Current listing = its row from the latest scrape. Prices lose '$', ',' and
+    surrounding white space and must then be a non-negative decimal; rows
+    without a usable price or room type are skipped (and written to
+    rejects/room_type_price). Returns (city, room_type, avg_price, n_listings),
+    stored and written as metric 'room_type_price' of the city-metrics table.
+    """
     return run_room_type_price(read_table(spark, data_dir, "listings"), Workspace(spark, data_dir))
 
 
 def bedroom_price_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Mean nightly price per city and bedroom bucket over current listings."""
+    """Mean nightly price per city and bedroom bucket over current listings.
+
+    Buckets: 1 → one, 2 → two, 3 → three, any other count (0, 4+) → fourPlus,
+    pooled. Rows without a usable price or with null/negative bedrooms are
+    skipped (rejects/bedroom_price). Returns (city, bucket, avg_price,
+    n_listings), stored and written as metric 'bedroom_price'.
+    """
     return run_bedroom_price(read_table(spark, data_dir, "listings"), Workspace(spark, data_dir))
 
 
 def occupancy_trend_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Available and occupied share of calendar days per city and month."""
+    """Available and occupied share of calendar days per city and month, pooling years.
+
+    Exact repeated rows count once; rows with a null date or flag are
+    quarantined (rejects/calendar). Only the flag 't' means available.
+    Returns (city, month, month_label, n_days, available_pct, occupancy_pct);
+    occupancy_pct is stored as metric 'occupancy' labelled 'Jan' … 'Dec'.
+    """
     return run_occupancy_trend(read_table(spark, data_dir, "calendar"), Workspace(spark, data_dir))
 
 
 def top_reviewers_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Twenty most active reviewers per city."""
+    """Twenty most active reviewers per city by distinct reviews written.
+
+    Ranked by count descending, then reviewer_id; rank 1..20 without gaps.
+    Stored and written as metric 'top_reviewers' (label = reviewer id).
+    """
     return run_top_reviewers(read_table(spark, data_dir, "reviews"), Workspace(spark, data_dir))
 
 
 def price_histogram_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Current listings per exact price and city, as tab-separated text."""
+    """Current listings per exact parsed price and city ('$50', '$50.00' and '50' are one price).
+
+    Written as headerless tab-separated text (city, price, n_listings).
+    """
     return run_price_histogram(read_table(spark, data_dir, "listings"), Workspace(spark, data_dir))
 
 
 def city_metrics_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The whole metrics table after the four metric jobs ran."""
+    """The whole long metrics table (metric, city, label, value) after the four metric jobs ran.
+
+    Each job replaces only its own metric for the cities it covers, so
+    reruns leave the table unchanged and no stale label survives.
+    """
     ws = Workspace(spark, data_dir)
     listings = read_table(spark, data_dir, "listings")
     run_room_type_price(listings, ws)
@@ -185,7 +215,13 @@ def city_metrics_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dashboard_export_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Chart-ready label → value maps per city for the price and occupancy metrics."""
+    """Chart-ready label → value maps per city for the price and occupancy metrics.
+
+    Read from the stored metrics table (pruned by metric). Every city of the
+    listings gets both price metrics, every city of the calendar gets
+    occupancy; every fixed label is a key, null when it has no value. Also
+    exported as one JSON object per city and metric.
+    """
     ws = Workspace(spark, data_dir)
     listings = read_table(spark, data_dir, "listings")
     calendar = read_table(spark, data_dir, "calendar")

@@ -46,7 +46,12 @@ def recommendation_cards_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def response_routing_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replies matched to the request pending for their key."""
+    """Replies matched to the request pending for their key.
+
+    Per key, in order of ts, requests before replies, then partition and
+    offset: a request replaces the pending one, a reply takes it, a reply
+    with nothing pending is dropped.
+    """
     return RT.route_replies(_events(spark, data_dir))
 
 
