@@ -61,3 +61,17 @@ def test_fold_in_reproduces_spark_user_factors(spark, scratch):
     ratings = np.array([r["rating"] for r in one])
     x = REC.fold_in_matrix(y, 0.1) @ ratings
     assert np.allclose(x, user_f[one[0]["u"]], rtol=1e-3, atol=1e-4)
+
+
+def test_saved_sentiment_model_scores_identically(spark, scratch):
+    from staylens.plans.sentiment_jobs import load_sentiment_model, train_sentiment_model
+
+    d = data_dir("odd")
+    labelled = spark.read.parquet(f"{d}/labelled_reviews.parquet")
+    reviews = spark.read.parquet(f"{d}/reviews.parquet")
+    trained = train_sentiment_model(labelled, f"{scratch}/model")
+    loaded = load_sentiment_model(spark, f"{scratch}/model")
+    a = S.classify_reviews(reviews, trained.terms())
+    b = S.classify_reviews(reviews, loaded.terms())
+    assert a.count() == b.count() > 0
+    assert a.exceptAll(b).count() == 0
