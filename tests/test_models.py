@@ -71,7 +71,6 @@ def test_saved_sentiment_model_scores_identically(spark, scratch):
     reviews = spark.read.parquet(f"{d}/reviews.parquet")
     trained = train_sentiment_model(labelled, f"{scratch}/model")
     loaded = load_sentiment_model(spark, f"{scratch}/model")
-    a = S.classify_reviews(reviews, trained.terms())
-    b = S.classify_reviews(reviews, loaded.terms())
-    assert a.count() == b.count() > 0
-    assert a.exceptAll(b).count() == 0
+    a = sorted(tuple(r) for r in S.classify_reviews(reviews, trained.terms()).collect())
+    b = sorted(tuple(r) for r in S.classify_reviews(reviews, loaded.terms()).collect())
+    assert len(a) > 0 and a == b
