@@ -45,13 +45,26 @@ def merge_scores(catalogue: DataFrame, scores: DataFrame, root: str) -> DataFram
 def merge_scrape_history(listings: DataFrame, root: str) -> DataFrame:
     """Merge each scrape into the history table in scrape order, one version per scrape.
 
+    The listing rows are staged once, partitioned by scrape, so each merge
+    reads only its own scrape's partition instead of rescanning the input.
     Scrapes already applied (recorded by their version folder) are skipped, so
     a restart continues where it stopped and a rerun changes nothing. The
     scrape list is one row per scrape run (a handful per year), not data rows.
     """
     spark = listings.sparkSession
-    rows = listings.select(*HISTORY_COLUMNS).dropDuplicates(["listing_id", "scraped_at"])
-    stamps = [r[0] for r in rows.select(F.unix_micros("scraped_at")).distinct().orderBy(1).collect()]
+    staged_path = root.rstrip("/") + ".staged"
+    (
+        listings.select(*HISTORY_COLUMNS).distinct()  # re-ingested copies are identical rows
+        .withColumn("scrape", F.unix_micros("scraped_at"))
+        .repartition("scrape")
+        .write.mode("overwrite").partitionBy("scrape").parquet(staged_path)
+    )
+    staged = spark.read.schema(
+        "listing_id bigint, scraped_at timestamp, name string, price string, room_type string, scrape bigint"
+    ).parquet(staged_path)
+    stamps = sorted(
+        int(n.split("=", 1)[1]) for n in child_folders(spark, staged_path) if n.startswith("scrape=")
+    )
     applied = {
         int(n.split("=", 1)[1]) for n in child_folders(spark, root)
         if n.startswith("scrape=") and is_committed(spark, join(root, n))
@@ -63,7 +76,7 @@ def merge_scrape_history(listings: DataFrame, root: str) -> DataFrame:
     for stamp in stamps:
         if last is not None and stamp <= last:
             continue
-        scrape = rows.where(F.unix_micros("scraped_at") == F.lit(stamp))
+        scrape = staged.where(F.col("scrape") == F.lit(stamp)).drop("scrape")  # partition pruning
         merged = C.apply_scrape(current, scrape)
         path = join(root, f"scrape={stamp}")
         merged.write.mode("overwrite").parquet(path)
