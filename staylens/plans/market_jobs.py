@@ -47,39 +47,55 @@ def _skipped(priced: DataFrame, checks: dict[str, F.Column]) -> DataFrame:
     )
 
 
+def _store_room_type_price(priced: DataFrame, ws: Workspace) -> DataFrame:
+    result = write_and_read(M.room_type_prices(priced), ws.path("results", "room_type_price"))
+    write_city_metric(as_metric(result, "room_type_price", "room_type", "avg_price"), ws.metrics)
+    skipped = _skipped(
+        priced, {"price": F.col("price_value").isNull(), "room_type": F.col("room_type").isNull()}
+    )
+    skipped.write.mode("overwrite").parquet(ws.path("rejects", "room_type_price"))
+    return result
+
+
+def _store_bedroom_price(priced: DataFrame, ws: Workspace) -> DataFrame:
+    result = write_and_read(M.bedroom_prices(priced), ws.path("results", "bedroom_price"))
+    write_city_metric(as_metric(result, "bedroom_price", "bucket", "avg_price"), ws.metrics)
+    skipped = _skipped(
+        priced,
+        {
+            "price": F.col("price_value").isNull(),
+            "bedrooms": F.col("bedrooms").isNull() | (F.col("bedrooms") < 0),
+        },
+    )
+    skipped.write.mode("overwrite").parquet(ws.path("rejects", "bedroom_price"))
+    return result
+
+
+def run_price_metrics(listings: DataFrame, ws: Workspace) -> tuple[DataFrame, DataFrame]:
+    """Both price metrics from one pass over the current listings (kept for the two aggregations)."""
+    priced = priced_current_listings(listings).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return _store_room_type_price(priced, ws), _store_bedroom_price(priced, ws)
+    finally:
+        priced.unpersist()
+
+
 def run_room_type_price(listings: DataFrame, ws: Workspace) -> DataFrame:
     """Mean price per city and room type; stored, written as metric, skipped rows kept."""
     priced = priced_current_listings(listings).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        result = write_and_read(M.room_type_prices(priced), ws.path("results", "room_type_price"))
-        write_city_metric(as_metric(result, "room_type_price", "room_type", "avg_price"), ws.metrics)
-        skipped = _skipped(
-            priced,
-            {"price": F.col("price_value").isNull(), "room_type": F.col("room_type").isNull()},
-        )
-        skipped.write.mode("overwrite").parquet(ws.path("rejects", "room_type_price"))
+        return _store_room_type_price(priced, ws)
     finally:
         priced.unpersist()
-    return result
 
 
 def run_bedroom_price(listings: DataFrame, ws: Workspace) -> DataFrame:
     """Mean price per city and bedroom bucket; stored, written as metric, skipped rows kept."""
     priced = priced_current_listings(listings).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        result = write_and_read(M.bedroom_prices(priced), ws.path("results", "bedroom_price"))
-        write_city_metric(as_metric(result, "bedroom_price", "bucket", "avg_price"), ws.metrics)
-        skipped = _skipped(
-            priced,
-            {
-                "price": F.col("price_value").isNull(),
-                "bedrooms": F.col("bedrooms").isNull() | (F.col("bedrooms") < 0),
-            },
-        )
-        skipped.write.mode("overwrite").parquet(ws.path("rejects", "bedroom_price"))
+        return _store_bedroom_price(priced, ws)
     finally:
         priced.unpersist()
-    return result
 
 
 def run_occupancy_trend(calendar: DataFrame, ws: Workspace) -> DataFrame:
@@ -207,8 +223,7 @@ def city_metrics_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     ws = Workspace(spark, data_dir)
     listings = read_table(spark, data_dir, "listings")
-    run_room_type_price(listings, ws)
-    run_bedroom_price(listings, ws)
+    run_price_metrics(listings, ws)
     run_occupancy_trend(read_table(spark, data_dir, "calendar"), ws)
     run_top_reviewers(read_table(spark, data_dir, "reviews"), ws)
     return read_city_metrics(spark, ws.metrics)
@@ -225,8 +240,7 @@ def dashboard_export_job(spark: SparkSession, data_dir: str) -> DataFrame:
     ws = Workspace(spark, data_dir)
     listings = read_table(spark, data_dir, "listings")
     calendar = read_table(spark, data_dir, "calendar")
-    run_room_type_price(listings, ws)
-    run_bedroom_price(listings, ws)
+    run_price_metrics(listings, ws)
     run_occupancy_trend(calendar, ws)
     return run_dashboard_export(listings, calendar, ws)
 
