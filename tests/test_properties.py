@@ -72,3 +72,32 @@ def test_room_type_means_match_python(spark, rows):
             groups.setdefault((city, room), []).append(value)
     expected = {k: (float(sum(v)) / len(v), len(v)) for k, v in groups.items()}
     assert got == expected
+
+
+def test_hot_keys_count_exactly(spark):
+    import random
+
+    rnd = random.Random(3)
+    # Made-up ratings and reviews where one listing and one reviewer hold a third of all rows.
+    ratings = [
+        (rnd.randint(1, 500), 7 if rnd.random() < 0.34 else rnd.randint(8, 60), float(rnd.randint(1, 10)), 100)
+        for _ in range(6000)
+    ]
+    reviews = [
+        ("Oslo", 42 if i % 3 == 0 else rnd.randint(1, 300), i) for i in range(6000)
+    ]
+    reviews += reviews[:900]  # repeated copies of hot-reviewer rows and others
+    rdf = spark.createDataFrame(ratings, "user_id bigint, listing_id bigint, rating double, price bigint").repartition(13)
+    vdf = spark.createDataFrame(reviews, "city string, reviewer_id bigint, review_id bigint").repartition(13)
+    expected_pop = {}
+    for _, listing, _, _ in ratings:
+        expected_pop[listing] = expected_pop.get(listing, 0) + 1
+    assert {r["listing_id"]: r["n_ratings"] for r in R.listing_popularity(rdf).collect()} == expected_pop
+    top = [r["listing_id"] for r in R.top_listings(R.listing_popularity(rdf), 3).orderBy("rank").collect()]
+    assert top[0] == 7
+    expected_rev = {}
+    for _, reviewer, review in set(reviews):
+        expected_rev[reviewer] = expected_rev.get(reviewer, 0) + 1
+    got = {r["reviewer_id"]: r["n_reviews"] for r in M.reviews_per_reviewer(vdf).collect()}
+    assert got == expected_rev
+    assert M.top_reviewers(M.reviews_per_reviewer(vdf), 1).first()["reviewer_id"] == 42
