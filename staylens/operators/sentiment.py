@@ -15,6 +15,8 @@ and counted by Spark; the model is a table of one row per term.
 
 from __future__ import annotations
 
+from decimal import ROUND_FLOOR, Decimal
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -41,7 +43,10 @@ def build_vocabulary(tf: DataFrame, n_docs: int, min_total: int = MIN_TOTAL_TF,
                      max_df_fraction: float = MAX_DF_FRACTION) -> DataFrame:
     """(term, total_tf, df, n_docs, idf) of the terms kept for training."""
     stats = tf.groupBy("term").agg(F.sum("tf").alias("total_tf"), F.count(F.lit(1)).alias("df"))
-    kept = stats.where((F.col("total_tf") >= min_total) & (F.col("df") <= F.lit(max_df_fraction * n_docs)))
+    # df is a whole number, so df <= fraction * N  <=>  df <= floor(fraction * N), computed exactly
+    # in decimal (0.99 * 100 must be 99, not the binary 98.999...).
+    max_df = int((Decimal(str(max_df_fraction)) * n_docs).to_integral_value(rounding=ROUND_FLOOR))
+    kept = stats.where((F.col("total_tf") >= min_total) & (F.col("df") <= F.lit(max_df)))
     n = F.lit(n_docs).cast("bigint")
     return kept.select(
         "term",

@@ -309,3 +309,11 @@ def test_names_and_recommended_listings(spark):
     assert [r["listing_id"] for r in R.recommended_listings(names, recs).collect()] == [2]
     train = spark.createDataFrame([(1, 1, 5.0)], "user_id bigint, listing_id bigint, rating double")
     assert R.union_ratings(train, train).count() == 2
+
+
+def test_vocabulary_document_frequency_cut_is_exact(spark):
+    # 100 made-up documents: 'common' is in 99 of them (exactly 0.99·N), 'every' in all 100.
+    rows = [(1, ("common " if i < 99 else "") + "every word" + str(i % 2)) for i in range(100)]
+    docs = S.training_documents(spark.createDataFrame(rows, "label int, text string"))
+    vocab = {r["term"] for r in S.build_vocabulary(S.term_counts(docs, ["doc_id"], "text"), 100).collect()}
+    assert "common" in vocab and "every" not in vocab
