@@ -351,3 +351,26 @@ WITH flagged AS (
 )
 SELECT listing_id, date, available, city, reason, count(*) AS n_rows FROM flagged WHERE reason IS NOT NULL
 GROUP BY listing_id, date, available, city, reason"""
+
+
+def _map_sql(metric: str, labels: list[str], source: str, label_col: str, value_col: str, cities: str) -> str:
+    keys = ", ".join("'" + x.replace("'", "''") + "'" for x in labels)
+    values = ", ".join(
+        f"max(CASE WHEN s.{label_col} = '{x}' THEN s.{value_col} END)" for x in labels
+    )
+    return (
+        f"SELECT c.city, '{metric}' AS metric, MAP([{keys}], [{values}]) AS \"values\" "
+        f"FROM (SELECT DISTINCT city FROM {cities}) c LEFT JOIN {source} s USING (city) GROUP BY c.city"
+    )
+
+
+DASHBOARD_MAPS_SQL = (
+    "WITH room AS (" + MEAN_PRICE_BY_ROOM_TYPE_SQL + "),\n"
+    "bed AS (" + MEAN_PRICE_BY_BEDROOM_BUCKET_SQL + "),\n"
+    "occ AS (" + MONTHLY_OCCUPANCY_SQL + ")\n"
+    + _map_sql("room_type_price", ROOM_TYPE_LABELS, "room", "room_type", "avg_price", "listings")
+    + "\nUNION ALL\n"
+    + _map_sql("bedroom_price", BEDROOM_LABELS, "bed", "bucket", "avg_price", "listings")
+    + "\nUNION ALL\n"
+    + _map_sql("occupancy", MONTH_LABELS, "occ", "month_label", "occupancy_pct", "calendar")
+)
