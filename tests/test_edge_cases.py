@@ -317,3 +317,12 @@ def test_vocabulary_document_frequency_cut_is_exact(spark):
     docs = S.training_documents(spark.createDataFrame(rows, "label int, text string"))
     vocab = {r["term"] for r in S.build_vocabulary(S.term_counts(docs, ["doc_id"], "text"), 100).collect()}
     assert "common" in vocab and "every" not in vocab
+
+
+def test_with_month_from_date_and_text(spark):
+    from staylens.functions.dates import with_month
+
+    df = spark.createDataFrame([("2017-01-07", dt.date(2016, 12, 1)), ("bad", None)], "t string, d date")
+    got = [(r["month"], r["month_label"]) for r in with_month(df, "t").collect()]
+    assert got == [(1, "Jan"), (None, None)]
+    assert [r["month_label"] for r in with_month(df, "d").collect()] == ["Dec", None]
