@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from staylens.llm.benchmark_overlap import benchmark_overlap, overlap_digest
 from staylens.llm.block_names import exact_duplicates
 from staylens.llm.host_reputation import judge_urls, url_path
 from staylens.llm.simhash_links import near_duplicates
@@ -52,3 +53,9 @@ def exact_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents with nearly equal fingerprints."""
     return near_duplicates(read_table(spark, data_dir, "documents"))
+
+
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Benchmark passages found in each document."""
+    benchmark = read_table(spark, data_dir, "benchmark")
+    return overlap_digest(benchmark_overlap(read_table(spark, data_dir, "documents"), benchmark))
