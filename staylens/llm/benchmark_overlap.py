@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from staylens.llm.arrow import text_parts
 from staylens.llm.word_index import WordIndex
 
 # Byte by byte: A-Z become a-z, digits, a-z and all bytes of non-ASCII characters stay, the rest separates words.
@@ -155,20 +156,13 @@ def benchmark_overlap(
         def run(batches: Iterator[pa.RecordBatch], sent=sent, last=last) -> Iterator[pa.RecordBatch]:
             windows, ids = sent.value
             for batch in batches:
-                begin = 0
-                while begin < batch.num_rows:
-                    size, end = 0, begin
-                    while end < batch.num_rows and size < shard_bytes:
-                        size += len(batch["text"][end].as_py() or b"")
-                        end += 1
-                    shard = batch.slice(begin, end - begin)
+                for shard in text_parts(batch, most=shard_bytes):
                     texts = shard["text"].to_pylist()
                     n_words, spans, more = overlap_columns(texts, shard["spans"], windows, ids)
                     items = [a + [i for i in b if i is not None] for a, b in zip(shard["items"].to_pylist(), more.to_pylist())]
                     columns = {"doc_id": shard["doc_id"], "text": pa.nulls(len(texts), pa.binary()) if last else shard["text"]}
                     columns |= {"n_words": n_words, "spans": spans, "items": pa.array(items, more.type)}
                     yield pa.RecordBatch.from_pydict(columns)
-                    begin = end
 
         found = found.mapInArrow(
             run, f"doc_id {id_type}, text binary, n_words long, spans {FOUND}, items array<{item_type}>"

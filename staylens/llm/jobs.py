@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staylens.llm.benchmark_overlap import benchmark_overlap, overlap_digest
 from staylens.llm.block_names import exact_duplicates
 from staylens.llm.host_reputation import judge_urls, url_path
+from staylens.llm.language_tags import tag_languages
 from staylens.llm.simhash_links import near_duplicates
 from staylens.llm.source_mix import mix_sources
 from staylens.sources.tables import read_table
@@ -22,6 +23,11 @@ URL_RULES = [
 ]
 
 
+def in_fold(doc_id: Column, folds: int, fold: int) -> Column:
+    """True for the documents of one of ``folds`` folds, dealt by a checksum of the id."""
+    return F.crc32(doc_id.cast("string")) % folds == fold
+
+
 def page_outcomes(pages: DataFrame, labels: DataFrame) -> DataFrame:
     """(``page_id``, ``good``) of the pages whose document is labelled.
 
@@ -59,3 +65,11 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Benchmark passages found in each document."""
     benchmark = read_table(spark, data_dir, "benchmark")
     return overlap_digest(benchmark_overlap(read_table(spark, data_dir, "documents"), benchmark))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predicted language of each document; a quarter of the documents is held out from learning."""
+    docs = read_table(spark, data_dir, "documents")
+    held_out = in_fold(F.col("doc_id"), 4, 2)
+    found = tag_languages(docs, docs.where(~held_out))
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
