@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from staylens.llm.benchmark_overlap import benchmark_overlap, overlap_digest
 from staylens.llm.block_names import exact_duplicates
 from staylens.llm.host_reputation import judge_urls, url_path
+from staylens.llm.insult_kernel import score_toxicity
 from staylens.llm.language_tags import tag_languages
+from staylens.llm.quality_rules import score_quality
 from staylens.llm.simhash_links import near_duplicates
 from staylens.llm.source_mix import mix_sources
 from staylens.sources.tables import read_table
@@ -73,3 +75,19 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     held_out = in_fold(F.col("doc_id"), 4, 2)
     found = tag_languages(docs, docs.where(~held_out))
     return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality score of each document; a fifth of the documents is held out from learning."""
+    held_out = in_fold(F.col("doc_id"), 5, 0)
+    labels = read_table(spark, data_dir, "labels").where(~held_out).select("doc_id", F.col("quality").alias("label"))
+    found = score_quality(read_table(spark, data_dir, "documents"), labels)
+    return found.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity score of each document; a fifth of the documents is held out from learning."""
+    held_out = in_fold(F.col("doc_id"), 5, 0)
+    labels = read_table(spark, data_dir, "labels").where(~held_out).select("doc_id", F.col("toxic").alias("label"))
+    found = score_toxicity(read_table(spark, data_dir, "documents"), labels)
+    return found.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
