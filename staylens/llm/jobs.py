@@ -10,6 +10,7 @@ from staylens.llm.block_names import exact_duplicates
 from staylens.llm.host_reputation import judge_urls, url_path
 from staylens.llm.insult_kernel import score_toxicity
 from staylens.llm.language_tags import tag_languages
+from staylens.llm.page_template import extract_main_text
 from staylens.llm.quality_rules import score_quality
 from staylens.llm.simhash_links import near_duplicates
 from staylens.llm.source_mix import mix_sources
@@ -91,3 +92,8 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     labels = read_table(spark, data_dir, "labels").where(~held_out).select("doc_id", F.col("toxic").alias("label"))
     found = score_toxicity(read_table(spark, data_dir, "documents"), labels)
     return found.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def page_main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Main text of every crawled page."""
+    return extract_main_text(read_table(spark, data_dir, "pages"))
