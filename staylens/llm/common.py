@@ -34,3 +34,15 @@ def ascii_lower(col: Column) -> Column:
 def row_number() -> Column:
     """A distinct number per row. Store the rows before using it twice."""
     return F.monotonically_increasing_id()
+
+
+def picked_ids(rows: DataFrame, most: int) -> DataFrame:
+    """At most ``most`` rows, those with the lowest hashes of ``doc_id``.
+
+    The rows are counted first, so that each task hands on only its share of about
+    twice as many. Give it few and narrow columns.
+    """
+    spread = 1 << 40
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(spread))
+    below = min(spread, spread * (2 * most + 100) // max(1, rows.count()))
+    return rows.where(place < below).orderBy(place, "doc_id").limit(most)

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staylens.llm.arrow import text_parts
+from staylens.llm.common import picked_ids
 
 BUCKETS = 1 << 18
 DECAY = 0.6
@@ -193,9 +194,9 @@ def score_toxicity(
     alike. Repeated rows are all returned. Other columns are ignored.
     """
     rows = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
-    known = labels.where("label IS NOT NULL").orderBy(F.xxhash64("doc_id"), "doc_id").limit(most_rows)
+    known = picked_ids(labels.where("label IS NOT NULL").select("doc_id", "label"), most_rows)
     # At most most_rows ids and labels are sent to the tasks.
-    learn = rows.join(F.broadcast(known.select("doc_id", "label")), "doc_id").orderBy("doc_id").select("label", "text").collect()
+    learn = rows.join(F.broadcast(known), "doc_id").orderBy("doc_id").select("label", "text").collect()
     sent = docs.sparkSession.sparkContext.broadcast(fit_insults([(r["label"], r["text"]) for r in learn]))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staylens.llm.arrow import text_parts
+from staylens.llm.common import picked_ids
 
 # Byte by byte, for lower-cased text: sentence ends become 1, other ASCII characters but letters become spaces.
 MARKS = bytes(1 if chr(b) in ".!?\n" else b if b > 127 or chr(b).isalpha() else 32 for b in range(256))
@@ -225,12 +226,14 @@ class Tagger:
 
 def sample_sentences(labelled: DataFrame, most_docs: int, most_sentences: int) -> list[tuple[str, str]]:
     """(language, sentence) pairs: up to ``most_sentences`` from each of ``most_docs`` documents, picked by hash."""
+    known = labelled.where("lang IS NOT NULL")
+    # At most most_docs ids are sent to the tasks.
+    picked = known.join(F.broadcast(picked_ids(known.select("doc_id"), most_docs).distinct()), "doc_id", "left_semi")
     sentences = F.transform(F.split("text", r"[.!?\n]+"), lambda s: F.struct(F.xxhash64(s).alias("h"), s.alias("s")))
     rows = (
-        labelled.where("lang IS NOT NULL AND text IS NOT NULL")
-        .orderBy(F.xxhash64("doc_id"), "doc_id")
-        .limit(most_docs)
-        .select("lang", F.slice(F.array_sort(sentences), 1, most_sentences)["s"].alias("sentences"))
+        picked.where("text IS NOT NULL")
+        .select("doc_id", "lang", F.slice(F.array_sort(sentences), 1, most_sentences)["s"].alias("sentences"))
+        .orderBy("doc_id", "sentences")
     )
     return [(r["lang"], s) for r in rows.collect() for s in r["sentences"]]
 

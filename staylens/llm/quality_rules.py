@@ -16,7 +16,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from staylens.llm.common import SPACE_CLASS, stored
+from staylens.llm.common import SPACE_CLASS, picked_ids, stored
 
 
 def text_statistics(text: Column) -> dict[str, Column]:
@@ -116,6 +116,6 @@ def score_quality(
     """
     columns = text_statistics(F.col(text))
     measured = stored(docs.select(F.col(doc_id).alias("doc_id"), *(c.alias(n) for n, c in columns.items())), "statistics")
-    known = labels.where("label IS NOT NULL").orderBy(F.xxhash64("doc_id"), "doc_id").limit(most_rows)
-    rows = stored(measured.join(known.select("doc_id", "label"), "doc_id").repartition(8, "doc_id"), "labelled-statistics")
+    known = picked_ids(labels.where("label IS NOT NULL").select("doc_id", "label"), most_rows)
+    rows = stored(measured.join(known, "doc_id").repartition(8, "doc_id"), "labelled-statistics")
     return measured.select("doc_id", fit_rules(rows, list(columns)).alias("score"))
