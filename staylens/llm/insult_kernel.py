@@ -107,17 +107,22 @@ def fit_words(docs: list[tuple[int, list[bytes]]], landmarks: int, seed: int) ->
     typical = [w for w, _ in Counter(suspects).most_common(landmarks // 2)]
     marks = list(dict.fromkeys(typical + plain[: landmarks - len(typical)]))
     word, bucket, weight = triples(marks)
-    table = np.zeros((BUCKETS, len(marks)), np.float32)
-    np.add.at(table, (bucket, word), weight)
+    # Row 0 stands for all triples that no landmark has.
+    used, row = np.unique(bucket, return_inverse=True)
+    row_of = np.zeros(BUCKETS, np.int32)
+    row_of[used] = np.arange(1, len(used) + 1)
+    table = np.zeros((len(used) + 1, len(marks)), np.float32)
+    np.add.at(table, (row + 1, word), weight)
 
     def similar(words: list[bytes]) -> np.ndarray:
-        found = np.zeros((len(words), len(marks)))
-        for at in range(0, len(words), 2000):
-            word, bucket, weight = triples(words[at : at + 2000])
+        found = np.zeros((len(words), len(marks)), np.float32)
+        for at in range(0, len(words), 500):
+            word, bucket, weight = triples(words[at : at + 500])
             order = np.argsort(word, kind="stable")
             first = np.flatnonzero(np.diff(word[order], prepend=-1))
             if len(first):
-                found[at + word[order][first]] = np.add.reduceat(table[bucket[order]] * weight[order][:, None], first)
+                shared = table[row_of[bucket[order]]] * weight[order][:, None].astype(np.float32)
+                found[at + word[order][first]] = np.add.reduceat(shared, first)
         return found
 
     values, vectors = np.linalg.eigh(similar(marks) + 1e-3 * np.eye(len(marks)))
@@ -136,7 +141,9 @@ def fit_words(docs: list[tuple[int, list[bytes]]], landmarks: int, seed: int) ->
         found = newton(rows, target, np.concatenate((times / times.sum(), often / often.sum())) * len(texts), 1.0, False)
         score = dict(zip(choices, positive @ found))
         suspects = [w for ws in by_odds for w in sorted(ws[: 2 * SUSPECTS], key=lambda w: (-score[w] - odds[w], w))[:SUSPECTS]]
-    return table @ (whiten @ found[:-1]).astype(np.float32), float(found[-1])
+    by_triple = np.zeros(BUCKETS, np.float32)
+    by_triple[used] = (table @ (whiten @ found[:-1]))[1:]
+    return by_triple, float(found[-1])
 
 
 @dataclass
