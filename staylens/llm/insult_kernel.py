@@ -151,7 +151,7 @@ class Scorer:
     """Applies a model to texts and remembers the scores of words, up to ``most_words`` of them."""
 
     model: InsultModel
-    most_words: int = 400_000
+    most_words: int = 250_000
     seen: dict[bytes, float] = field(default_factory=dict)
 
     def features(self, texts: list[list[bytes]]) -> np.ndarray:
@@ -176,7 +176,8 @@ class Scorer:
 
 def fit_insults(texts: list[tuple[int, str]], landmarks: int = 160, seed: int = 11) -> InsultModel:
     """Learn from (label, text): half of the texts teach the words, the other half how to judge a document."""
-    docs = [(label, split_words(text)) for label, text in texts]
+    one_copy: dict[bytes, bytes] = {}
+    docs = [(label, [one_copy.setdefault(w, w) for w in split_words(text)]) for label, text in texts]
     half = [docs[0::2], docs[1::2]]
     if any(len({label for label, _ in part}) < 2 for part in half):
         share = sum(label for label, _ in docs) / len(docs) if docs else 0.0

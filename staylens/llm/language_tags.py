@@ -201,7 +201,7 @@ class Tagger:
     """Applies a model to texts and remembers the scores of words, up to ``most_words`` of them."""
 
     model: LanguageModel
-    most_words: int = 400_000
+    most_words: int = 250_000
     seen: SeenWords = field(default_factory=SeenWords)
     scores: np.ndarray | None = None
 
