@@ -12,12 +12,17 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_COMMENTS = r"(?s)<!--.*?-->"
-_SCRIPTS = r"(?is)<script\b.*?</script\s*>"
-# Group 1 is the raw attribute value, quotes included.
-_HREF = r"""(?is)<a\s[^>]*?(?<![\w-])href\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)"""
+# Removed in one pass, so that neither hides the end of the other.
+_HIDDEN = r"(?is)<!--.*?-->|<script\b.*?</script\s*>"
+_VALUE = r"""(?:"[^"]*+"|'[^']*+'|[^\s"'>]++)"""
+# An anchor tag up to its href: other attributes are passed whole, so text inside their quotes
+# neither ends the tag nor counts as its target. Group 1 is the raw value, quotes included.
+_HREF = (
+    r"""(?is)<a(?=[\s/])(?:[\s/]++(?!href[\s=])[^\s=>/"']++(?:\s*+=\s*+""" + _VALUE + r""")?+)*+[\s/]++href\s*+=\s*+("""
+    + _VALUE + ")"
+)
 # Absolute http(s) URL with a host and no white space anywhere.
-ABSOLUTE_URL = r"(?i)^https?://[^\s/?#]+[^\s]*$"
+ABSOLUTE_URL = r"(?i)\Ahttps?://[^\s/?#]++[^\s]*+\z"
 
 # Character references decoded in href values, as (entity, character).
 _ENTITIES = [("&quot;", '"'), ("&#39;", "'"), ("&apos;", "'"), ("&lt;", "<"), ("&gt;", ">")]
@@ -29,7 +34,7 @@ def _c(col: Column | str) -> Column:
 
 def visible_markup(html: Column | str) -> Column:
     """The HTML with comments and script elements removed."""
-    return F.regexp_replace(F.regexp_replace(_c(html), _COMMENTS, " "), _SCRIPTS, " ")
+    return F.regexp_replace(_c(html), _HIDDEN, " ")
 
 
 def decode_entities(text: Column) -> Column:
@@ -37,7 +42,7 @@ def decode_entities(text: Column) -> Column:
     out = text
     for entity, char in _ENTITIES:
         out = F.replace(out, F.lit(entity), F.lit(char))
-    return F.replace(out, F.lit("&amp;"), F.lit("&"))
+    return F.regexp_replace(out, "&(?:amp|#38|#[xX]26);", "&")
 
 
 def anchor_hrefs(html: Column | str) -> Column:

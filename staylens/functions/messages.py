@@ -10,10 +10,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Exactly three ASCII digits 1–9 and nothing else.
-PREFERENCE_PATTERN = r"^[1-9]{3}$"
+PREFERENCE_PATTERN = r"\A[1-9]{3}\z"
 # The two reply layouts, with any white space between items.
-_REPLY_LIST = r"^\s*List\(\s*(-?[0-9]+\s*(,\s*-?[0-9]+\s*)*)?\)\s*$"
-_REPLY_JSON = r"^\s*\[\s*(-?[0-9]+\s*(,\s*-?[0-9]+\s*)*)?\]\s*$"
+_REPLY_LIST = r"\A\s*+List\(\s*+(?:-?[0-9]++\s*+(?:,\s*+-?[0-9]++\s*+)*+)?\)\s*+\z"
+_REPLY_JSON = r"\A\s*+\[\s*+(?:-?[0-9]++\s*+(?:,\s*+-?[0-9]++\s*+)*+)?\]\s*+\z"
 
 
 def _c(col: Column | str) -> Column:
@@ -48,11 +48,11 @@ def preference_digits(value: Column | str) -> Column:
 
 
 def reply_ids(value: Column | str) -> Column:
-    """The listing ids of a reply in order, as array<bigint>; null when the value is unreadable."""
+    """The listing ids of a reply in order, as array<bigint>; null when the value is unreadable or an id does not fit a bigint."""
     v = _c(value)
     readable = v.rlike(_REPLY_LIST) | v.rlike(_REPLY_JSON)
-    ids = F.transform(F.regexp_extract_all(v, F.lit(r"-?[0-9]+"), 0), lambda x: x.cast("bigint"))
-    return F.when(readable, ids)
+    ids = F.transform(F.regexp_extract_all(v, F.lit(r"-?[0-9]+"), 0), lambda x: x.try_cast("bigint"))
+    return F.when(readable & ~F.exists(ids, lambda x: x.isNull()), ids)
 
 
 def list_text(ids: Column | str) -> Column:

@@ -6,7 +6,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A word: letters or digits, optionally joined by single apostrophes or dots (e.g. "don't", "3.5").
-TOKEN_PATTERN = r"[\p{L}\p{N}]+(?:['.][\p{L}\p{N}]+)*"
+# Possessive repeats need no stack, however long the text.
+TOKEN_PATTERN = r"[\p{L}\p{N}]++(?:['.][\p{L}\p{N}]++)*+"
 
 # English stop words removed before counting terms (the classic analyser list).
 STOP_WORDS = [

@@ -56,5 +56,7 @@ def signup_statuses(staged: DataFrame, accounts: DataFrame) -> DataFrame:
         .when(F.col("_first.row_id") == F.col("row_id"), F.lit(INSERTED))
         .otherwise(F.lit(DUPLICATE))
     )
-    joined = marked.join(first, "_email", "left").join(taken, "_email", "left")
-    return joined.select("row_id", "submitted_at", "name", "age", "email", status.alias("status"), "errors")
+    # Invalid rows need no look-up, so a mass of null or blank e-mails meets in no task.
+    joined = valid.join(first, "_email", "left").join(taken, "_email", "left")
+    invalid = marked.where(F.size("errors") > 0)
+    return joined.unionByName(invalid, allowMissingColumns=True).select("row_id", "submitted_at", "name", "age", "email", status.alias("status"), "errors")

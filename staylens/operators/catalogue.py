@@ -35,9 +35,8 @@ def apply_scrape(current: DataFrame | None, scrape: DataFrame, key: str = "listi
                  order: str = "scraped_at") -> DataFrame:
     """Merge one scrape into a history table with an ``n_scrapes`` count.
 
-    A scrape row wins only when it is newer than the stored row, and only then
-    is the listing's scrape count raised; re-applying a scrape already merged
-    changes nothing.
+    A scrape row wins only when it is newer than the stored row. Each scrape that
+    has the listing counts, late ones too, so apply a scrape only once.
     """
     fresh = scrape.withColumn("n_scrapes", F.lit(1))
     if current is None:
@@ -50,6 +49,6 @@ def apply_scrape(current: DataFrame | None, scrape: DataFrame, key: str = "listi
     )
     out = [F.coalesce(F.col(f"c.{key}"), F.col(f"u.{key}")).alias(key)]
     out += [F.when(newer, F.col(f"u.{col}")).otherwise(F.col(f"c.{col}")).alias(col) for col in cols]
-    count = F.coalesce(F.col("c.n_scrapes"), F.lit(0)) + F.when(newer, F.lit(1)).otherwise(F.lit(0))
+    count = F.coalesce(F.col("c.n_scrapes"), F.lit(0)) + F.when(F.col(f"u.{key}").isNotNull(), F.lit(1)).otherwise(F.lit(0))
     out.append(count.cast("int").alias("n_scrapes"))
     return joined.select(*out)

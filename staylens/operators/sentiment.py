@@ -21,7 +21,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staylens.functions.text import tokens
-from staylens.operators.joins import broadcast_if_small
 
 MIN_TOTAL_TF = 2
 MAX_DF_FRACTION = 0.99
@@ -59,7 +58,7 @@ def build_vocabulary(tf: DataFrame, n_docs: int, min_total: int = MIN_TOTAL_TF,
 
 def tfidf(tf: DataFrame, vocabulary: DataFrame) -> DataFrame:
     """Add ``weight`` = sqrt(tf)·idf for terms in the vocabulary; other terms drop out."""
-    vocab = broadcast_if_small(vocabulary.select("term", "idf"))
+    vocab = vocabulary.select("term", "idf")
     return tf.join(vocab, "term").withColumn("weight", F.sqrt("tf") * F.col("idf"))
 
 
@@ -118,7 +117,7 @@ def classify_reviews(reviews: DataFrame, model: DataFrame, stop_words: list[str]
     docs = distinct_reviews(reviews)
     exploded = docs.select("review_id", "listing_id", F.explode_outer(tokens("comments", stop_words)).alias("term"))
     tf = exploded.groupBy("review_id", "listing_id", "term").agg(F.count("term").alias("tf"))
-    scored = tf.join(broadcast_if_small(model), "term", "left")
+    scored = tf.join(model, "term", "left")
     w = F.sqrt("tf") * F.col("idf")
     sums = scored.groupBy("review_id", "listing_id").agg(
         F.coalesce(F.sum(w * F.col("lw_pos")), F.lit(0.0)).alias("score_positive"),

@@ -31,13 +31,15 @@ def load_signups(signups: DataFrame, accounts_root: str, batch_id: str, batch_ro
     if is_committed(spark, status_path):
         return spark.read.parquet(status_path).select(*STATUS_COLUMNS)
     accounts = versioned.latest(spark, accounts_root)
-    staged_path = join(batch_dir, "staged")
-    signups.withColumn("row_id", F.monotonically_increasing_id()).write.mode("overwrite").parquet(staged_path)
-    staged = spark.read.parquet(staged_path)
-    statuses = A.signup_statuses(staged, accounts)
-    statuses.write.mode("overwrite").parquet(join(batch_dir, "checked"))
-    checked = spark.read.parquet(join(batch_dir, "checked"))
-    inserted = checked.where(F.col("status") == A.INSERTED)
+    checked_path = join(batch_dir, "checked")
+    if not is_committed(spark, checked_path):
+        staged_path = join(batch_dir, "staged")
+        signups.withColumn("row_id", F.monotonically_increasing_id()).write.mode("overwrite").parquet(staged_path)
+        A.signup_statuses(spark.read.parquet(staged_path), accounts).write.mode("overwrite").parquet(checked_path)
+    checked = spark.read.parquet(checked_path)
+    # After a crash the checked statuses stand, and accounts that were already added are not added again.
+    known = accounts.select(A.normalized_email().alias("_known"))
+    inserted = checked.where(F.col("status") == A.INSERTED).join(known, A.normalized_email() == F.col("_known"), "left_anti")
     max_id = accounts.agg(F.max("id")).first()[0] or 0
     order = build_dense_index(inserted, "row_id", join(batch_dir, "new_ids"))
     new_rows = inserted.join(order, "row_id").select(
@@ -51,6 +53,13 @@ def load_signups(signups: DataFrame, accounts_root: str, batch_id: str, batch_ro
     return spark.read.parquet(status_path)
 
 
+def batch_name(signups: DataFrame) -> str:
+    """A name that stands for the rows of a batch: equal for unchanged rows, in any order."""
+    row = F.xxhash64(*signups.columns)
+    parts = signups.agg(F.count(F.lit(1)), F.bit_xor(row), F.sum(F.pmod(row, F.lit(1 << 32)))).first()
+    return "-".join(str(p or 0).replace("-", "m") for p in parts)
+
+
 def account_table(spark: SparkSession, data_dir: str, ws: Workspace) -> str:
     """The workspace's versioned account table, seeded from the accounts table on first use."""
     root = ws.path("tables", "accounts")
@@ -69,7 +78,8 @@ def account_load_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Statuses of the sign-up batch after appending the good rows to the account table."""
     ws = Workspace(spark, data_dir)
     root = account_table(spark, data_dir, ws)
-    return load_signups(read_table(spark, data_dir, "signups"), root, "signups", ws.path("batches", "signups"))
+    signups = read_table(spark, data_dir, "signups")
+    return load_signups(signups, root, batch_name(signups), ws.path("batches", "signups"))
 
 
 # ---------------------------------------------------------------- reference SQL (DuckDB dialect)

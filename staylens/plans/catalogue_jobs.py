@@ -47,8 +47,9 @@ def merge_scrape_history(listings: DataFrame, root: str) -> DataFrame:
 
     The listing rows are staged once, partitioned by scrape, so each merge
     reads only its own scrape's partition instead of rescanning the input.
-    Scrapes already applied (recorded by their version folder) are skipped, so
-    a restart continues where it stopped and a rerun changes nothing. The
+    Each version's folder names the scrape it added. Scrapes already applied are
+    skipped, so a restart continues where it stopped and a rerun changes nothing;
+    one that arrives late is merged like any other. The
     scrape list is one row per scrape run (a handful per year), not data rows.
     """
     spark = listings.sparkSession
@@ -56,7 +57,6 @@ def merge_scrape_history(listings: DataFrame, root: str) -> DataFrame:
     (
         listings.select(*HISTORY_COLUMNS).distinct()  # re-ingested copies are identical rows
         .withColumn("scrape", F.unix_micros("scraped_at"))
-        .repartition("scrape")
         .write.mode("overwrite").partitionBy("scrape").parquet(staged_path)
     )
     staged = spark.read.schema(
@@ -65,23 +65,18 @@ def merge_scrape_history(listings: DataFrame, root: str) -> DataFrame:
     stamps = sorted(
         int(n.split("=", 1)[1]) for n in child_folders(spark, staged_path) if n.startswith("scrape=")
     )
-    applied = {
-        int(n.split("=", 1)[1]) for n in child_folders(spark, root)
-        if n.startswith("scrape=") and is_committed(spark, join(root, n))
-    }
-    current = None
-    last = max(applied) if applied else None
-    if last is not None:
-        current = spark.read.parquet(join(root, f"scrape={last}"))
+    done = sorted(n for n in child_folders(spark, root) if n.startswith("version=") and is_committed(spark, join(root, n)))
+    applied = {int(n.rpartition("_")[2]) for n in done}
+    current = spark.read.parquet(join(root, done[-1])) if done else None
+    version = int(done[-1].partition("_")[0].partition("=")[2]) if done else 0
     for stamp in stamps:
-        if last is not None and stamp <= last:
+        if stamp in applied:
             continue
         scrape = staged.where(F.col("scrape") == F.lit(stamp)).drop("scrape")  # partition pruning
-        merged = C.apply_scrape(current, scrape)
-        path = join(root, f"scrape={stamp}")
-        merged.write.mode("overwrite").parquet(path)
+        version += 1
+        path = join(root, f"version={version:08d}_{stamp}")
+        C.apply_scrape(current, scrape).write.mode("overwrite").parquet(path)
         current = spark.read.parquet(path)
-        last = stamp
     if current is None:
         return spark.createDataFrame([], "listing_id bigint, scraped_at timestamp, name string, price string, room_type string, n_scrapes int")
     return current.select(*HISTORY_COLUMNS, "n_scrapes")

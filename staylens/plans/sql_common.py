@@ -5,7 +5,7 @@ dialect) over tables registered under their own names. Tests compare every
 job with its reference query.
 """
 
-from staylens.functions.text import STOP_WORDS, TOKEN_PATTERN
+from staylens.functions.text import STOP_WORDS
 
 
 def trimmed(col: str) -> str:
@@ -35,7 +35,8 @@ priced AS (
 )"""
 
 _STOPS = ", ".join("'" + w + "'" for w in STOP_WORDS)
-_PATTERN = TOKEN_PATTERN.replace("'", "''")
+# The same words as TOKEN_PATTERN, without possessive repeats.
+_PATTERN = r"[\p{L}\p{N}]+(?:[''.][\p{L}\p{N}]+)*"
 
 
 def tokens_sql(col: str) -> str:

@@ -237,4 +237,7 @@ def read_cities(
 
 def write_delimited(df: DataFrame, path: str, sep: str = "\t") -> None:
     """Write ``df`` as headerless delimited text (overwriting ``path``)."""
-    df.write.mode("overwrite").option("sep", sep).option("header", False).csv(path)
+    (
+        df.write.mode("overwrite").option("sep", sep).option("header", False)
+        .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path)
+    )

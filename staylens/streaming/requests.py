@@ -82,6 +82,11 @@ def deduplicated(stream: DataFrame, delay: str = DEDUP_DELAY) -> DataFrame:
     return stream.withWatermark("ts", delay).dropDuplicatesWithinWatermark(MSG.MESSAGE_KEY)
 
 
+def each_once(stream: DataFrame) -> DataFrame:
+    """Each message once, however late it comes. The state keeps the key of every message."""
+    return stream.dropDuplicates(MSG.MESSAGE_KEY)
+
+
 def _trigger(writer, trigger: str | None):
     return writer.trigger(availableNow=True) if trigger is None else writer.trigger(processingTime=trigger)
 
@@ -132,7 +137,7 @@ def start_quarantine(stream: DataFrame, out_path: str, quarantine_path: str, che
         )
 
     writer = (
-        deduplicated(stream).writeStream.foreachBatch(_per_batch(handle)).option("checkpointLocation", checkpoint)
+        each_once(stream).writeStream.foreachBatch(_per_batch(handle)).option("checkpointLocation", checkpoint)
     )
     return _run(_trigger(writer, trigger).start(), trigger)
 
@@ -159,7 +164,7 @@ def start_reply_stream(stream: DataFrame, answers: DataFrame, replies_path: str,
             publish(out)
 
     writer = (
-        deduplicated(stream).writeStream.foreachBatch(_per_batch(handle)).option("checkpointLocation", checkpoint)
+        each_once(stream).writeStream.foreachBatch(_per_batch(handle)).option("checkpointLocation", checkpoint)
     )
     return _run(_trigger(writer, trigger).start(), trigger)
 
