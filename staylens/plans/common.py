@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from staylens.sources import versioned
 from staylens.sources.storage import join, workspace
 
 
@@ -27,8 +28,16 @@ class Workspace:
         return self.path("tables", "city_metrics")
 
 
-def write_and_read(df: DataFrame, path: str, fmt: str = "parquet") -> DataFrame:
-    """Materialise ``df`` at ``path`` and return a DataFrame over the stored rows.
+def write_and_read(df: DataFrame, path: str) -> DataFrame:
+    """Store ``df`` as the next version of the table at ``path`` and return the stored rows.
+
+    Earlier versions stay, so whoever still reads one is not disturbed.
+    """
+    return versioned.write_next(df, path)
+
+
+def store_at(df: DataFrame, path: str, fmt: str = "parquet") -> DataFrame:
+    """Store ``df`` at ``path``, in place of what was there, and return the stored rows.
 
     Downstream steps then read the stored result instead of recomputing its
     lineage, and a lost executor costs a re-read, not a recomputation.

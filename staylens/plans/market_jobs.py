@@ -16,13 +16,17 @@ from staylens.operators import listings as L
 from staylens.operators import market as M
 from staylens.plans.common import Workspace, write_and_read
 from staylens.plans.sql_common import PRICED_LISTINGS, parsed_price, with_ctes
-from staylens.sources.metrics_store import as_metric, read_city_metrics, write_city_metric
+from staylens.sources.metrics_store import as_metric, pivot_city_metric, read_city_metrics, write_city_metric
 from staylens.sources.tables import read_table
 from staylens.sources.text import write_delimited
 
 # Fixed chart label sets per metric: room types, bedroom buckets, months.
 ROOM_TYPE_LABELS = ["Entire home/apt", "Private room", "Shared room"]
 BEDROOM_LABELS = ["one", "two", "three", "fourPlus"]
+# Room type -> column of the price chart.
+PRICE_COLUMNS = {
+    "Entire home/apt": "entire_home_apt", "Private room": "private_room", "Shared room": "shared_room",
+}
 DASHBOARD_LABELS = {
     "room_type_price": ROOM_TYPE_LABELS,
     "bedroom_price": BEDROOM_LABELS,
@@ -49,7 +53,7 @@ def _skipped(priced: DataFrame, checks: dict[str, F.Column]) -> DataFrame:
 
 def _store_room_type_price(priced: DataFrame, ws: Workspace) -> DataFrame:
     result = write_and_read(M.room_type_prices(priced), ws.path("results", "room_type_price"))
-    write_city_metric(as_metric(result, "room_type_price", "room_type", "avg_price"), ws.metrics)
+    write_city_metric(as_metric(result, "room_type_price", "room_type", "avg_price"), ws.metrics, "room_type_price", priced)
     skipped = _skipped(
         priced, {"price": F.col("price_value").isNull(), "room_type": F.col("room_type").isNull()}
     )
@@ -59,7 +63,7 @@ def _store_room_type_price(priced: DataFrame, ws: Workspace) -> DataFrame:
 
 def _store_bedroom_price(priced: DataFrame, ws: Workspace) -> DataFrame:
     result = write_and_read(M.bedroom_prices(priced), ws.path("results", "bedroom_price"))
-    write_city_metric(as_metric(result, "bedroom_price", "bucket", "avg_price"), ws.metrics)
+    write_city_metric(as_metric(result, "bedroom_price", "bucket", "avg_price"), ws.metrics, "bedroom_price", priced)
     skipped = _skipped(
         priced,
         {
@@ -101,7 +105,7 @@ def run_bedroom_price(listings: DataFrame, ws: Workspace) -> DataFrame:
 def run_occupancy_trend(calendar: DataFrame, ws: Workspace) -> DataFrame:
     """Available/occupied share per city and month; stored, metric written, rejects quarantined."""
     result = write_and_read(M.monthly_occupancy(calendar), ws.path("results", "occupancy_trend"))
-    write_city_metric(as_metric(result, "occupancy", "month_label", "occupancy_pct"), ws.metrics)
+    write_city_metric(as_metric(result, "occupancy", "month_label", "occupancy_pct"), ws.metrics, "occupancy", calendar)
     M.calendar_rejects(calendar).write.mode("overwrite").parquet(ws.path("rejects", "calendar"))
     return result
 
@@ -110,7 +114,7 @@ def run_top_reviewers(reviews: DataFrame, ws: Workspace, k: int = 20) -> DataFra
     """The k most active reviewers per city; stored and written as metric."""
     counts = M.reviews_per_reviewer(reviews.select("city", "reviewer_id", "review_id"))
     result = write_and_read(M.top_reviewers(counts, k), ws.path("results", "top_reviewers"))
-    write_city_metric(as_metric(result, "top_reviewers", "reviewer_id", "n_reviews"), ws.metrics)
+    write_city_metric(as_metric(result, "top_reviewers", "reviewer_id", "n_reviews"), ws.metrics, "top_reviewers", reviews)
     return result
 
 
@@ -163,7 +167,48 @@ def run_dashboard_export(listings: DataFrame, calendar: DataFrame, ws: Workspace
     return result
 
 
+def run_city_price_pivot(listings: DataFrame, ws: Workspace) -> DataFrame:
+    """The stored room type prices with one row per city of the listings and one column per room type."""
+    stored = read_city_metrics(listings.sparkSession, ws.metrics, metrics=["room_type_price"])
+    prices = pivot_city_metric(stored, list(PRICE_COLUMNS))
+    named = prices.select("city", *(F.col(f"`{label}`").alias(name) for label, name in PRICE_COLUMNS.items()))
+    return listings.select("city").distinct().join(named, "city", "left")
+
+
+def run_top_reviewers_export(reviews: DataFrame, ws: Workspace) -> DataFrame:
+    """The stored top reviewers as one map per city of the reviews, exported as JSON."""
+    stored = read_city_metrics(reviews.sparkSession, ws.metrics, metrics=["top_reviewers"])
+    maps = stored.groupBy("city").agg(
+        F.map_from_entries(F.collect_list(F.struct("label", F.col("value").cast("bigint")))).alias("values")
+    )
+    out = reviews.select("city").distinct().join(maps, "city", "left")
+    result = write_and_read(out, ws.path("results", "top_reviewers_export"))
+    result.select("city", F.to_json("values").alias("json")).write.mode("overwrite").json(ws.path("exports", "top_reviewers"))
+    return result
+
+
 # ---------------------------------------------------------------- query entry points
+def city_price_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean nightly price of the three room types of the price chart, one row per city."""
+    ws = Workspace(spark, data_dir)
+    listings = read_table(spark, data_dir, "listings")
+    run_room_type_price(listings, ws)
+    return run_city_price_pivot(listings, ws)
+
+
+def top_reviewers_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The most active reviewers of each city with their review counts, as one map per city."""
+    ws = Workspace(spark, data_dir)
+    reviews = read_table(spark, data_dir, "reviews")
+    run_top_reviewers(reviews, ws)
+    return run_top_reviewers_export(reviews, ws)
+
+
+def reviews_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw review lines that the reviewer and sentiment jobs cannot use, with reason and multiplicity."""
+    return M.review_line_rejects(read_table(spark, data_dir, "review_dumps"))
+
+
 def room_type_price_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean nightly price per city and room type over current listings.
 

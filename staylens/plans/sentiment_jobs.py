@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staylens.operators import sentiment as S
-from staylens.plans.common import Workspace, write_and_read
+from staylens.plans.common import Workspace, store_at, write_and_read
 from staylens.plans.sql_common import REVIEW_LABELS, REVIEW_TF, SENTIMENT_MODEL, with_ctes
 from staylens.sources.storage import is_committed
 from staylens.sources.tables import read_table
@@ -40,9 +40,9 @@ def train_sentiment_model(labelled: DataFrame, path: str) -> SentimentModel:
         n_docs = docs.count()
         labels = sorted(r["label"] for r in docs.select("label").distinct().collect())  # at most {0, 1}
         tf = S.term_counts(docs, ["doc_id", "label"], "text")
-        vocab = write_and_read(S.build_vocabulary(tf, n_docs), f"{path}/vocabulary")
+        vocab = store_at(S.build_vocabulary(tf, n_docs), f"{path}/vocabulary")
         weighted = S.tfidf(tf, vocab).select("label", "term", "weight")
-        weights = write_and_read(S.train_naive_bayes(weighted, vocab, labels), f"{path}/weights")
+        weights = store_at(S.train_naive_bayes(weighted, vocab, labels), f"{path}/weights")
     finally:
         docs.unpersist()
     return SentimentModel(vocab, weights)

@@ -26,10 +26,25 @@ def as_metric(df: DataFrame, metric: str, label: str, value: str) -> DataFrame:
     )
 
 
-def write_city_metric(metric_rows: DataFrame, path: str) -> None:
-    """Replace the (metric, city) partitions covered by ``metric_rows`` in the table at ``path``."""
+def _markers(metric: str, cities: DataFrame) -> DataFrame:
+    return cities.select("city").distinct().select(
+        F.lit(metric).alias("metric"), "city", F.lit(None).cast("string").alias("label"), F.lit(None).cast("double").alias("value")
+    )
+
+
+def write_city_metric(
+    metric_rows: DataFrame, path: str, metric: str | None = None, cities: DataFrame | None = None
+) -> None:
+    """Replace the (metric, city) partitions of ``metric_rows`` in the table at ``path``.
+
+    With ``cities``, all of them are replaced for ``metric``: each gets a marker row without a label, which readers leave out, so a city
+    that has no value any more loses the values of earlier runs.
+    """
+    rows = metric_rows.select("metric", "city", "label", "value")
+    if cities is not None:
+        rows = rows.unionByName(_markers(metric, cities))
     (
-        metric_rows.select("metric", "city", "label", "value")
+        rows
         .repartition("metric", "city")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
@@ -45,7 +60,7 @@ def read_city_metrics(
     cities: Iterable[str] | None = None,
 ) -> DataFrame:
     """Read the metrics table, pruned to the given metrics and cities."""
-    df = spark.read.schema(METRICS_SCHEMA).parquet(path)
+    df = spark.read.schema(METRICS_SCHEMA).parquet(path).where("label IS NOT NULL")
     if metrics is not None:
         df = df.where(F.col("metric").isin(list(metrics)))
     if cities is not None:
