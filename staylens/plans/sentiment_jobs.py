@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from staylens.operators import sentiment as S
 from staylens.plans.common import Workspace, store_at, write_and_read
 from staylens.plans.sql_common import REVIEW_LABELS, REVIEW_TF, SENTIMENT_MODEL, with_ctes
-from staylens.sources.storage import is_committed
+from staylens.sources.storage import input_stamp, is_committed
 from staylens.sources.tables import read_table
 from staylens.sources.text import write_delimited
 
@@ -54,11 +54,12 @@ def load_sentiment_model(spark: SparkSession, path: str) -> SentimentModel:
 
 
 def sentiment_model(spark: SparkSession, data_dir: str, ws: Workspace, refit: bool = False) -> SentimentModel:
-    """The workspace's model: trained on first use, then reused by every scoring job."""
-    path = ws.path("models", "sentiment")
+    """The workspace's model: trained once for the present labelled text, then reused by every scoring job."""
+    labelled = read_table(spark, data_dir, "labelled_reviews")
+    path = ws.path("models", "sentiment", input_stamp(labelled))
     if not refit and is_committed(spark, f"{path}/weights"):
         return load_sentiment_model(spark, path)
-    return train_sentiment_model(read_table(spark, data_dir, "labelled_reviews"), path)
+    return train_sentiment_model(labelled, path)
 
 
 def run_review_sentiment(reviews: DataFrame, model: SentimentModel, ws: Workspace) -> DataFrame:

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import hashlib
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def join(*parts: str) -> str:
@@ -47,6 +47,16 @@ def child_folders(spark: SparkSession, path: str) -> list[str]:
     return sorted(st.getPath().getName() for st in fs.listStatus(p) if st.isDirectory())
 
 
+def input_stamp(df: DataFrame) -> str:
+    """A name for the files behind ``df``: it changes when a file is added, removed or rewritten."""
+    spark, found = df.sparkSession, []
+    for name in sorted(df.inputFiles()):
+        fs, path = _fs_path(spark, name)
+        status = fs.getFileStatus(path)
+        found.append(f"{name} {status.getLen()} {status.getModificationTime()}")
+    return hashlib.sha1("\n".join(found).encode("utf-8")).hexdigest()[:16]
+
+
 def shared_root(spark: SparkSession) -> str:
     """The shared folder named by the session's checkpoint setting.
 

@@ -16,6 +16,7 @@ from staylens.plans.catalogue_jobs import merge_scrape_history
 from staylens.plans.common import Workspace
 from staylens.plans.market_jobs import run_city_price_pivot, run_room_type_price
 from staylens.sources import versioned
+from staylens.sources.storage import input_stamp
 from staylens.sources.tables import SCHEMAS
 from staylens.streaming.requests import read_message_stream, start_quarantine
 
@@ -107,3 +108,14 @@ def test_review_lines_are_rejected_with_reasons(spark):
     assert sorted((lines.index(r.line), r.reason, r.n_rows) for r in found) == [
         (2, "date", 2), (2, "listing_id", 2), (4, "fields", 1), (5, "date", 1), (5, "review_id", 1), (5, "reviewer_id", 1), (6, "fields", 1),
     ]
+
+
+def test_changed_training_files_get_a_new_model(spark, scratch):
+    def stamp():
+        return input_stamp(spark.read.parquet(f"{scratch}/t"))
+
+    spark.range(3).write.parquet(f"{scratch}/t")
+    first = stamp()
+    assert first == stamp()
+    spark.range(1).write.mode("append").parquet(f"{scratch}/t")
+    assert first != stamp()
