@@ -93,7 +93,8 @@ def monthly_occupancy(calendar: DataFrame) -> DataFrame:
 
 def calendar_rejects(calendar: DataFrame) -> DataFrame:
     """Distinct rejected calendar rows per reason, with how many input rows carry them."""
-    flagged = calendar.select(
+    # A plain filter first: Parquet can skip the row groups without such rows.
+    flagged = calendar.where("date IS NULL OR available IS NULL").select(
         "listing_id", "date", "available", "city", F.explode(calendar_problems()).alias("reason")
     )
     return flagged.groupBy("listing_id", "date", "available", "city", "reason").agg(

@@ -122,11 +122,14 @@ def classify_reviews(reviews: DataFrame, model: DataFrame, stop_words: list[str]
     sums = scored.groupBy("review_id", "listing_id").agg(
         F.coalesce(F.sum(w * F.col("lw_pos")), F.lit(0.0)).alias("score_positive"),
         F.coalesce(F.sum(w * F.col("lw_neg")), F.lit(0.0)).alias("score_negative"),
+        # Known terms without a weight for a label: the training text had no such label.
+        F.count("lw_pos").alias("n_pos"), F.count("lw_neg").alias("n_neg"),
     )
+    positive = (F.col("n_pos") > 0) & ((F.col("n_neg") == 0) | (F.col("score_positive") > F.col("score_negative")))
     return sums.select(
         "review_id",
         "listing_id",
-        F.when(F.col("score_positive") > F.col("score_negative"), F.lit(1)).otherwise(F.lit(0)).alias("label"),
+        F.when(positive, F.lit(1)).otherwise(F.lit(0)).alias("label"),
         "score_positive",
         "score_negative",
     )

@@ -11,6 +11,7 @@ from staylens.functions.html import anchor_hrefs
 from staylens.functions.messages import is_valid_preference, reply_ids
 from staylens.functions.text import tokens
 from staylens.operators.market import review_line_rejects
+from staylens.operators.sentiment import classify_reviews
 from staylens.plans.account_jobs import batch_name, load_signups
 from staylens.plans.catalogue_jobs import merge_scrape_history
 from staylens.plans.common import Workspace
@@ -119,3 +120,10 @@ def test_changed_training_files_get_a_new_model(spark, scratch):
     assert first == stamp()
     spark.range(1).write.mode("append").parquet(f"{scratch}/t")
     assert first != stamp()
+
+
+def test_the_only_label_learnt_wins(spark):
+    model = spark.createDataFrame([("nice", 1.0, -0.5, None)], "term string, idf double, lw_pos double, lw_neg double")
+    rows = [(1, 1, DAY.date(), 1, "A", "nice", "Oslo"), (1, 2, DAY.date(), 1, "A", "unknown", "Oslo")]
+    found = classify_reviews(spark.createDataFrame(rows, SCHEMAS["reviews"]), model).collect()
+    assert {r.review_id: r.label for r in found} == {1: 1, 2: 0}
