@@ -102,30 +102,6 @@ def calendar_rejects(calendar: DataFrame) -> DataFrame:
     )
 
 
-def review_line_rejects(lines: DataFrame) -> DataFrame:
-    """Distinct unusable raw review lines per reason, with how many input rows carry them.
-
-    A line has six tab-separated fields: listing id, review id, date, reviewer id,
-    reviewer name and comments. Another number of fields is the only reason given.
-    """
-    fields = F.split("line", "\t")
-
-    def trimmed(i: int) -> F.Column:
-        return F.regexp_replace(F.get(fields, i), r"\A\s++|\s++\z", "")
-
-    def bad_id(i: int) -> F.Column:
-        return ~trimmed(i).rlike(r"\A[0-9]++\z") | trimmed(i).try_cast("bigint").isNull()
-
-    bad_date = ~trimmed(2).rlike(r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}\z") | trimmed(2).try_cast("date").isNull()
-    problems = {"listing_id": bad_id(0), "review_id": bad_id(1), "date": bad_date, "reviewer_id": bad_id(3)}
-    reasons = F.when(F.size(fields) != 6, F.array(F.lit("fields"))).otherwise(
-        F.array_compact(F.array(*(F.when(bad, F.lit(name)) for name, bad in problems.items())))
-    )
-    unusable = lines.select("city", "line", reasons.alias("reasons")).where(F.size("reasons") > 0)
-    counted = unusable.groupBy("city", "line", "reasons").agg(F.count(F.lit(1)).alias("n_rows"))
-    return counted.select("city", "line", F.explode("reasons").alias("reason"), "n_rows")
-
-
 def reviews_per_reviewer(reviews: DataFrame) -> DataFrame:
     """Distinct reviews written by each reviewer, per city.
 
@@ -165,6 +141,24 @@ def distinct_reviewers_estimate(reviews: DataFrame, rsd: float = 0.01) -> DataFr
     return approx.join(exact, "city").select("city", "approx_reviewers", "n_reviews")
 
 
+def neighbourhood_vibe(priced: DataFrame, shares: DataFrame) -> DataFrame:
+    """Listings, mean price and review sentiment per (city, neighbourhood) of the current listings.
+
+    ``shares`` has the reviews and positive reviews of each listing. The percentage pools
+    all reviews of a neighbourhood. Listings without a neighbourhood are left out; those
+    without a usable price still count as listings.
+    """
+    placed = priced.where(F.col("neighbourhood").isNotNull())
+    joined = placed.join(shares.select("listing_id", "n_reviews", "n_positive"), "listing_id", "left")
+    sums = joined.groupBy("city", "neighbourhood").agg(
+        F.count(F.lit(1)).alias("n_listings"),
+        F.try_divide(F.sum("price_value").cast("double"), F.count("price_value")).alias("avg_price"),
+        F.coalesce(F.sum("n_reviews"), F.lit(0)).alias("n_reviews"),
+        F.sum("n_positive").alias("_positive"),
+    )
+    return sums.withColumn("positive_pct", percent("_positive", "n_reviews")).drop("_positive")
+
+
 def price_quantiles(priced: DataFrame, accuracy: int = 10000) -> DataFrame:
     """Approximate median and 90th percentile price per (city, room type), exact counts."""
     usable = priced.where(F.col("price_value").isNotNull() & F.col("room_type").isNotNull())

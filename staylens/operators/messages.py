@@ -64,15 +64,16 @@ def decode_replies(messages: DataFrame) -> DataFrame:
     ).select("partition", "offset", "key", (F.col("pos") + 1).cast("int").alias("rank"), "listing_id")
 
 
-def reply_cards(ranked: DataFrame, catalogue: DataFrame) -> DataFrame:
+def reply_cards(ranked: DataFrame, catalogue: DataFrame, more: tuple[str, ...] = ()) -> DataFrame:
     """Cards of recommended listings found in the catalogue and displayable.
 
     A card needs a non-empty name and link and a thumbnail longer than five
-    characters. Ranks keep the reply's positions.
+    characters. Ranks keep the reply's positions. ``more`` names further catalogue
+    columns to show; they never decide whether a card is kept.
     """
-    details = catalogue.select("listing_id", "name", "thumbnail_url", "listing_url")
-    # A popular listing appears in many replies: ship the catalogue when it is
-    # small enough, else rely on the adaptive skew join.
+    details = catalogue.select("listing_id", "name", "thumbnail_url", "listing_url", *more)
+    # A popular listing appears in many replies: Spark ships the catalogue when it is
+    # small enough, else the adaptive skew join splits that listing.
     cards = ranked.join(details, "listing_id")
     shown = (
         F.col("name").isNotNull() & (F.length("name") > 0)
@@ -80,13 +81,13 @@ def reply_cards(ranked: DataFrame, catalogue: DataFrame) -> DataFrame:
         & F.coalesce(F.length("thumbnail_url") > 5, F.lit(False))
     )
     return cards.where(shown).select(
-        "partition", "offset", "key", "rank", "listing_id", "name", "thumbnail_url", "listing_url"
+        "partition", "offset", "key", "rank", "listing_id", "name", "thumbnail_url", "listing_url", *more
     )
 
 
 def cards_json(cards: DataFrame) -> DataFrame:
     """One JSON array of cards per reply, in rank order: (partition, offset, key, json)."""
-    grouped = cards.groupBy("partition", "offset", "key").agg(
-        F.array_sort(F.collect_list(F.struct("rank", "listing_id", "name", "thumbnail_url", "listing_url"))).alias("c")
-    )
+    reply = ["partition", "offset", "key"]
+    shown = F.struct(*(c for c in cards.columns if c not in reply))  # rank comes first, so it decides the order
+    grouped = cards.groupBy(*reply).agg(F.array_sort(F.collect_list(shown)).alias("c"))
     return grouped.select("partition", "offset", "key", F.to_json("c").alias("json"))

@@ -37,8 +37,11 @@ def load_catalogue(listings: DataFrame, root: str) -> DataFrame:
 
 
 def merge_scores(catalogue: DataFrame, scores: DataFrame, root: str) -> DataFrame:
-    """Upsert (listing_id, positive_pct) into ``catalogue``, writing the next version at ``root``."""
-    merged = C.upsert(catalogue, scores.select("listing_id", "positive_pct"), "listing_id")
+    """Write the next version of the catalogue at ``root``, with the shares of (listing_id, positive_pct).
+
+    Shares of earlier runs go: a listing without reviews has none. All other columns stay.
+    """
+    merged = C.upsert(catalogue.drop("positive_pct"), scores.select("listing_id", "positive_pct"), "listing_id")
     return versioned.write_next(merged.select(*L.CATALOGUE_COLUMNS), root)
 
 
@@ -98,10 +101,10 @@ def listing_history_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 def sentiment_catalogue_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert each listing's positive review share into the catalogue."""
     ws = Workspace(spark, data_dir)
-    catalogue = load_catalogue(read_table(spark, data_dir, "listings"), ws.path("tables", "catalogue"))
+    root = ws.path("tables", "catalogue")
+    catalogue = load_catalogue(read_table(spark, data_dir, "listings"), root)
     run_review_sentiment(read_table(spark, data_dir, "reviews"), sentiment_model(spark, data_dir, ws), ws)
-    scores = read_sentiment_scores(spark, ws.path("exports", "sentiment_scores"), sep="\t")
-    return merge_scores(catalogue, scores, ws.path("tables", "catalogue_scored"))
+    return merge_scores(catalogue, read_sentiment_scores(spark, ws.path("exports", "sentiment_scores"), sep="\t"), root)
 
 
 # ---------------------------------------------------------------- reference SQL (DuckDB dialect)

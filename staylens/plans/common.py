@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from staylens.sources import versioned
@@ -23,6 +25,10 @@ class Workspace:
     def path(self, *parts: str) -> str:
         return join(self.root, *parts)
 
+    def new_folder(self, *parts: str) -> str:
+        """A folder that no earlier run has used, so that a table is never replaced under its readers."""
+        return self.path(*parts, uuid.uuid4().hex)
+
     @property
     def metrics(self) -> str:
         return self.path("tables", "city_metrics")

@@ -204,11 +204,6 @@ def top_reviewers_export(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_top_reviewers_export(reviews, ws)
 
 
-def reviews_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Raw review lines that the reviewer and sentiment jobs cannot use, with reason and multiplicity."""
-    return M.review_line_rejects(read_table(spark, data_dir, "review_dumps"))
-
-
 def room_type_price_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean nightly price per city and room type over current listings.
 

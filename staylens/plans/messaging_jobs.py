@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from staylens.operators import messages as MSG
 from staylens.operators import routing as RT
-from staylens.plans.catalogue_jobs import CATALOGUE_SQL, load_catalogue
-from staylens.plans.common import Workspace
+from staylens.plans.catalogue_jobs import CATALOGUE_SQL, CATALOGUE_WITH_SENTIMENT_SQL, load_catalogue, sentiment_catalogue_merge
+from staylens.plans.common import Workspace, write_and_read
 from staylens.plans.sql_common import ROUTING_EVENTS, with_ctes
 from staylens.plans.recommend_jobs import prepared_recommender
 from staylens.sources.storage import exists
@@ -27,6 +27,14 @@ def _read_batches(spark: SparkSession, path: str, schema: str, columns: list[str
     return spark.read.schema(schema + ", batch_id bigint").parquet(path).select(*columns)
 
 
+def run_cards(replies: DataFrame, catalogue: DataFrame, ws: Workspace, name: str, more: tuple[str, ...] = ()) -> DataFrame:
+    """Store the cards of ``replies`` as result ``name`` and export one JSON array per reply."""
+    ranked = MSG.decode_replies(MSG.distinct_messages(replies))
+    cards = write_and_read(MSG.reply_cards(ranked, catalogue, more), ws.path("results", name))
+    MSG.cards_json(cards).write.mode("overwrite").json(ws.path("exports", name))
+    return cards
+
+
 # ---------------------------------------------------------------- query entry points
 def reply_decoding(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ranked listing ids of each distinct reply message."""
@@ -37,12 +45,14 @@ def recommendation_cards_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Displayable cards for each reply's listings, exported as one JSON array per reply."""
     ws = Workspace(spark, data_dir)
     catalogue = load_catalogue(read_table(spark, data_dir, "listings"), ws.path("tables", "catalogue"))
-    ranked = MSG.decode_replies(MSG.distinct_messages(read_table(spark, data_dir, "reply_messages")))
-    cards = MSG.reply_cards(ranked, catalogue)
-    cards.write.mode("overwrite").parquet(ws.path("results", "cards"))
-    stored = spark.read.parquet(ws.path("results", "cards"))
-    MSG.cards_json(stored).write.mode("overwrite").json(ws.path("exports", "cards"))
-    return stored
+    return run_cards(read_table(spark, data_dir, "reply_messages"), catalogue, ws, "cards")
+
+
+def listing_sentiment_cards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cards that also show the listing's share of positive reviews, from the catalogue that holds both."""
+    catalogue = sentiment_catalogue_merge(spark, data_dir)
+    replies = read_table(spark, data_dir, "reply_messages")
+    return run_cards(replies, catalogue, Workspace(spark, data_dir), "sentiment_cards", ("positive_pct",))
 
 
 def response_routing_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -119,6 +129,11 @@ FROM decoded d JOIN catalogue c USING (listing_id)
 WHERE c.name IS NOT NULL AND length(c.name) > 0 AND c.listing_url IS NOT NULL AND length(c.listing_url) > 0
   AND length(c.thumbnail_url) > 5"""
 
+SENTIMENT_CARDS_SQL = f"""
+WITH cards AS ({RECOMMENDATION_CARDS_SQL}),
+scored AS ({CATALOGUE_WITH_SENTIMENT_SQL})
+SELECT c.*, s.positive_pct FROM cards c JOIN scored s ON s.listing_id = c.listing_id"""
+
 _ORDERED_EVENTS = with_ctes(ROUTING_EVENTS) + """,
 ordered AS (
   SELECT *,

@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staylens.operators import sentiment as S
+from staylens.operators.listings import current_listings, with_price
+from staylens.operators.market import neighbourhood_vibe
 from staylens.plans.common import Workspace, store_at, write_and_read
-from staylens.plans.sql_common import REVIEW_LABELS, REVIEW_TF, SENTIMENT_MODEL, with_ctes
+from staylens.plans.sql_common import PRICED_LISTINGS, REVIEW_LABELS, REVIEW_TF, SENTIMENT_MODEL, with_ctes
 from staylens.sources.storage import input_stamp, is_committed
 from staylens.sources.tables import read_table
 from staylens.sources.text import write_delimited
@@ -120,7 +122,24 @@ def review_sentiment_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_review_sentiment(read_table(spark, data_dir, "reviews"), model, ws)
 
 
+def neighbourhood_vibe_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Listings, mean price and share of positive reviews of each neighbourhood."""
+    ws = Workspace(spark, data_dir)
+    listings = read_table(spark, data_dir, "listings").select("listing_id", "scraped_at", "city", "neighbourhood", "price")
+    labels = S.classify_reviews(read_table(spark, data_dir, "reviews"), sentiment_model(spark, data_dir, ws).terms())
+    vibe = neighbourhood_vibe(with_price(current_listings(listings)), S.positive_share(labels))
+    return write_and_read(vibe, ws.path("results", "neighbourhood_vibe"))
+
+
 # ---------------------------------------------------------------- reference SQL (DuckDB dialect)
+NEIGHBOURHOOD_VIBE_SQL = with_ctes(PRICED_LISTINGS, SENTIMENT_MODEL, REVIEW_LABELS) + """,
+shares AS (SELECT listing_id, count(*) AS n, sum(label) AS n_positive FROM review_labels GROUP BY listing_id)
+SELECT city, neighbourhood, count(*) AS n_listings,
+       CAST(sum(price_value) AS DOUBLE) / nullif(count(price_value), 0) AS avg_price,
+       CAST(coalesce(sum(n), 0) AS BIGINT) AS n_reviews,
+       CAST(sum(n_positive) AS DOUBLE) * 100.0 / nullif(sum(n), 0) AS positive_pct
+FROM priced LEFT JOIN shares USING (listing_id) WHERE neighbourhood IS NOT NULL GROUP BY city, neighbourhood"""
+
 SENTIMENT_WEIGHTS_SQL = with_ctes(SENTIMENT_MODEL) + """
 SELECT w.label, w.term, v.df, v.n_docs, round(w.log_weight, 9) AS log_weight
 FROM weights w JOIN vocabulary v USING (term)"""

@@ -32,6 +32,9 @@ SCHEMAS = {
     "accounts": "id bigint, name string, age int, email string",
     "signups": "submitted_at timestamp, name string, age int, email string",
     "portal_pages": "page_id bigint, url string, content_type string, fetched_at timestamp, html string",
+    "listing_dump_files": "dump_id bigint, city string, header string",
+    "listing_dumps": "dump_id bigint, line string",
+    "review_dumps": "city string, line string",
 }
 
 

@@ -9,6 +9,7 @@ turned into silent nulls.
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -138,6 +139,18 @@ def read_listings(
     return out.where(F.col("listing_id").isNotNull())
 
 
+def read_listing_dumps(spark: SparkSession, dumps: list[tuple[str, str, str]]) -> tuple[DataFrame, DataFrame]:
+    """Raw listing dumps, one (city, path, header path) each, as lines and files for ``operators.dumps``.
+
+    Returns the lines (dump_id, line) and, per dump, its (dump_id, city, header).
+    """
+    lines, files = [], []
+    for dump_id, (city, path, header_path) in enumerate(dumps, 1):
+        lines.append(spark.read.text(path).select(F.lit(dump_id).cast("bigint").alias("dump_id"), F.col("value").alias("line")))
+        files.append((dump_id, city, read_header_line(spark, header_path)))
+    return reduce(DataFrame.unionByName, lines), spark.createDataFrame(files, "dump_id bigint, city string, header string")
+
+
 def read_calendar(spark: SparkSession, path: str, compat: bool = False) -> DataFrame:
     """Read the daily availability CSV (listing_id, date, available, price) with a header.
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from staylens.functions.html import anchor_hrefs
 from staylens.functions.messages import is_valid_preference, reply_ids
 from staylens.functions.text import tokens
-from staylens.operators.market import review_line_rejects
+from staylens.operators.dumps import review_line_rejects
 from staylens.operators.sentiment import classify_reviews
 from staylens.plans.account_jobs import batch_name, load_signups
 from staylens.plans.catalogue_jobs import merge_scrape_history
