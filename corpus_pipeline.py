@@ -7,7 +7,7 @@ stage, so a stage that fails can begin again from the one before.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staylens.llm.benchmark_overlap import benchmark_overlap
@@ -22,37 +22,55 @@ from staylens.sources.tables import read_table
 LEAST_SHARE = 0.3
 
 
+def document_key(docs: DataFrame) -> Column:
+    """Id and checksum of the text: tells rows apart that repeat an id, or have none, with another text.
+
+    Keys sort by id, a missing id last.
+    """
+    return F.struct(docs["doc_id"].isNull().alias("no_id"), docs["doc_id"], F.xxhash64(docs["text"]).alias("text"))
+
+
+def keyed(docs: DataFrame) -> DataFrame:
+    """The texts with ``document_key`` as their id."""
+    return docs.select(document_key(docs).alias("doc_id"), docs["text"])
+
+
 def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """The documents whose id is not in ``dropped``. The ids are stored first, so that Spark knows their size."""
-    return docs.join(stored(dropped.select("doc_id").distinct(), "dropped"), "doc_id", "left_anti").select(docs.columns)
+    """The documents whose key is not in ``dropped``. The keys are stored first, so that Spark knows their size."""
+    gone = stored(dropped.select(F.col("doc_id").alias("key")).distinct(), "dropped")
+    return docs.join(gone, document_key(docs) == gone["key"], "left_anti")
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents without a letter and those in no learnt language. The model learns from ``lang`` where it is set."""
-    found = tag_languages(docs, docs)
+    """Drop documents without a letter and those in no learnt language.
+
+    The model learns from ``lang`` where it is set. Where no language can be learnt, all documents stay.
+    """
+    found = tag_languages(keyed(docs), docs).where(F.size("shares") > 0)
     return without(docs, found.where((F.col("lang_pred") == UNDETERMINED) | (F.col("score") < LEAST_SHARE)))
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep one document of each group of equal texts; of rows that repeat an id and a text, one stays."""
-    found = stored(exact_duplicates(docs), "copies")
-    by_id = found.groupBy("doc_id").agg(F.max("kept").alias("kept"), F.count(F.lit(1)).alias("rows"))
-    kept = without(docs, by_id.where("NOT kept"))
-    repeated = stored(by_id.where("kept AND rows > 1").select("doc_id"), "repeated-ids")
+    """Keep one document of each group of equal texts, that with the smallest id; null texts count as empty."""
+    found = stored(exact_duplicates(keyed(docs)).select("doc_id", "kept"), "copies")
+    by_key = found.groupBy("doc_id").agg(F.max("kept").alias("kept"), F.count(F.lit(1)).alias("rows"))
+    kept = without(docs, by_key.where("NOT kept"))
+    repeated = stored(by_key.where("kept AND rows > 1").select(F.col("doc_id").alias("key")), "repeated-rows")
     if repeated.isEmpty():
         return kept
-    once = kept.join(repeated, "doc_id", "left_semi").select(docs.columns).dropDuplicates(["doc_id", "text"])
-    return without(kept, repeated).unionByName(once)
+    once = kept.join(repeated, document_key(kept) == repeated["key"], "left_semi").dropDuplicates(["doc_id", "text"])
+    return kept.join(repeated, document_key(kept) == repeated["key"], "left_anti").unionByName(once)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of linked fingerprints."""
-    return without(docs, near_duplicates(docs).where("component_id <> doc_id"))
+    """Keep the document with the smallest id of each group of linked fingerprints. Rows that repeat id and text share their fate."""
+    return without(docs, near_duplicates(keyed(docs)).where("component_id <> doc_id"))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents that hold a passage of the benchmark."""
-    return without(docs, benchmark_overlap(docs, read_table(spark, data_dir, "benchmark")).where(F.size("spans") > 0))
+    """Drop documents that hold a passage of the benchmark. Null texts hold none."""
+    benchmark = read_table(spark, data_dir, "benchmark")
+    return without(docs, benchmark_overlap(keyed(docs), benchmark).where(F.size("spans") > 0))
 
 
 def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -67,8 +67,8 @@ def exact_duplicates(
 
     Texts are equal when they agree after each run of white space is replaced by
     one space; null counts as empty. ``keep_id`` is the smallest id of the group and
-    ``kept`` marks its row. Of rows that repeat an id and a text, one is kept. Ids
-    must not be null. Other columns are ignored.
+    ``kept`` marks its row. Of rows that repeat an id and a text, one is kept. A row
+    without an id stays only if no equal text has one. Other columns are ignored.
     """
     texts = docs.select(F.col(doc_id).alias("doc_id"), one_spaced(F.col(text)).alias("text"))
     marked, names = name_blocks(texts.withColumn("text_sha256", F.sha2("text", 256)), size, checksum)
@@ -99,7 +99,7 @@ def exact_duplicates(
         level += 1
     identities = finished.join(rows.select("row", "doc_id"), "row")
     groups = identities.groupBy("level", "name").agg(
-        F.min(F.struct("doc_id", "row")).alias("keep"), F.count(F.lit(1)).alias("group_size")
+        F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row")).alias("keep"), F.count(F.lit(1)).alias("group_size")
     )
     members = finished.join(groups.where("group_size > 1"), ["level", "name"]).select("row", "keep", "group_size")
     return rows.select("row", "doc_id", "text_sha256").join(members, "row", "left").select(

@@ -35,7 +35,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     )
     seen = None
     while True:
-        state = links.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("a", "b")), F.sum(F.col("b").cast("decimal(38,0)"))).first()
+        state = links.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("a", "b")), F.sum(F.xxhash64("b", "a").cast("decimal(38,0)"))).first()
         if state == seen or state[0] == 0:
             return links.select(F.col("a").alias("node"), F.col("b").alias("component"))
         seen = state
