@@ -13,6 +13,7 @@ from staylens.plans.recommend_jobs import prepared_recommender
 from staylens.sources.storage import exists
 from staylens.sources.tables import read_table, table_path
 from staylens.streaming import requests as STREAM
+from staylens.streaming.routing import start_routing
 
 
 def _events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,6 +66,24 @@ def response_routing_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return RT.route_replies(_events(spark, data_dir))
 
 
+def response_routing_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replies matched to waiting requests as both topics are read as streams; requests wait up to thirty days."""
+    ws = Workspace(spark, data_dir)
+    out = ws.path("streams", "routing", "replies")
+    requests, replies = (
+        STREAM.read_message_stream(spark, table_path(data_dir, name)) for name in ("preference_messages", "reply_messages")
+    )
+    start_routing(
+        requests, replies, out, ws.path("streams", "routing", "waiting"), ws.path("streams", "routing", "checkpoint"),
+        timeout_ms=30 * 24 * 3600 * 1000,
+    )
+    schema = (
+        "key string, request_partition int, request_offset bigint, reply_partition int, reply_offset bigint, value string"
+    )
+    columns = ["key", "request_partition", "request_offset", "reply_partition", "reply_offset", "value"]
+    return _read_batches(spark, out, schema, columns)
+
+
 def pending_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Requests still waiting for a reply after all replies are routed."""
     return RT.pending_requests(_events(spark, data_dir))

@@ -111,7 +111,10 @@ def start_dedup(stream: DataFrame, out_path: str, checkpoint: str, trigger: str
     return _run(_trigger(writer, trigger).start(), trigger)
 
 
-def _per_batch(handler: Callable[[DataFrame, int], None]) -> Callable[[DataFrame, int], None]:
+def start_batches(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str,
+                  trigger: str | None) -> StreamingQuery:
+    """Give every micro-batch and its number to ``handler``, which may read the batch more than once."""
+
     def run(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:
@@ -119,7 +122,8 @@ def _per_batch(handler: Callable[[DataFrame, int], None]) -> Callable[[DataFrame
         finally:
             batch.unpersist()
 
-    return run
+    writer = stream.writeStream.foreachBatch(run).option("checkpointLocation", checkpoint)
+    return _run(_trigger(writer, trigger).start(), trigger)
 
 
 def start_quarantine(stream: DataFrame, out_path: str, quarantine_path: str, checkpoint: str,
@@ -136,10 +140,7 @@ def start_quarantine(stream: DataFrame, out_path: str, quarantine_path: str, che
             join(quarantine_path, f"batch_id={batch_id}")
         )
 
-    writer = (
-        each_once(stream).writeStream.foreachBatch(_per_batch(handle)).option("checkpointLocation", checkpoint)
-    )
-    return _run(_trigger(writer, trigger).start(), trigger)
+    return start_batches(each_once(stream), handle, checkpoint, trigger)
 
 
 def start_reply_stream(stream: DataFrame, answers: DataFrame, replies_path: str, quarantine_path: str,
@@ -163,10 +164,7 @@ def start_reply_stream(stream: DataFrame, answers: DataFrame, replies_path: str,
         if publish is not None:
             publish(out)
 
-    writer = (
-        each_once(stream).writeStream.foreachBatch(_per_batch(handle)).option("checkpointLocation", checkpoint)
-    )
-    return _run(_trigger(writer, trigger).start(), trigger)
+    return start_batches(each_once(stream), handle, checkpoint, trigger)
 
 
 def publish_messages(df: DataFrame, servers: str, topic: str) -> None:

@@ -1,101 +1,58 @@
-"""Streaming reply routing with keyed state (one pending request per user key).
+"""Routing replies to waiting requests, as a stream.
 
-Requests and replies of one key are processed in event order within each
-micro-batch; the pending request is carried across batches in the key's
-state. State expires by event-time timeout, so keys that stop sending do not
-keep state forever. For input that arrives in time order and within the
-timeout, the result equals the batch routing of ``operators.routing``.
+Every micro-batch is routed by the batch operators of ``operators.routing``,
+together with the requests that earlier batches left waiting. So the events of a
+busy key are spread over tasks like any others, however long the backlog. The
+result equals the batch routing if no event comes in a later batch than an event
+of its key that follows it.
 """
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
+from pyspark.sql.streaming import StreamingQuery
 
-from staylens.operators.routing import REPLY, REQUEST, routing_events
-from staylens.streaming.requests import DEDUP_DELAY, deduplicated
+from staylens.operators.routing import EVENT_COLUMNS, REQUEST, pending_requests, route_replies, routing_events
+from staylens.sources.storage import join
+from staylens.streaming.requests import DEDUP_DELAY, deduplicated, start_batches
 
-ROUTED_SCHEMA = (
-    "key string, request_partition int, request_offset bigint, "
-    "reply_partition int, reply_offset bigint, value string"
-)
-PENDING_STATE_SCHEMA = "partition int, offset bigint, ts_ms bigint"
+SIX_HOURS_MS = 6 * 3600 * 1000
 
 
-def _route_group(timeout_ms: int):
-    def run(key, batches, state):
-        if state.hasTimedOut:
-            state.remove()
-            return
-        pdf = pd.concat(list(batches), ignore_index=True)
-        if pdf.empty:
-            return
-        pdf = pdf.sort_values(["ts", "kind", "partition", "offset"], kind="mergesort").reset_index(drop=True)
-        prev_kind = pdf["kind"].shift(1)
-        prev_part = pdf["partition"].shift(1)
-        prev_off = pdf["offset"].shift(1)
-        if state.exists:
-            part, off, _ = state.get
-            prev_kind.iloc[0], prev_part.iloc[0], prev_off.iloc[0] = REQUEST, part, off
-        matched = (pdf["kind"] == REPLY) & (prev_kind == REQUEST)
-        last = pdf.iloc[-1]
-        if last["kind"] == REQUEST:
-            ts_ms = int(pd.Timestamp(last["ts"]).value // 1_000_000)
-            state.update((int(last["partition"]), int(last["offset"]), ts_ms))
-            state.setTimeoutTimestamp(ts_ms + timeout_ms)
-        else:
-            state.remove()
-        if matched.any():
-            m = pdf[matched]
-            yield pd.DataFrame(
-                {
-                    "key": m["key"].to_numpy(),
-                    "request_partition": prev_part[matched].astype("int32").to_numpy(),
-                    "request_offset": prev_off[matched].astype("int64").to_numpy(),
-                    "reply_partition": m["partition"].astype("int32").to_numpy(),
-                    "reply_offset": m["offset"].astype("int64").to_numpy(),
-                    "value": m["value"].to_numpy(),
-                }
-            )
-
-    return run
+def start_event_routing(events: DataFrame, out_path: str, waiting_path: str, checkpoint: str,
+                        trigger: str | None = None, timeout_ms: int = SIX_HOURS_MS) -> StreamingQuery:
+    """Route a stream of routing events (key, ts, kind, partition, offset, value), each given once.
 
+    Matched replies go to ``out_path``, one folder per batch. Waiting requests are
+    kept below ``waiting_path`` in two folders that batches write in turn, so a
+    batch replayed after a failure still finds what the one before it left.
+    Requests that wait longer than ``timeout_ms`` of event time are given up.
+    """
 
-def route_stream(events: DataFrame, watermark: str | None = "10 minutes",
-                 timeout_ms: int = 6 * 3600 * 1000) -> DataFrame:
-    """Matched replies from a stream of routing events (key, ts, kind, partition, offset, value).
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        now = batch.select(*EVENT_COLUMNS)
+        if batch_id:
+            earlier = join(waiting_path, f"turn={(batch_id - 1) % 2}")
+            now = now.unionByName(batch.sparkSession.read.schema(now.schema).parquet(earlier))
+        route_replies(now).write.mode("overwrite").parquet(join(out_path, f"batch_id={batch_id}"))
+        newest = now.agg(F.max(F.unix_millis("ts"))).first()[0] or 0
+        waiting = pending_requests(now).where(F.unix_millis("ts") >= newest - timeout_ms)
+        waiting.withColumns({"kind": F.lit(REQUEST), "value": F.lit(None).cast("string")}).select(*EVENT_COLUMNS) \
+            .write.mode("overwrite").parquet(join(waiting_path, f"turn={batch_id % 2}"))
 
-    ``watermark=None`` keeps the watermark the input stream already carries.
-    """
-    ev = events.where(F.col("key").isNotNull())
-    if watermark is not None:
-        ev = ev.withWatermark("ts", watermark)
-    return ev.groupBy("key").applyInPandasWithState(
-        _route_group(timeout_ms), ROUTED_SCHEMA, PENDING_STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout
-    )
+    return start_batches(events.where(F.col("key").isNotNull()), handle, checkpoint, trigger)
 
 
-def start_routing(requests: DataFrame, replies: DataFrame, out_path: str, checkpoint: str,
+def start_routing(requests: DataFrame, replies: DataFrame, out_path: str, waiting_path: str, checkpoint: str,
                   trigger: str | None = None, delay: str = DEDUP_DELAY,
-                  timeout_ms: int = 6 * 3600 * 1000):
-    """Route a reply stream to a request stream (both topic-shaped) into a Parquet sink.
+                  timeout_ms: int = SIX_HOURS_MS) -> StreamingQuery:
+    """Route a reply stream to a request stream (both topic-shaped).
 
     ``trigger=None`` processes what is available and stops; otherwise it is a
-    processing-time interval. The checkpoint keeps the pending requests, so a
-    restart continues with the same state. Each topic is de-duplicated first, so
-    a re-delivered request can never become pending a second time; that step's
-    watermark (``delay``) also drives the state timeout.
+    processing-time interval. Each topic is de-duplicated first, so a re-delivered
+    request can never wait a second time; messages that come later than ``delay``
+    are dropped by that step.
     """
     events = routing_events(deduplicated(requests, delay), deduplicated(replies, delay))
-    routed = route_stream(events, watermark=None, timeout_ms=timeout_ms)
-    writer = (
-        routed.writeStream.format("parquet").option("path", out_path)
-        .option("checkpointLocation", checkpoint).outputMode("append")
-    )
-    writer = writer.trigger(availableNow=True) if trigger is None else writer.trigger(processingTime=trigger)
-    query = writer.start()
-    if trigger is None:
-        query.awaitTermination()
-    return query
+    return start_event_routing(events, out_path, waiting_path, checkpoint, trigger, timeout_ms)

@@ -12,7 +12,7 @@ from staylens.operators import recommend as REC
 from staylens.operators import routing as RT
 from staylens.sources.tables import SCHEMAS
 from staylens.streaming import requests as STREAM
-from staylens.streaming.routing import route_stream
+from staylens.streaming.routing import start_event_routing, start_routing
 from tests.conftest import data_dir
 
 T0 = dt.datetime(2017, 4, 3)
@@ -103,20 +103,15 @@ def test_routing_stream_equals_batch_for_ordered_input(spark, scratch):
     schema = "key string, ts timestamp, kind int, partition int, offset bigint, value string"
     out, ckpt = os.path.join(scratch, "routed"), os.path.join(scratch, "ckpt")
     stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(src)
-    q = (
-        route_stream(stream, watermark="1 hour", timeout_ms=30 * 24 * 3600 * 1000)
-        .writeStream.format("parquet").option("path", out).option("checkpointLocation", ckpt)
-        .trigger(availableNow=True).start()
-    )
-    q.awaitTermination()
+    start_event_routing(stream, out, os.path.join(scratch, "waiting"), ckpt, timeout_ms=30 * 24 * 3600 * 1000)
     got = spark.read.parquet(out)
+    assert got.select("batch_id").distinct().count() > 1
+    got = got.drop("batch_id")
     assert got.count() == batch.count() > 0
     assert got.exceptAll(batch.select(*got.columns)).count() == 0
 
 
 def test_two_topic_routing_stream_equals_batch(spark, scratch):
-    from staylens.streaming.routing import start_routing
-
     d = data_dir("sf0.001")
     requests = spark.read.parquet(os.path.join(d, "preference_messages.parquet"))
     replies = spark.read.parquet(os.path.join(d, "reply_messages.parquet"))
@@ -132,8 +127,29 @@ def test_two_topic_routing_stream_equals_batch(spark, scratch):
         for n in ("req", "rep")
     ]
     out = os.path.join(scratch, "routed")
-    start_routing(streams[0], streams[1], out, os.path.join(scratch, "ckpt"),
+    start_routing(streams[0], streams[1], out, os.path.join(scratch, "waiting"), os.path.join(scratch, "ckpt"),
                   timeout_ms=30 * 24 * 3600 * 1000)
-    got = spark.read.parquet(out)
+    got = spark.read.parquet(out).drop("batch_id")
     assert got.count() == batch.count() > 0
     assert got.exceptAll(batch.select(*got.columns)).count() == 0
+
+
+def test_requests_wait_across_batches_until_answered_or_given_up(spark, scratch):
+    # Made-up events: (key, minute, kind, offset), one list per file and micro-batch.
+    batches = [
+        [("a", 0, RT.REQUEST, 1), ("b", 0, RT.REQUEST, 2)],
+        [("c", 1, RT.REPLY, 3)],
+        [("a", 2, RT.REPLY, 4), ("a", 3, RT.REPLY, 5)],
+        [("c", 500, RT.REQUEST, 6)],
+        [("b", 501, RT.REPLY, 7), ("c", 502, RT.REPLY, 8)],
+    ]
+    schema = "key string, ts timestamp, kind int, partition int, offset bigint, value string"
+    src, out = os.path.join(scratch, "events"), os.path.join(scratch, "out")
+    for batch in batches:
+        rows = [(k, T0 + dt.timedelta(minutes=m), kind, 0, offset, "v") for k, m, kind, offset in batch]
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(src)
+        # Each start continues from the checkpoint of the one before.
+        stream = spark.readStream.schema(schema).parquet(src)
+        start_event_routing(stream, out, os.path.join(scratch, "waiting"), os.path.join(scratch, "ckpt"))
+    found = {(r.key, r.request_offset, r.reply_offset) for r in spark.read.parquet(out).collect()}
+    assert found == {("a", 1, 4), ("c", 6, 8)}
