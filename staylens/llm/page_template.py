@@ -19,7 +19,7 @@ from zlib import crc32
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from xxhash import xxh32_intdigest
+from xxhash import xxh32_intdigest, xxh64_intdigest
 
 from staylens.llm.arrow import text_parts
 from staylens.llm.common import stored
@@ -34,6 +34,7 @@ MARKUP = re.compile(
     re.S | re.I,
 )
 NAMES = re.compile(r"\b(class|id|role)\s*+=\s*+(?:\"([^\"]*+)\"|'([^']*+)'|([^\s>]++))", re.I)
+DIGIT = re.compile(r"\d")
 
 # Elements inside a line of text: they end no block.
 INLINE = set(
@@ -114,8 +115,8 @@ class PageReader:
                     break
                 if self.open[at][0] not in INLINE and self.open[at][0] != "p":
                     break
-        names = " ".join("".join(m[1:]) for m in NAMES.findall(attributes)).lower() if attributes else ""
-        words = set(re.split(r"[^a-z]+", names)) if names else set()
+        named = [(m[0].lower(), "".join(m[1:]).lower()) for m in NAMES.findall(attributes)] if attributes else []
+        words = {w for _, value in named for w in re.split(r"[^a-z]+", value)}
         _, path, aside, in_article = self.open[-1]
         if tag in ("article", "main") and not words & COMMENT_WORDS:
             if not in_article:
@@ -125,7 +126,9 @@ class PageReader:
             aside = False  # the article's own title
         elif tag not in ("html", "body"):
             aside = aside or tag in ASIDE_TAGS or bool(words & ASIDE_WORDS)
-        path = crc32(f"/{tag}.{names}".encode("utf-8", "replace"), path)
+        # Ids and numbered classes name one page's element, so they are no part of the path.
+        kinds = " ".join(w for name, value in named if name != "id" for w in value.split() if not DIGIT.search(w))
+        path = crc32(f"/{tag}.{kinds}".encode("utf-8", "replace"), path)
         self.elements[path] += 1
         self.open.append((tag, path, aside, in_article))
 
@@ -135,17 +138,33 @@ def token_of(path: int, text: str) -> int:
     return path << 31 ^ xxh32_intdigest(text.encode("utf-8", "replace"))
 
 
+def main_blocks(page: PageReader) -> list[tuple[int, str]]:
+    """Path and text of the blocks that lie in no element set aside, and in an article if the page has one."""
+    return [(path, text) for path, text, aside, in_article in page.blocks if not aside and in_article >= page.has_article]
+
+
+def content_mark(texts: list[str]) -> int:
+    """A number for what a page says: equal for copies of a page, even if a date or a counter in them differs.
+
+    Only texts of at least a fifth of the longest one's length count.
+    """
+    longest = max(map(len, texts), default=0)
+    mark = 0
+    for text in {t for t in texts if 5 * len(t) >= longest}:
+        mark ^= xxh64_intdigest(text.encode("utf-8", "replace"))
+    return mark >> 1
+
+
 def main_text(html: str | None, template: set[int]) -> str:
     """The main text of a page: blocks joined by one space."""
-    page = PageReader(html or "")
-    return " ".join(
-        text for path, text, aside, in_article in page.blocks
-        if not aside and in_article >= page.has_article and token_of(path, text) not in template
-    )
+    return " ".join(text for path, text in main_blocks(PageReader(html or "")) if token_of(path, text) not in template)
 
 
 def count_tokens(pages: DataFrame) -> DataFrame:
-    """Occurrences on each page: (``host``, ``page``, ``path``, ``token``, ``times``); an element's own token is null."""
+    """Occurrences on each page: (``host``, ``page``, ``content``, ``path``, ``token``, ``times``).
+
+    An element's own token is null. Path 0 is the page itself; ``content`` is its ``content_mark``.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -153,53 +172,60 @@ def count_tokens(pages: DataFrame) -> DataFrame:
                 rows = []
                 for host, page, html in zip(*(part[c].to_pylist() for c in ("host", "page", "html"))):
                     read = PageReader(html or "")
-                    texts = Counter((path, token_of(path, text)) for path, text, aside, _ in read.blocks if not aside)
-                    paths = {path for path, _ in texts}
-                    rows += [(host, page, path, None, read.elements[path]) for path in paths]
-                    rows += [(host, page, path, token, times) for (path, token), times in texts.items()]
-                columns = list(zip(*rows)) or [()] * 5
-                kinds = (pa.string(), pa.int64(), pa.int64(), pa.int64(), pa.int64())
+                    blocks = main_blocks(read)
+                    if not blocks:
+                        continue
+                    content = content_mark([text for _, text in blocks])
+                    texts = Counter((path, token_of(path, text)) for path, text in blocks)
+                    read.elements[0] = 1
+                    rows += [(host, page, content, path, None, read.elements[path]) for path in {0, *(path for path, _ in blocks)}]
+                    rows += [(host, page, content, path, token, times) for (path, token), times in texts.items()]
+                columns = list(zip(*rows)) or [()] * 6
+                kinds = (pa.string(), *[pa.int64()] * 5)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(c, k) for c, k in zip(columns, kinds)], names=["host", "page", "path", "token", "times"]
+                    [pa.array(c, k) for c, k in zip(columns, kinds)], names=["host", "page", "content", "path", "token", "times"]
                 )
 
-    return pages.mapInArrow(run, "host string, page long, path long, token long, times long")
+    return pages.mapInArrow(run, "host string, page long, content long, path long, token long, times long")
 
 
-def template_texts(tokens: DataFrame, least_pages: int) -> DataFrame:
+def template_texts(tokens: DataFrame, least_share: float, least_contents: int) -> DataFrame:
     """Tokens of template texts per host: (``host``, ``template``).
 
     Two tokens are in one class if they occur equally often on every page. That is
     seen from their totals and a checksum over (page, times), so no list of pages is
-    gathered. Classes on fewer than ``least_pages`` pages of a host are not valid.
+    gathered. A class is valid if the pages that have it say different things: at least
+    ``least_contents``, and ``least_share`` of all that the host's pages say. Copies of a page count once.
     """
     vector = F.struct(
         F.count(F.lit(1)).alias("pages"), F.sum("times").alias("times"), F.bit_xor(F.xxhash64("page", "times")).alias("sum")
     )
-    classes = stored(
-        tokens.groupBy("host", "path", "token").agg(vector.alias("vector")).where(F.col("vector.pages") >= least_pages), "tokens"
-    )
+    found = tokens.groupBy("host", "path", "token").agg(vector.alias("vector"), F.count_distinct("content").alias("contents"))
+    frequent = stored(found.where(F.col("contents") >= least_contents), "tokens")
+    hosts = frequent.where("path = 0 AND token IS NULL").select("host", F.col("contents").alias("all_contents"))
+    classes = frequent.join(hosts, "host").where(F.col("contents") >= least_share * F.col("all_contents"))
     elements = classes.where("token IS NULL").select("host", "path", "vector")
     texts = classes.where("token IS NOT NULL")
     return texts.join(elements, ["host", "path", "vector"]).groupBy("host").agg(F.collect_set("token").alias("template"))
 
 
 def extract_main_text(
-    pages: DataFrame, least_pages: int = 20, page_id: str = "page_id", url: str = "url", html: str = "html"
+    pages: DataFrame, least_share: float = 0.2, least_contents: int = 3, page_id: str = "page_id", url: str = "url",
+    html: str = "html",
 ) -> DataFrame:
     """``page_id``, ``url``, ``text`` and ``n_chars`` of every page.
 
     Character references are decoded, white space inside a block becomes one space,
     and blocks are joined by one space in page order. Null and empty pages have an
-    empty text. Pages without a host are compared with each other. Hosts with fewer
-    than ``least_pages`` pages have no template; menus and the like are still left
-    out. Repeated rows are all returned. Other columns are ignored.
+    empty text. Pages without a host are compared with each other. A text is template
+    only if it stands on ``least_share`` of a host's different pages, and on ``least_contents``
+    of them; menus and the like are left out on all pages. Repeated rows are all returned. Other columns are ignored.
     """
     rows = pages.select(
         F.col(page_id).alias("page_id"), F.col(url).alias("url"), url_host(F.col(url)).alias("host"), F.col(html).alias("html")
     )
     tokens = count_tokens(rows.select("host", F.xxhash64("page_id").alias("page"), "html"))
-    templates = stored(template_texts(tokens, least_pages), "templates")
+    templates = stored(template_texts(tokens, least_share, least_contents), "templates")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

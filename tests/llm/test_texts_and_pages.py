@@ -155,3 +155,15 @@ def test_texts_in_every_page_of_a_site_are_template(spark):
     assert found[1] == "Story 1 Same line" and found[3] == "Story one Same line"
     assert found[100] == "Read this Story 0 Same line Made with Z" and found[101] == found[102] == ""
     assert extract_main_text(pages.limit(0)).count() == 0
+
+
+def test_copies_of_an_article_keep_their_text(spark):
+    # Made up: one article under 25 addresses, with a counter, in elements that no other page has.
+    story = "<body><article id=post-7 class='post-7 long'><h1>One title</h1><p>Told once, in as many words as an article has, and copied to many addresses.</p><h6>Seen {0} times</h6>"
+    other = "<body><article id=post-1{0}><h1>Title {0}</h1><p>Told by {0}, in other words, and never copied.</p>"
+    rows = [(i, f"http://a.example/7?from={i}", story.format(i)) for i in range(25)]
+    rows += [(100 + i, f"http://a.example/1{i}", other.format(i)) for i in range(5)]
+    rows += [(200 + i, f"http://b.example/7?from={i}", story.format(i)) for i in range(25)]
+    found = {r.page_id: r.text for r in extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert found[3] == found[203] == "One title Told once, in as many words as an article has, and copied to many addresses. Seen 3 times"
+    assert found[104] == "Title 4 Told by 4, in other words, and never copied."
