@@ -2,9 +2,10 @@
 
 Pages of one host are compared token by token: elements by their path of tags, and
 blocks of text within them. Tokens with the same number of occurrences on every page
-form an equivalence class. A text in the class of its own element stands in every
-such element of the site, so it is template: a label, a notice, a slogan. What is left
-are slots. The main text are the slots of the article that lie in no menu, header,
+form an equivalence class. The class of the page itself is the outermost template;
+classes of elements that repeat, or that only some pages have, are templates nested in
+it. A text in the class of any element belongs to that element's template: a label, a
+notice, a slogan. What is left are slots. The main text are the slots of the article that lie in no menu, header,
 footer, sidebar, notice, advert, form or comment.
 """
 
@@ -62,9 +63,9 @@ class PageReader:
     """Reads a page's elements and blocks of text in one pass, without building a tree."""
 
     def __init__(self, html: str):
-        # Open elements: tag, path, whether their text is aside, whether they are in an article.
-        self.open: list[tuple[str, int, bool, bool]] = [("", 0, False, False)]
-        self.elements: Counter[int] = Counter()
+        # Open elements: tag, path of tags, path of tags and classes, whether their text is aside, whether they are in an article.
+        self.open: list[tuple[str, int, int, bool, bool]] = [("", 0, 0, False, False)]
+        self.elements: Counter[int] = Counter({0: 1})  # by either path; 0 is the page itself
         self.blocks: list[Block] = []  # path, text, aside, in an article
         self.has_article = False
         self._pieces: list[str] = []
@@ -82,7 +83,7 @@ class PageReader:
         if not raw:
             return
         now = self.open[-1]
-        if now[2:] != self._block[2:]:
+        if now[3:] != self._block[3:]:
             self._end_block()
         if not self._pieces:
             self._block = now
@@ -92,7 +93,7 @@ class PageReader:
         if self._pieces:
             text = " ".join(unescape("".join(self._pieces)).split())
             if text:
-                self.blocks.append((self._block[1], text, *self._block[2:]))
+                self.blocks.append((self._block[1], text, *self._block[3:]))
             self._pieces = []
 
     def _tag(self, tag: str, closing: bool, attributes: str) -> None:
@@ -117,7 +118,7 @@ class PageReader:
                     break
         named = [(m[0].lower(), "".join(m[1:]).lower()) for m in NAMES.findall(attributes)] if attributes else []
         words = {w for _, value in named for w in re.split(r"[^a-z]+", value)}
-        _, path, aside, in_article = self.open[-1]
+        _, path, named_path, aside, in_article = self.open[-1]
         if tag in ("article", "main") and not words & COMMENT_WORDS:
             if not in_article:
                 aside = False
@@ -128,9 +129,11 @@ class PageReader:
             aside = aside or tag in ASIDE_TAGS or bool(words & ASIDE_WORDS)
         # Ids and numbered classes name one page's element, so they are no part of the path.
         kinds = " ".join(w for name, value in named if name != "id" for w in value.split() if not DIGIT.search(w))
-        path = crc32(f"/{tag}.{kinds}".encode("utf-8", "replace"), path)
-        self.elements[path] += 1
-        self.open.append((tag, path, aside, in_article))
+        path = crc32(f"/{tag}".encode("utf-8", "replace"), path)
+        named_path = crc32(f"/{tag}{kinds and '.' + kinds}".encode("utf-8", "replace"), named_path)
+        if not aside:
+            self.elements.update({path, named_path})
+        self.open.append((tag, path, named_path, aside, in_article))
 
 
 def token_of(path: int, text: str) -> int:
@@ -161,9 +164,9 @@ def main_text(html: str | None, template: set[int]) -> str:
 
 
 def count_tokens(pages: DataFrame) -> DataFrame:
-    """Occurrences on each page: (``host``, ``page``, ``content``, ``path``, ``token``, ``times``).
+    """Occurrences on each page: (``host``, ``page``, ``content``, ``is_text``, ``token``, ``times``).
 
-    An element's own token is null. Path 0 is the page itself; ``content`` is its ``content_mark``.
+    An element's token is its path, 0 for the page itself. ``content`` is the page's ``content_mark``.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -176,17 +179,16 @@ def count_tokens(pages: DataFrame) -> DataFrame:
                     if not blocks:
                         continue
                     content = content_mark([text for _, text in blocks])
-                    texts = Counter((path, token_of(path, text)) for path, text in blocks)
-                    read.elements[0] = 1
-                    rows += [(host, page, content, path, None, read.elements[path]) for path in {0, *(path for path, _ in blocks)}]
-                    rows += [(host, page, content, path, token, times) for (path, token), times in texts.items()]
+                    texts = Counter(token_of(path, text) for path, text in blocks)
+                    for is_text, counts in ((False, read.elements), (True, texts)):
+                        rows += [(host, page, content, is_text, token, times) for token, times in counts.items()]
                 columns = list(zip(*rows)) or [()] * 6
-                kinds = (pa.string(), *[pa.int64()] * 5)
+                kinds = (pa.string(), pa.int64(), pa.int64(), pa.bool_(), pa.int64(), pa.int64())
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(c, k) for c, k in zip(columns, kinds)], names=["host", "page", "content", "path", "token", "times"]
+                    [pa.array(c, k) for c, k in zip(columns, kinds)], names=["host", "page", "content", "is_text", "token", "times"]
                 )
 
-    return pages.mapInArrow(run, "host string, page long, content long, path long, token long, times long")
+    return pages.mapInArrow(run, "host string, page long, content long, is_text boolean, token long, times long")
 
 
 def template_texts(tokens: DataFrame, least_share: float, least_contents: int) -> DataFrame:
@@ -194,19 +196,24 @@ def template_texts(tokens: DataFrame, least_share: float, least_contents: int) -
 
     Two tokens are in one class if they occur equally often on every page. That is
     seen from their totals and a checksum over (page, times), so no list of pages is
-    gathered. A class is valid if the pages that have it say different things: at least
-    ``least_contents``, and ``least_share`` of all that the host's pages say. Copies of a page count once.
+    gathered. What occurs twice on each of its pages, say above and below the article,
+    counts as two tokens that occur once; so for any fixed number. A class is valid if it
+    has an element, and if its pages say different things: at least ``least_contents``, and
+    ``least_share`` of all that the host's pages say. Copies of a page count once.
     """
+    fixed = F.min("times") == F.max("times")
     vector = F.struct(
-        F.count(F.lit(1)).alias("pages"), F.sum("times").alias("times"), F.bit_xor(F.xxhash64("page", "times")).alias("sum")
+        F.count(F.lit(1)).alias("pages"),
+        F.when(fixed, F.count(F.lit(1))).otherwise(F.sum("times")).alias("times"),
+        F.when(fixed, F.bit_xor(F.xxhash64("page"))).otherwise(F.bit_xor(F.xxhash64("page", "times"))).alias("sum"),
     )
-    found = tokens.groupBy("host", "path", "token").agg(vector.alias("vector"), F.count_distinct("content").alias("contents"))
+    found = tokens.groupBy("host", "is_text", "token").agg(vector.alias("vector"), F.count_distinct("content").alias("contents"))
     frequent = stored(found.where(F.col("contents") >= least_contents), "tokens")
-    hosts = frequent.where("path = 0 AND token IS NULL").select("host", F.col("contents").alias("all_contents"))
+    hosts = frequent.where("NOT is_text AND token = 0").select("host", F.col("contents").alias("all_contents"))
     classes = frequent.join(hosts, "host").where(F.col("contents") >= least_share * F.col("all_contents"))
-    elements = classes.where("token IS NULL").select("host", "path", "vector")
-    texts = classes.where("token IS NOT NULL")
-    return texts.join(elements, ["host", "path", "vector"]).groupBy("host").agg(F.collect_set("token").alias("template"))
+    elements = classes.where("NOT is_text").select("host", "vector")
+    texts = classes.where("is_text").join(elements, ["host", "vector"], "left_semi")
+    return texts.groupBy("host").agg(F.collect_set("token").alias("template"))
 
 
 def extract_main_text(

@@ -152,7 +152,7 @@ def test_texts_in_every_page_of_a_site_are_template(spark):
     rows += [(100, "http://b.example/", html.format(0)), (101, None, None), (102, "http://a.example/x", "")]
     pages = spark.createDataFrame(rows, "page_id long, url string, html string").withColumn("text", F.lit("clash"))
     found = {r.page_id: r.text for r in extract_main_text(pages).collect()}
-    assert found[1] == "Story 1 Same line" and found[3] == "Story one Same line"
+    assert found[1] == "Story 1" and found[3] == "Story one"
     assert found[100] == "Read this Story 0 Same line Made with Z" and found[101] == found[102] == ""
     assert extract_main_text(pages.limit(0)).count() == 0
 
@@ -167,3 +167,15 @@ def test_copies_of_an_article_keep_their_text(spark):
     found = {r.page_id: r.text for r in extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
     assert found[3] == found[203] == "One title Told once, in as many words as an article has, and copied to many addresses. Seen 3 times"
     assert found[104] == "Title 4 Told by 4, in other words, and never copied."
+
+
+def test_notices_beside_paragraphs_and_labels_of_items_are_template(spark):
+    # Made up: a small site whose notices, above and below the text, and labels have no element of their own.
+    item = "<div class=item><p>Says:</p><p>Opinion {0} of reader {1}</p></div>"
+    rows = []
+    for i in range(8):
+        items = "".join(item.format(n, i) for n in range(i % 3 + 1))
+        html = f"<article class='post tag-{'ab'[i % 2]}'><p>All rights kept</p><p>Start of {i}</p><p>End of {i}</p>{items}<p>All rights kept</p></article>"
+        rows.append((i, f"http://a.example/{i}", html))
+    found = {r.page_id: r.text for r in extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert found[1] == "Start of 1 End of 1 Opinion 0 of reader 1 Opinion 1 of reader 1"
