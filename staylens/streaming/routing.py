@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from staylens.operators.routing import EVENT_COLUMNS, REQUEST, pending_requests, route_replies, routing_events
 from staylens.sources.storage import join
-from staylens.streaming.requests import DEDUP_DELAY, deduplicated, start_batches
+from staylens.streaming.requests import each_once, start_batches
 
 SIX_HOURS_MS = 6 * 3600 * 1000
 
@@ -45,14 +45,12 @@ def start_event_routing(events: DataFrame, out_path: str, waiting_path: str, che
 
 
 def start_routing(requests: DataFrame, replies: DataFrame, out_path: str, waiting_path: str, checkpoint: str,
-                  trigger: str | None = None, delay: str = DEDUP_DELAY,
-                  timeout_ms: int = SIX_HOURS_MS) -> StreamingQuery:
+                  trigger: str | None = None, timeout_ms: int = SIX_HOURS_MS) -> StreamingQuery:
     """Route a reply stream to a request stream (both topic-shaped).
 
     ``trigger=None`` processes what is available and stops; otherwise it is a
     processing-time interval. Each topic is de-duplicated first, so a re-delivered
-    request can never wait a second time; messages that come later than ``delay``
-    are dropped by that step.
+    request can never wait a second time; no message is dropped for coming late.
     """
-    events = routing_events(deduplicated(requests, delay), deduplicated(replies, delay))
+    events = routing_events(each_once(requests), each_once(replies))
     return start_event_routing(events, out_path, waiting_path, checkpoint, trigger, timeout_ms)

@@ -153,3 +153,21 @@ def test_requests_wait_across_batches_until_answered_or_given_up(spark, scratch)
         start_event_routing(stream, out, os.path.join(scratch, "waiting"), os.path.join(scratch, "ckpt"))
     found = {(r.key, r.request_offset, r.reply_offset) for r in spark.read.parquet(out).collect()}
     assert found == {("a", 1, 4), ("c", 6, 8)}
+
+
+def test_a_reply_hours_behind_the_newest_message_finds_its_request(spark, scratch):
+    # Made-up messages: (topic, offset, minute, key). In the second run u1's reply and both of u3's messages come five hours late.
+    runs = [
+        [("req", 1, 0, "u1"), ("req", 2, 600, "u2"), ("rep", 1, 601, "u2")],
+        [("rep", 2, 300, "u1"), ("req", 3, 299, "u3"), ("rep", 3, 301, "u3"), ("rep", 1, 601, "u2")],
+    ]
+    out = os.path.join(scratch, "routed")
+    for run in runs:
+        for name in ("req", "rep"):
+            rows = [(t, 0, offset, T0 + dt.timedelta(minutes=m), key, "v") for t, offset, m, key in run if t == name]
+            _write_parts(spark, rows, os.path.join(scratch, name), 1)
+        streams = [STREAM.read_message_stream(spark, os.path.join(scratch, name)) for name in ("req", "rep")]
+        start_routing(*streams, out, os.path.join(scratch, "waiting"), os.path.join(scratch, "ckpt"),
+                      timeout_ms=30 * 24 * 3600 * 1000)
+    found = sorted((r.key, r.request_offset, r.reply_offset) for r in spark.read.parquet(out).collect())
+    assert found == [("u1", 1, 2), ("u2", 2, 1), ("u3", 3, 3)]
