@@ -7,6 +7,8 @@ stage, so a stage that fails can begin again from the one before.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,6 +22,8 @@ from staylens.sources.tables import read_table
 
 # A document whose main language has a smaller share of its words is in no language.
 LEAST_SHARE = 0.3
+# A document without a label is in no learnt language if it has a smaller part of the known words expected.
+LEAST_FIT = 0.3
 
 
 def document_key(docs: DataFrame) -> Column:
@@ -35,19 +39,27 @@ def keyed(docs: DataFrame) -> DataFrame:
     return docs.select(document_key(docs).alias("doc_id"), docs["text"])
 
 
-def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
+def labelled_key(docs: DataFrame) -> Column:
+    """``document_key`` and whether the row's language is labelled."""
+    return F.struct(document_key(docs).alias("row"), docs["lang"].isNotNull().alias("labelled"))
+
+
+def without(docs: DataFrame, dropped: DataFrame, key_of: Callable[[DataFrame], Column] = document_key) -> DataFrame:
     """The documents whose key is not in ``dropped``. The keys are stored first, so that Spark knows their size."""
     gone = stored(dropped.select(F.col("doc_id").alias("key")).distinct(), "dropped")
-    return docs.join(gone, document_key(docs) == gone["key"], "left_anti")
+    return docs.join(gone, key_of(docs) == gone["key"], "left_anti")
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents without a letter and those in no learnt language.
 
-    The model learns from ``lang`` where it is set. Where no language can be learnt, all documents stay.
+    The model learns from ``lang`` where it is set. Where no language can be learnt, all documents stay. So do
+    documents too short to tell, and labelled ones whose words are merely rare.
     """
-    found = tag_languages(keyed(docs), docs).where(F.size("shares") > 0)
-    return without(docs, found.where((F.col("lang_pred") == UNDETERMINED) | (F.col("score") < LEAST_SHARE)))
+    texts = docs.select(labelled_key(docs).alias("doc_id"), docs["text"])
+    found = tag_languages(texts, docs).where(F.size("shares") > 0)
+    foreign = ~F.col("doc_id.labelled") & (F.col("fit") < LEAST_FIT)
+    return without(docs, found.where((F.col("lang_pred") == UNDETERMINED) | (F.col("score") < LEAST_SHARE) | foreign), labelled_key)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -29,6 +29,7 @@ FEATURES = 1 << 17
 AFFIXES = [(0, 1), (0, 2), (0, 3), (1, 1), (1, 2), (1, 3)]  # (0 at the front or 1 at the back, letters)
 LONGEST_CHAIN = 64  # a longer sentence goes on in the next chain
 UNDETERMINED = "und"
+LEAST_EXPECTED = 10  # known words that a text should have before their absence tells anything
 
 
 def split_tokens(text: str | None) -> list[bytes]:
@@ -122,6 +123,7 @@ class LanguageModel:
     weights: np.ndarray  # feature x language
     start: np.ndarray
     moves: np.ndarray
+    usual: float = 0.0  # share of words in the lexicon, in the learnt language where it is lowest
 
     def word_scores(self, words: list[bytes]) -> np.ndarray:
         if not words:
@@ -144,7 +146,12 @@ def fit_languages(sentences: list[tuple[str, str]], rounds: int = 6, batch: int
     common = Counter(w for _, words in split for w in set(words))
     lexicon = {w: i for i, w in enumerate((w for w, times in common.items() if times >= 5), 1)}
     weights = np.zeros((FEATURES + len(lexicon) + 1, n), np.float32)
-    model = LanguageModel(languages, lexicon, weights, np.zeros(n), np.zeros((n, n)))
+    known, total = np.zeros(n), np.zeros(n)
+    for lang, words in split:
+        known[lang] += sum(w in lexicon for w in words)
+        total[lang] += len(words)
+    usual = float((known / np.maximum(total, 1)).min(initial=1.0))
+    model = LanguageModel(languages, lexicon, weights, np.zeros(n), np.zeros((n, n)), usual)
     if n < 2:
         return model
     found, counts = word_features(list(common), lexicon)
@@ -204,16 +211,22 @@ class Tagger:
     most_words: int = 250_000
     seen: SeenWords = field(default_factory=SeenWords)
     scores: np.ndarray | None = None
+    known: np.ndarray | None = None
 
-    def shares(self, texts: list[str | None]) -> np.ndarray:
-        """Share of each language in the words of each text; all zero for texts without a letter."""
+    def shares(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
+        """Share of each language in the words of each text, all zero for texts without a letter; and how well they fit.
+
+        The fit is the number of words in the lexicon as a part of the number expected
+        in a learnt language; 1 where too few are expected to tell.
+        """
         n = len(self.model.languages)
         if self.scores is None or self.seen.size > self.most_words:
-            self.seen, self.scores = SeenWords(), np.zeros((2, n), np.float32)
+            self.seen, self.scores, self.known = SeenWords(), np.zeros((2, n), np.float32), np.zeros(2, bool)
         tokens = [split_tokens(t) for t in texts]
         counts = np.array([len(t) + 1 for t in tokens])
         numbers = np.concatenate([np.fromiter(map(self.seen.__getitem__, [*t, END]), np.int64, len(t) + 1) for t in tokens])
         self.scores = np.concatenate((self.scores, self.model.word_scores(self.seen.new)))
+        self.known = np.concatenate((self.known, np.fromiter((w in self.model.lexicon for w in self.seen.new), bool)))
         self.seen.new = []
         owner = np.repeat(np.arange(len(texts)), counts)[numbers != 1]
         numbers = numbers[numbers != 1]
@@ -221,7 +234,10 @@ class Tagger:
         likely, _ = forward_backward(self.scores[numbers[words]], lengths, self.model.start.astype(np.float32), self.model.moves.astype(np.float32))
         owner = owner[words]
         sums = np.stack([np.bincount(owner, likely[:, k], len(texts)) for k in range(n)], 1)
-        return sums / np.maximum(np.bincount(owner, minlength=len(texts)), 1)[:, None]
+        size = np.bincount(owner, minlength=len(texts))
+        expected = self.model.usual * size
+        fit = np.bincount(owner, self.known[numbers[words]], len(texts)) / np.maximum(expected, 1)
+        return sums / np.maximum(size, 1)[:, None], np.where(expected < LEAST_EXPECTED, 1.0, fit)
 
 
 def sample_sentences(labelled: DataFrame, most_docs: int, most_sentences: int) -> list[tuple[str, str]]:
@@ -242,12 +258,14 @@ def tag_languages(
     docs: DataFrame, labelled: DataFrame, most_docs: int = 1500, most_sentences: int = 12, doc_id: str = "doc_id",
     text: str = "text",
 ) -> DataFrame:
-    """``doc_id``, ``lang_pred``, ``score`` and ``shares`` of every document.
+    """``doc_id``, ``lang_pred``, ``score``, ``shares`` and ``fit`` of every document.
 
     The model learns from a sample of ``labelled`` (``doc_id``, ``text``, ``lang``): at
     most ``most_sentences`` sentences from each of ``most_docs`` documents. ``shares``
     maps each language to its share of the document's words; ``lang_pred`` is the
-    largest (ties: the first by name) and ``score`` its share. Texts that are null or have no
+    largest (ties: the first by name) and ``score`` its share. ``fit`` is near 1 or above for
+    texts in a learnt language and near 0 for others, whose common words are not known; texts
+    too short to tell have 1. Texts that are null or have no
     letter are ``und`` with score 0, as are all texts if no labelled one has a letter.
     Repeated rows are all returned. Other columns are ignored.
     """
@@ -260,7 +278,7 @@ def tag_languages(
         for batch in batches:
             for part in text_parts(batch):
                 n = part.num_rows
-                shares = tagger.shares(part["text"].to_pylist()) if languages else np.zeros((n, 0))
+                shares, fit = tagger.shares(part["text"].to_pylist()) if languages else (np.zeros((n, 0)), np.ones(n))
                 best = shares.argmax(1) if languages else np.zeros(n, int)
                 score = shares.max(1, initial=0)
                 names = [languages[b] if s > 0 else UNDETERMINED for b, s in zip(best, score)]
@@ -268,10 +286,10 @@ def tag_languages(
                     pa.array(np.arange(n + 1) * len(languages), pa.int32()), pa.array(languages * n, pa.string()), pa.array(shares.ravel(), pa.float64())
                 )
                 yield pa.RecordBatch.from_pydict(
-                    {"doc_id": part["doc_id"], "lang_pred": pa.array(names, pa.string()), "score": pa.array(np.minimum(score, 1.0)), "shares": by_language}
+                    {"doc_id": part["doc_id"], "lang_pred": pa.array(names, pa.string()), "score": pa.array(np.minimum(score, 1.0)), "shares": by_language, "fit": pa.array(fit)}
                 )
 
     kind = docs.schema[doc_id].dataType.simpleString()
     return docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text")).mapInArrow(
-        run, f"doc_id {kind}, lang_pred string, score double, shares map<string,double>"
+        run, f"doc_id {kind}, lang_pred string, score double, shares map<string,double>, fit double"
     )

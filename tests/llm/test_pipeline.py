@@ -49,6 +49,16 @@ def test_language_stage_drops_texts_without_letters(spark, docs):
     assert kept(corpus_pipeline.keep_known_languages, spark, unlabelled) == without()
 
 
+def test_language_stage_drops_texts_in_a_language_not_learnt(spark):
+    # Made up: words of three invented languages, of which the last has no label.
+    words = ["kato miru sano tike raku", "grosch flemp dwelk stronf plitz", "ubuvy yxezu ozyvu ivuxy ezoby"]
+    texts = [" ".join(w.split()[(i * j + j) % 5] for j in range(40)) + "." for i in range(1, 5) for w in words]
+    rows = [(i, t, ["aa", "bb", None][i % 3]) for i, t in enumerate(texts * 5)] + [(900, texts[0], None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    found = corpus_pipeline.keep_known_languages(spark, docs, "").collect()
+    assert {r.doc_id for r in found} == {i for i, _, _ in rows if i % 3 < 2}
+
+
 def test_exact_stage_keeps_one_row_of_each_text(spark, docs):
     assert kept(corpus_pipeline.drop_exact_copies, spark, docs) == without(1, 6, 9)
 
