@@ -11,6 +11,7 @@ from staylens.llm.host_reputation import judge_urls, url_path
 from staylens.llm.insult_kernel import score_toxicity
 from staylens.llm.language_tags import tag_languages
 from staylens.llm.page_template import extract_main_text
+from staylens.llm.personal_data import find_personal_data, span_digest
 from staylens.llm.quality_rules import score_quality
 from staylens.llm.simhash_links import near_duplicates
 from staylens.llm.source_mix import mix_sources
@@ -97,3 +98,8 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Main text of every crawled page."""
     return extract_main_text(read_table(spark, data_dir, "pages"))
+
+
+def document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Personal data found in each document."""
+    return span_digest(find_personal_data(read_table(spark, data_dir, "documents")))
