@@ -12,7 +12,9 @@ however many words there are.
 
 from __future__ import annotations
 
+import re
 from bisect import bisect_right
+from collections import Counter
 from collections.abc import Iterator
 from itertools import accumulate, chain
 
@@ -21,18 +23,27 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from staylens.llm.common import ascii_lower, row_number, stored
+from staylens.llm.common import row_number, stored
 
 LETTER = r"A-Za-zÀ-ÿ"
-END = "."  # stands after each word, so that a gram at its end differs from one inside
 SHORTEST, LONGEST = 2, 4  # letters of a gram
+# Marks around each word: every stretch of it has grams of its own, and grams at its ends differ from those inside.
+BEFORE, AFTER = "^" * (LONGEST - 1), "." * LONGEST
 
 
 def word_counts(docs: DataFrame, least_letters: int = 6, least_count: int = 5) -> DataFrame:
     """(``word``, ``n``): runs of letters in all texts, A-Z in lower case, with their number of occurrences."""
-    runs = F.regexp_extract_all("text", F.lit(f"[{LETTER}]{{{least_letters},}}+"), F.lit(0))
-    words = docs.select(F.explode(runs).alias("run")).groupBy("run").agg(F.count(F.lit(1)).alias("n"))
-    return words.groupBy(ascii_lower(F.col("run")).alias("word")).agg(F.sum("n").alias("n")).where(F.col("n") >= least_count)
+    run = re.compile(f"[{LETTER}]{{{least_letters},}}+")
+
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            counts = Counter(chain.from_iterable(run.findall(text.as_py() or "") for text in batch.column("text")))
+            # Only ASCII letters change case in bytes.
+            words = [word.encode().lower() for word in counts]
+            yield pa.RecordBatch.from_arrays([pa.array(words, pa.binary()).cast(pa.string()), pa.array(counts.values(), pa.int64())], ["word", "n"])
+
+    words = docs.select("text").mapInArrow(counted, "word string, n long")
+    return words.groupBy("word").agg(F.sum("n").alias("n")).where(F.col("n") >= least_count)
 
 
 def frequent_grams(words: DataFrame, most_words: int) -> set[str]:
@@ -44,10 +55,8 @@ def frequent_grams(words: DataFrame, most_words: int) -> set[str]:
         starts = F.sequence(F.lit(0), F.size("letters") - size)
         return F.transform(starts, lambda i: F.concat(*(F.get("letters", i + place) for place in range(size))))
 
-    letters = words.select(F.split(F.concat("word", F.lit(END)), "").alias("letters"))
-    sizes = range(SHORTEST, LONGEST)
-    letters = letters.where(F.size("letters") >= sizes[-1])
-    grams = letters.select(F.explode(F.concat(*map(grams_of, sizes))).alias("gram")).groupBy("gram").count()
+    letters = words.select(F.split(F.concat(F.lit(BEFORE), "word", F.lit(AFTER)), "").alias("letters"))
+    grams = letters.select(F.explode(F.concat(*map(grams_of, range(SHORTEST, LONGEST)))).alias("gram")).groupBy("gram").count()
     return {row.gram for row in grams.where(F.col("count") > most_words).select("gram").collect()}
 
 
@@ -72,27 +81,28 @@ def outside_edits(word: str, frequent: set[str]) -> set[int]:
     since no changed gram can swallow them. For a letter inserted before ``i`` the reach is
     one shorter. Part of each checksum is which lengths the two words have.
     """
-    ended = word + END
-    grams = variable_grams(ended, frequent)
+    marked = BEFORE + word + AFTER
+    grams = variable_grams(marked, frequent)
     ends = [end for _, end in grams]
 
     # Python's hash of numbers is the same in every process.
     def running(letters: str) -> list[int]:
         return list(accumulate(map(ord, letters), lambda sum_so_far, letter: hash((sum_so_far, letter)), initial=0))
 
-    upto, back_from = running(ended), running(ended[::-1])[::-1]
+    upto, back_from = running(marked), running(marked[::-1])[::-1]
 
     def around(at: int, reach: int) -> tuple[int, int]:
         before, after = bisect_right(ends, at), bisect_right(ends, at + reach)
         return upto[ends[before - 1]] if before else 0, back_from[grams[after][0]] if after < len(grams) else 0
 
-    kept = {around(i, LONGEST) for i in range(len(word))}
-    longer = {around(i, LONGEST - 1) for i in range(len(word) + 1)}
+    letters = range(len(BEFORE), len(BEFORE) + len(word))
+    kept = {around(i, LONGEST) for i in letters}
+    longer = {around(i, LONGEST - 1) for i in range(letters.start, letters.stop + 1)}
     n = len(word)
     return {hash((n, n, *k)) for k in kept} | {hash((n - 1, n, *k)) for k in kept} | {hash((n, n + 1, *k)) for k in longer}
 
 
-def near_words(words: DataFrame, most_words: int = 1000) -> DataFrame:
+def near_words(words: DataFrame, most_words: int = 20) -> DataFrame:
     """(``word``, ``n``, ``near``, ``near_n``) for all words that differ by one inserted, deleted or replaced letter, both ways.
 
     ``words`` has each word once, with its number of occurrences ``n``.

@@ -6,7 +6,7 @@ import random
 
 import pytest
 
-from staylens.llm.spelling_variants import END, LONGEST, near_words, outside_edits, spelling_variants, variable_grams
+from staylens.llm.spelling_variants import AFTER, BEFORE, LONGEST, near_words, outside_edits, spelling_variants, variable_grams
 
 LETTERS = "abcé"
 
@@ -24,9 +24,10 @@ def made_up_words(rng: random.Random, n: int, letters: str = LETTERS) -> list[st
 @pytest.mark.parametrize("share", [0, 0.3, 1])
 def test_words_one_edit_apart_always_share_a_list(share):
     rng = random.Random(8)
-    ended = [a + b + c for a in LETTERS for b in LETTERS for c in LETTERS + END] + [a + b for a in LETTERS for b in LETTERS + END]
+    marked = LETTERS + BEFORE[0] + AFTER[0]
+    grams = [a + b + c for a in marked for b in marked for c in ["", *marked]]
     for _ in range(60):
-        frequent = {gram for gram in ended if rng.random() < share}
+        frequent = {gram for gram in grams if rng.random() < share}
         word = "".join(rng.choices(LETTERS, k=rng.randint(1, 12)))
         lists = outside_edits(word, frequent)
         for other in one_edit_away(word):
