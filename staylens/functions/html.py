@@ -1,62 +1,53 @@
-"""Finding anchor targets in stored HTML with regular expressions.
+"""Finding anchor targets in stored HTML.
 
-This is not a full HTML parser. It handles what crawled portal pages contain:
-tag and attribute names in any case, double-, single- or un-quoted href values,
-'&amp;' and a few other entities, and anchors hidden in comments or scripts
-(which do not count). Malformed markup that a browser would repair is not
-repaired here.
+One pattern reads a page from left to right, a comment, script or tag at a time, so a
+``<!--`` inside a quoted value opens nothing and an anchor inside a comment or script does
+not count. What is never closed reaches to the end of the page, as in a browser.
 """
 
 from __future__ import annotations
 
+import html
+import re
+
+import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-
-# Removed in one pass, so that neither hides the end of the other.
-_HIDDEN = r"(?is)<!--.*?-->|<script\b.*?</script\s*>"
-_VALUE = r"""(?:"[^"]*+"|'[^']*+'|[^\s"'>]++)"""
-# An anchor tag up to its href: other attributes are passed whole, so text inside their quotes
-# neither ends the tag nor counts as its target. Group 1 is the raw value, quotes included.
-_HREF = (
-    r"""(?is)<a(?=[\s/])(?:[\s/]++(?!href[\s=])[^\s=>/"']++(?:\s*+=\s*+""" + _VALUE + r""")?+)*+[\s/]++href\s*+=\s*+("""
-    + _VALUE + ")"
+from pyspark.sql.types import ArrayType, StringType
+
+_VALUE = r"""(?:"[^"]*+"|'[^']*+'|[^\s"'>][^\s>]*+)"""
+_ATTRIBUTE = r"[^\s=>/]++(?:\s*+=\s*+" + _VALUE + ")?+"
+_ATTRIBUTES = r"(?:[\s/]++(?:" + _ATTRIBUTE + ")?+)*+"
+# Group 1 is the first href of an anchor, quotes included; empty for everything else.
+_PIECE = (
+    r"(?is)<!--.*?(?:-->|\z)|<script\b.*?(?:</script\s*>|\z)"
+    r"|<a(?:[\s/]++(?!href[\s=])" + _ATTRIBUTE + r")*+[\s/]++href\s*+=\s*+(" + _VALUE + ")" + _ATTRIBUTES
+    + r"|<[a-z/][^\s>/]*+" + _ATTRIBUTES
 )
 # Absolute http(s) URL with a host and no white space anywhere.
 ABSOLUTE_URL = r"(?i)\Ahttps?://[^\s/?#]++[^\s]*+\z"
 
-# Character references decoded in href values, as (entity, character).
-_ENTITIES = [("&quot;", '"'), ("&#39;", "'"), ("&apos;", "'"), ("&lt;", "<"), ("&gt;", ">")]
+# A character reference; without its semicolon it may as well be the next parameter of a URL.
+_REFERENCE = re.compile(r"&(?:#[0-9]+|#[xX][0-9a-fA-F]+|[A-Za-z][A-Za-z0-9]*);")
 
 
 def _c(col: Column | str) -> Column:
     return F.col(col) if isinstance(col, str) else col
 
 
-def visible_markup(html: Column | str) -> Column:
-    """The HTML with comments and script elements removed."""
-    return F.regexp_replace(_c(html), _HIDDEN, " ")
-
-
-def decode_entities(text: Column) -> Column:
-    """Decode the common character references; '&amp;' last so '&amp;lt;' stays '&lt;'."""
-    out = text
-    for entity, char in _ENTITIES:
-        out = F.replace(out, F.lit(entity), F.lit(char))
-    return F.regexp_replace(out, "&(?:amp|#38|#[xX]26);", "&")
+@F.pandas_udf(ArrayType(StringType()))
+def _decoded(values: pd.Series) -> pd.Series:
+    """Values with all named and numbered character references decoded once."""
+    return values.map(lambda texts: None if texts is None else [_REFERENCE.sub(lambda found: html.unescape(found[0]), text) for text in texts])
 
 
-def anchor_hrefs(html: Column | str) -> Column:
-    """array<string> of every anchor href in document order, unquoted and entity-decoded."""
-    raw = F.regexp_extract_all(visible_markup(html), F.lit(_HREF), 1)
-    unquoted = F.transform(
-        raw,
-        lambda v: F.when(
-            v.startswith('"') | v.startswith("'"), F.substring(v, F.lit(2), F.length(v) - 2)
-        ).otherwise(v),
-    )
-    return F.transform(unquoted, decode_entities)
+def anchor_hrefs(page: Column | str) -> Column:
+    """array<string> of every anchor's href in document order, unquoted and decoded."""
+    raw = F.filter(F.regexp_extract_all(_c(page), F.lit(_PIECE), 1), lambda v: v != "")
+    quoted = r"""(?s)\A(["'])(.*)\1\z"""
+    return _decoded(F.transform(raw, lambda v: F.regexp_replace(v, quoted, "$2")))
 
 
-def absolute_links(html: Column | str) -> Column:
+def absolute_links(page: Column | str) -> Column:
     """array<string> of the absolute http/https anchor targets, duplicates kept."""
-    return F.filter(anchor_hrefs(html), lambda u: u.rlike(ABSOLUTE_URL))
+    return F.filter(anchor_hrefs(page), lambda u: u.rlike(ABSOLUTE_URL))

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 # A price after cleaning must be a plain non-negative decimal number.
 _DECIMAL_TEXT = r"^[0-9]+(\.[0-9]+)?$"
 
-PRICE_TYPE = "decimal(12,2)"
+# Wide enough to hold prices as they are written; only reports of single prices round them.
+PRICE_TYPE = "decimal(38,10)"
 
 
 def strip_spaces(col: Column | str) -> Column:
@@ -24,7 +25,7 @@ def clean_price_text(col: Column | str) -> Column:
 
 
 def parse_price(col: Column | str, compat: bool = False) -> Column:
-    """Parse a listing price into decimal(12,2); null when it is not a non-negative number.
+    """Parse a listing price into decimal(38,10); null when it is not a non-negative number.
 
     ``compat=True`` keeps thousands separators in place, so '$1,250.00' fails to
     parse, as in the legacy loader.
@@ -37,11 +38,6 @@ def parse_price(col: Column | str, compat: bool = False) -> Column:
     return F.when(text.rlike(_DECIMAL_TEXT), text.try_cast(PRICE_TYPE))
 
 
-def price_problem(col: Column | str) -> Column:
-    """True when a raw price cannot be used (null, empty, non-numeric or negative)."""
-    return parse_price(col).isNull()
-
-
 def bedroom_bucket(col: Column | str, compat: bool = False) -> Column:
     """Bedroom count as a chart label: 1, 2, 3 → one, two, three; anything else → fourPlus."""
     c = F.col(col) if isinstance(col, str) else col

@@ -47,7 +47,7 @@ def bedroom_prices(priced: DataFrame, compat: bool = False) -> DataFrame:
 
 
 def price_histogram(priced: DataFrame, compat: bool = False) -> DataFrame:
-    """Number of listings at each exact parsed price per city (no binning).
+    """Number of listings at each price per city, to the cent (no binning); prices of ten digits at most before the point.
 
     ``compat=True`` groups on the raw price text instead, as the legacy
     script did ('$50' and '$50.00' then count apart).
@@ -55,8 +55,9 @@ def price_histogram(priced: DataFrame, compat: bool = False) -> DataFrame:
     if compat:
         return priced.groupBy("city", F.col("price")).agg(F.count(F.lit(1)).alias("n_listings"))
     return (
-        priced.where(F.col("price_value").isNotNull())
-        .groupBy("city", F.col("price_value").alias("price"))
+        priced.select("city", F.col("price_value").try_cast("decimal(12,2)").alias("price"))
+        .where(F.col("price").isNotNull())
+        .groupBy("city", "price")
         .agg(F.count(F.lit(1)).alias("n_listings"))
     )
 

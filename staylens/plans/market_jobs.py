@@ -359,8 +359,8 @@ WITH counts AS (""" + REVIEWS_PER_REVIEWER_SQL + """)
 SELECT city, n_reviews, min(reviewer_id) AS reviewer_id FROM counts GROUP BY city, n_reviews"""
 
 PRICE_HISTOGRAM_SQL = _W(PRICED_LISTINGS) + """
-SELECT city, price_value AS price, count(*) AS n_listings FROM priced WHERE price_value IS NOT NULL
-GROUP BY city, price_value"""
+SELECT city, TRY_CAST(price_value AS DECIMAL(12,2)) AS price, count(*) AS n_listings FROM priced
+WHERE TRY_CAST(price_value AS DECIMAL(12,2)) IS NOT NULL GROUP BY ALL"""
 
 CITY_METRICS_SQL = """
 WITH room AS (""" + MEAN_PRICE_BY_ROOM_TYPE_SQL + """),

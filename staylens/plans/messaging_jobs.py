@@ -73,10 +73,7 @@ def response_routing_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     requests, replies = (
         STREAM.read_message_stream(spark, table_path(data_dir, name)) for name in ("preference_messages", "reply_messages")
     )
-    start_routing(
-        requests, replies, out, ws.path("streams", "routing", "waiting"), ws.path("streams", "routing", "checkpoint"),
-        timeout_ms=30 * 24 * 3600 * 1000,
-    )
+    start_routing(requests, replies, out, ws.path("streams", "routing", "checkpoint"), timeout_ms=30 * 24 * 3600 * 1000)
     schema = (
         "key string, request_partition int, request_offset bigint, reply_partition int, reply_offset bigint, value string"
     )

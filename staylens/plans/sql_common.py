@@ -14,11 +14,11 @@ def trimmed(col: str) -> str:
 
 
 def parsed_price(col: str = "price") -> str:
-    """SQL for the parsed price, decimal(12,2), null when not a non-negative number."""
+    """SQL for the parsed price, null when not a non-negative number."""
     clean = trimmed(f"regexp_replace({col}, '[$,]', '', 'g')")
     return (
         f"CASE WHEN regexp_matches({clean}, '^[0-9]+(\\.[0-9]+)?$') "
-        f"THEN TRY_CAST({clean} AS DECIMAL(12,2)) END"
+        f"THEN TRY_CAST({clean} AS DECIMAL(38,10)) END"
     )
 
 

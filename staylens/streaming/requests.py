@@ -2,9 +2,8 @@
 
 The topic is read with a fixed schema, either from a message broker (Kafka
 format) or from files landing in a folder. Every job de-duplicates on
-(topic, partition, offset) with bounded state: a watermark on the message
-time lets state expire once no re-delivery can still arrive, while messages up
-to the watermark delay older than the newest seen are still accepted.
+(topic, partition, offset). The state holds ranges of the offsets seen, so it
+stays small although no message is ever too late to be accepted.
 
 Outputs are written per micro-batch into ``batch_id=<n>`` folders with
 overwrite, so a batch replayed after a failure replaces its own output instead
@@ -13,20 +12,22 @@ of adding duplicates; the checkpoint makes a restart continue where it stopped.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from staylens.operators import messages as MSG
 from staylens.operators import recommend as REC
 from staylens.sources.storage import join
 from staylens.sources.tables import SCHEMAS
 
-# How far behind the newest message a re-delivery or late message may arrive and
-# still be handled exactly once (late messages are at most a few hours old).
-DEDUP_DELAY = "4 hours"
+# Offsets whose ranges are kept together. Blocks spread a partition's messages over tasks.
+OFFSETS_PER_BLOCK = 65_536
 MICRO_BATCH = "4 seconds"
 MESSAGE_COLUMNS = ["topic", "partition", "offset", "ts", "key", "value"]
 
@@ -77,14 +78,38 @@ def _as_glob(path: str) -> str:
     return f"{head}/{name[:-1]}[{name[-1]}]"
 
 
-def deduplicated(stream: DataFrame, delay: str = DEDUP_DELAY) -> DataFrame:
-    """Each message once, with de-duplication state bounded by the watermark ``delay``."""
-    return stream.withWatermark("ts", delay).dropDuplicatesWithinWatermark(MSG.MESSAGE_KEY)
+def with_offsets(bounds: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Ranges of whole numbers as [start, end, start, end, ...], ends exclusive, after ``offsets`` outside them have joined."""
+    starts, ends = np.concatenate((bounds[::2], offsets)), np.concatenate((bounds[1::2], offsets + 1))
+    order = np.argsort(starts)
+    starts, ends = starts[order], ends[order]
+    apart = starts[1:] > ends[:-1]
+    return np.column_stack((starts[np.append(True, apart)], ends[np.append(apart, True)])).ravel()
 
 
 def each_once(stream: DataFrame) -> DataFrame:
-    """Each message once, however late it comes. The state keeps the key of every message."""
-    return stream.dropDuplicates(MSG.MESSAGE_KEY)
+    """Each message once, however late it comes.
+
+    For every block of offsets of a topic partition, Spark keeps the ranges of offsets
+    seen: one range once the block has no gap. Messages without topic, partition or
+    offset pass as they come.
+    """
+    blocks = stream.withColumns({"ts": F.unix_micros("ts"), "block": F.floor(F.col("offset") / OFFSETS_PER_BLOCK)})
+
+    def unseen(block: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        bounds = np.array(state.get[0] if state.exists else [], dtype=np.int64)
+        for frame in frames:
+            if not any(map(pd.isna, block)):
+                frame = frame.drop_duplicates("offset")
+                frame = frame[np.searchsorted(bounds, frame.offset, side="right") % 2 == 0]
+                bounds = with_offsets(bounds, frame.offset.to_numpy(np.int64)) if len(frame) else bounds
+            yield frame
+        state.update((bounds.tolist(),))
+
+    once = blocks.groupBy("topic", "partition", "block").applyInPandasWithState(
+        unseen, blocks.schema, "bounds array<bigint>", "append", GroupStateTimeout.NoTimeout
+    )
+    return once.drop("block").withColumn("ts", F.timestamp_micros("ts"))
 
 
 def _trigger(writer, trigger: str | None):
@@ -104,7 +129,7 @@ def start_dedup(stream: DataFrame, out_path: str, checkpoint: str, trigger: str
     processing-time interval such as '4 seconds'.
     """
     writer = (
-        deduplicated(stream).select(*MESSAGE_COLUMNS)
+        each_once(stream).select(*MESSAGE_COLUMNS)
         .writeStream.format("parquet").option("path", out_path).option("checkpointLocation", checkpoint)
         .outputMode("append")
     )

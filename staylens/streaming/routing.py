@@ -1,56 +1,90 @@
 """Routing replies to waiting requests, as a stream.
 
-Every micro-batch is routed by the batch operators of ``operators.routing``,
-together with the requests that earlier batches left waiting. So the events of a
-busy key are spread over tasks like any others, however long the backlog. The
-result equals the batch routing if no event comes in a later batch than an event
-of its key that follows it.
+Spark keeps one small record per user key: its newest event. A micro-batch reads and
+writes only the records of the keys that it holds, and each record expires on a timer of
+its own. The timers follow the time of arrival, not the messages' own dates: a message
+dated far into the future makes nobody else's request expire.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from staylens.operators.routing import EVENT_COLUMNS, REQUEST, pending_requests, route_replies, routing_events
+from staylens.operators.routing import REPLY, REQUEST, routing_events
 from staylens.sources.storage import join
-from staylens.streaming.requests import each_once, start_batches
+from staylens.streaming.requests import start_batches
 
 SIX_HOURS_MS = 6 * 3600 * 1000
+# How far the clocks of machines that take over from each other may differ.
+CLOCK_DIFFERENCE = "1 hour"
+ORDER = ["micros", "kind", "partition", "offset"]
+MATCHED = "key string, request_partition int, request_offset bigint, reply_partition int, reply_offset bigint, value string"
 
 
-def start_event_routing(events: DataFrame, out_path: str, waiting_path: str, checkpoint: str,
-                        trigger: str | None = None, timeout_ms: int = SIX_HOURS_MS) -> StreamingQuery:
-    """Route a stream of routing events (key, ts, kind, partition, offset, value), each given once.
+def match_replies(events: DataFrame, timeout_ms: int = SIX_HOURS_MS) -> DataFrame:
+    """Matched replies of a stream of routing events (key, ts, kind, partition, offset, value).
+
+    Per key, events run in order of ts, requests before replies, partition and offset. A
+    reply matches if the event before it is a request at most ``timeout_ms`` older. An event
+    that is not newer than what its key has already seen is dropped: it was delivered
+    again, or its turn has passed. Events without key or ts are dropped too.
 
-    Matched replies go to ``out_path``, one folder per batch. Waiting requests are
-    kept below ``waiting_path`` in two folders that batches write in turn, so a
-    batch replayed after a failure still finds what the one before it left.
-    Requests that wait longer than ``timeout_ms`` of event time are given up.
+    One key's events of a micro-batch meet in one task, so cap the micro-batches of a busy
+    topic (``max_per_trigger``).
     """
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        now = batch.select(*EVENT_COLUMNS)
-        if batch_id:
-            earlier = join(waiting_path, f"turn={(batch_id - 1) % 2}")
-            now = now.unionByName(batch.sparkSession.read.schema(now.schema).parquet(earlier))
-        route_replies(now).write.mode("overwrite").parquet(join(out_path, f"batch_id={batch_id}"))
-        newest = now.agg(F.max(F.unix_millis("ts"))).first()[0] or 0
-        waiting = pending_requests(now).where(F.unix_millis("ts") >= newest - timeout_ms)
-        waiting.withColumns({"kind": F.lit(REQUEST), "value": F.lit(None).cast("string")}).select(*EVENT_COLUMNS) \
-            .write.mode("overwrite").parquet(join(waiting_path, f"turn={batch_id % 2}"))
+    def match(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        if state.hasTimedOut:
+            state.remove()
+            return
+        now = pd.concat(frames)
+        arrived = int(now.arrived.max())
+        if state.exists:
+            seen = pd.DataFrame([state.get], columns=ORDER)
+            now = pd.concat([seen, now]).drop_duplicates(ORDER).sort_values(ORDER)
+            now = now[(now[ORDER] == seen.iloc[0]).all(axis=1).cummax()]
+        else:
+            now = now.drop_duplicates(ORDER).sort_values(ORDER)
+        before = now[ORDER].shift(fill_value=-1)
+        matched = (now.kind == REPLY) & (before.kind == REQUEST) & (now.micros - before.micros <= timeout_ms * 1000)
+        state.update(tuple(int(part) for part in now[ORDER].iloc[-1]))
+        state.setTimeoutTimestamp(arrived + timeout_ms)
+        yield pd.DataFrame({
+            "key": key[0],
+            "request_partition": before.partition[matched], "request_offset": before.offset[matched],
+            "reply_partition": now.partition[matched], "reply_offset": now.offset[matched], "value": now.value[matched],
+        })
 
-    return start_batches(events.where(F.col("key").isNotNull()), handle, checkpoint, trigger)
+    keyed = events.where("key is not null and ts is not null").withColumn("arrival", F.current_timestamp())
+    keyed = keyed.withWatermark("arrival", CLOCK_DIFFERENCE).select(
+        "key", F.unix_micros("ts").alias("micros"), "kind", "partition", "offset", "value",
+        "arrival", F.unix_millis("arrival").alias("arrived"),
+    )
+    newest = "micros bigint, kind int, partition int, offset bigint"
+    return keyed.groupBy("key").applyInPandasWithState(match, MATCHED, newest, "append", GroupStateTimeout.EventTimeTimeout)
 
 
-def start_routing(requests: DataFrame, replies: DataFrame, out_path: str, waiting_path: str, checkpoint: str,
-                  trigger: str | None = None, timeout_ms: int = SIX_HOURS_MS) -> StreamingQuery:
-    """Route a reply stream to a request stream (both topic-shaped).
+def start_event_routing(events: DataFrame, out_path: str, checkpoint: str,
+                        trigger: str | None = None, timeout_ms: int = SIX_HOURS_MS) -> StreamingQuery:
+    """Write the matched replies of a stream of routing events to ``out_path``, one folder per batch.
 
     ``trigger=None`` processes what is available and stops; otherwise it is a
-    processing-time interval. Each topic is de-duplicated first, so a re-delivered
-    request can never wait a second time; no message is dropped for coming late.
+    processing-time interval.
     """
-    events = routing_events(each_once(requests), each_once(replies))
-    return start_event_routing(events, out_path, waiting_path, checkpoint, trigger, timeout_ms)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(join(out_path, f"batch_id={batch_id}"))
+
+    return start_batches(match_replies(events, timeout_ms), handle, checkpoint, trigger)
+
+
+def start_routing(requests: DataFrame, replies: DataFrame, out_path: str, checkpoint: str,
+                  trigger: str | None = None, timeout_ms: int = SIX_HOURS_MS) -> StreamingQuery:
+    """Route a reply stream to a request stream (both topic-shaped)."""
+    return start_event_routing(routing_events(requests, replies), out_path, checkpoint, trigger, timeout_ms)

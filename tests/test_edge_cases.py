@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from staylens.functions.messages import is_valid_preference, reply_ids, request_problem
+from staylens.functions.html import anchor_hrefs
 from staylens.functions.prices import parse_price, percent
 from staylens.operators import accounts as A
 from staylens.operators import links as LK
@@ -27,10 +28,10 @@ def _listings(spark, rows):
 
 
 def test_price_parsing(spark):
-    values = ["$85.00", "$1,250.00", " $50 ", "85", "n/a", "", None, "$0.00", "-5", "1.2.3", "$ 7.50"]
+    values = ["$85.00", "$1,250.00", " $50 ", "85", "n/a", "", None, "$0.00", "-5", "1.2.3", "$ 7.50", "99999999999", "12.345"]
     df = spark.createDataFrame([(v,) for v in values], "p string")
     got = [r[0] for r in df.select(parse_price("p").cast("double")).collect()]
-    assert got == [85.0, 1250.0, 50.0, 85.0, None, None, None, 0.0, None, None, 7.5]
+    assert got == [85.0, 1250.0, 50.0, 85.0, None, None, None, 0.0, None, None, 7.5, 99999999999.0, 12.345]
     compat = [r[0] for r in df.select(parse_price("p", compat=True).cast("double")).collect()]
     assert compat[1] is None and compat[0] == 85.0
 
@@ -326,3 +327,17 @@ def test_with_month_from_date_and_text(spark):
     got = [(r["month"], r["month_label"]) for r in with_month(df, "t").collect()]
     assert got == [(1, "Jan"), (None, None)]
     assert [r["month_label"] for r in with_month(df, "d").collect()] == ["Dec", None]
+
+
+@pytest.mark.parametrize("html, found", [
+    ("<a href='u1'>x</a><!-- <a href='u2'>", ["u1"]),
+    ("<script>'<a href=u1>'</script ><a href=u2><script><a href=u3>", ["u2"]),
+    ("<p title='<!--'><a href='u1' title=\"<a href='u2'>\">", ["u1"]),
+    ("<p title=it's><a href=it's><a href='u2'>", ["it's", "u2"]),
+    ("<a href='a&#x2F;b&#47;c&amp;d=1&copy=2&eacute;&#233;&amp;lt;'>", ["a/b/c&d=1&copy=2éé&lt;"]),
+    ("<a href=''><a href><abbr href=u1><a\nhref = \"u2\" href=u3><a", ["", "u2"]),
+    ("<a " + "x=1 " * 3000 + "href=u1>" + "<!" * 30000 + "<a href=u2", ["u1", "u2"]),
+    (None, None),
+])
+def test_anchors_of_broken_pages(spark, html, found):
+    assert spark.createDataFrame([(html,)], "html string").select(anchor_hrefs("html")).first()[0] == found

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from staylens.operators import messages as MSG
@@ -103,7 +104,7 @@ def test_routing_stream_equals_batch_for_ordered_input(spark, scratch):
     schema = "key string, ts timestamp, kind int, partition int, offset bigint, value string"
     out, ckpt = os.path.join(scratch, "routed"), os.path.join(scratch, "ckpt")
     stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(src)
-    start_event_routing(stream, out, os.path.join(scratch, "waiting"), ckpt, timeout_ms=30 * 24 * 3600 * 1000)
+    start_event_routing(stream, out, ckpt, timeout_ms=30 * 24 * 3600 * 1000)
     got = spark.read.parquet(out)
     assert got.select("batch_id").distinct().count() > 1
     got = got.drop("batch_id")
@@ -127,7 +128,7 @@ def test_two_topic_routing_stream_equals_batch(spark, scratch):
         for n in ("req", "rep")
     ]
     out = os.path.join(scratch, "routed")
-    start_routing(streams[0], streams[1], out, os.path.join(scratch, "waiting"), os.path.join(scratch, "ckpt"),
+    start_routing(streams[0], streams[1], out, os.path.join(scratch, "ckpt"),
                   timeout_ms=30 * 24 * 3600 * 1000)
     got = spark.read.parquet(out).drop("batch_id")
     assert got.count() == batch.count() > 0
@@ -150,7 +151,7 @@ def test_requests_wait_across_batches_until_answered_or_given_up(spark, scratch)
         spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(src)
         # Each start continues from the checkpoint of the one before.
         stream = spark.readStream.schema(schema).parquet(src)
-        start_event_routing(stream, out, os.path.join(scratch, "waiting"), os.path.join(scratch, "ckpt"))
+        start_event_routing(stream, out, os.path.join(scratch, "ckpt"))
     found = {(r.key, r.request_offset, r.reply_offset) for r in spark.read.parquet(out).collect()}
     assert found == {("a", 1, 4), ("c", 6, 8)}
 
@@ -167,7 +168,50 @@ def test_a_reply_hours_behind_the_newest_message_finds_its_request(spark, scratc
             rows = [(t, 0, offset, T0 + dt.timedelta(minutes=m), key, "v") for t, offset, m, key in run if t == name]
             _write_parts(spark, rows, os.path.join(scratch, name), 1)
         streams = [STREAM.read_message_stream(spark, os.path.join(scratch, name)) for name in ("req", "rep")]
-        start_routing(*streams, out, os.path.join(scratch, "waiting"), os.path.join(scratch, "ckpt"),
+        start_routing(*streams, out, os.path.join(scratch, "ckpt"),
                       timeout_ms=30 * 24 * 3600 * 1000)
     found = sorted((r.key, r.request_offset, r.reply_offset) for r in spark.read.parquet(out).collect())
     assert found == [("u1", 1, 2), ("u2", 2, 1), ("u3", 3, 3)]
+
+
+def test_a_message_dated_far_ahead_harms_no_other_key(spark, scratch):
+    # Made-up events: u2's clock is wrong; u1's reply comes one minute after its request, in the next run.
+    schema = "key string, ts timestamp, kind int, partition int, offset bigint, value string"
+    src, out = os.path.join(scratch, "events"), os.path.join(scratch, "out")
+    runs = [
+        [("u1", T0, RT.REQUEST, 0, 1, "v"), ("u2", dt.datetime(2290, 1, 1), RT.REQUEST, 0, 2, "v")],
+        [("u1", T0 + dt.timedelta(minutes=1), RT.REPLY, 0, 3, "w"), ("u1", T0, RT.REQUEST, 0, 1, "v"), (None, T0, RT.REPLY, 0, 4, "w")],
+        [("u1", T0 + dt.timedelta(minutes=2), RT.REPLY, 0, 5, "w")],
+    ]
+    for run in runs:
+        spark.createDataFrame(run, schema).coalesce(1).write.mode("append").parquet(src)
+        start_event_routing(spark.readStream.schema(schema).parquet(src), out, os.path.join(scratch, "ckpt"))
+    assert [tuple(r)[:6] for r in spark.read.parquet(out).collect()] == [("u1", 0, 1, 0, 3, "w")]
+
+
+def test_ranges_of_offsets_equal_a_set():
+    rng = np.random.default_rng(1)
+    for _ in range(300):
+        bounds, seen = np.array([], dtype=np.int64), set()
+        for _ in range(6):
+            new = np.array(sorted(set(rng.integers(0, 40, rng.integers(1, 12)).tolist()) - seen), dtype=np.int64)
+            rng.shuffle(new)
+            bounds = STREAM.with_offsets(bounds, new)
+            seen |= set(new.tolist())
+            assert [i for s, e in zip(bounds[::2], bounds[1::2]) for i in range(s, e)] == sorted(seen)
+            assert (bounds[1:] > bounds[:-1]).all()
+
+
+def test_messages_without_ids_pass_and_days_late_ones_come_once(spark, scratch):
+    src, out, ckpt = (os.path.join(scratch, x) for x in ("src", "out", "ckpt"))
+    far = STREAM.OFFSETS_PER_BLOCK * 3
+    # Made-up messages, the second run holds copies and one that is nine days late.
+    runs = [
+        [("t", 0, far, T0, "k", "1"), ("t", 0, 5, T0, None, None), ("t", 1, 5, T0, "k", "2"), ("t", 0, None, T0, "k", "3")],
+        [("t", 0, far, T0, "k", "1"), ("t", 0, 4, T0 - dt.timedelta(days=9), "k", "4"), ("t", 0, 5, T0, None, None), ("t", 0, None, T0, "k", "3")],
+    ]
+    for run in runs:
+        _write_parts(spark, run, src, 1)
+        STREAM.start_dedup(STREAM.read_message_stream(spark, src), out, ckpt)
+    found = sorted((r.partition, -1 if r.offset is None else r.offset, r.ts, r.value or "") for r in spark.read.parquet(out).collect())
+    assert found == [(0, -1, T0, "3"), (0, -1, T0, "3"), (0, 4, T0 - dt.timedelta(days=9), "4"), (0, 5, T0, ""), (0, far, T0, "1"), (1, 5, T0, "2")]
