@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from staylens.operators import dumps as D
 from staylens.plans.common import Workspace, store_at
 from staylens.plans.sql_common import trimmed
+from staylens.sources import records as REC
 from staylens.sources.tables import read_table, table_path
 
 
@@ -26,6 +28,26 @@ def run_review_dump_load(lines: DataFrame, ws: Workspace, target: str) -> DataFr
     return store_at(D.review_rows(lines), table_path(target, "reviews"))
 
 
+def run_calendar_load(path: str, ws: Workspace, target: str) -> DataFrame:
+    """Store usable calendar records as the calendar table of the data folder ``target``; quarantine the others.
+
+    ``path`` holds a folder ``city=<name>`` for each city. Equal records of a city count once.
+    """
+    records = REC.calendar_records(ws.spark, path)
+    records.where("reason is not null").write.mode("overwrite").parquet(ws.path("rejects", "calendar_files"))
+    usable = records.where("reason is null").select("listing_id", "date", "available", "price", F.col("city").cast("string"))
+    return store_at(usable.distinct(), table_path(target, "calendar"))
+
+
+def run_rating_load(ratings_path: str, names_path: str, ws: Workspace, target: str) -> DataFrame:
+    """Store usable ratings and the listing names as tables of ``target``, quarantine other ratings, and return named ratings."""
+    records = REC.rating_records(ws.spark, ratings_path)
+    records.where("reason is not null").write.mode("overwrite").parquet(ws.path("rejects", "rating_files"))
+    ratings = store_at(records.where("reason is null").select(*REC.RATING_FIELDS), table_path(target, "ratings"))
+    names = store_at(REC.name_records(ws.spark, names_path), table_path(target, "listing_names"))
+    return ratings.join(names, "listing_id", "left").select(*REC.RATING_FIELDS, "name")
+
+
 # ---------------------------------------------------------------- query entry points
 def listing_dump_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load raw 95-field listing dumps into a listings table for the price and catalogue jobs."""
