@@ -16,6 +16,9 @@ from pyspark.sql import functions as F
 from staylens.llm.common import SPACE_CLASS, row_number, stored
 
 
+PARTS = 1024  # of a group of equal texts
+
+
 def one_spaced(text: Column) -> Column:
     """Each run of ASCII white space becomes one space; null becomes empty."""
     return F.regexp_replace(F.coalesce(text, F.lit("")), f"[{SPACE_CLASS}]++", " ")
@@ -97,11 +100,13 @@ def exact_duplicates(
             "row", F.ceil(F.col("n") / 2).cast("int").alias("n"), "at", "name"
         )
         level += 1
-    identities = finished.join(rows.select("row", "doc_id"), "row")
-    groups = identities.groupBy("level", "name").agg(
-        F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row")).alias("keep"), F.count(F.lit(1)).alias("group_size")
-    )
-    members = finished.join(groups.where("group_size > 1"), ["level", "name"]).select("row", "keep", "group_size")
+    # A group may hold a large share of all rows, so its rows are dealt over parts that each get the group's result.
+    identities = finished.join(rows.select("row", "doc_id"), "row").withColumn("part", F.pmod("row", F.lit(PARTS)))
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row"))
+    parts = identities.groupBy("level", "name", "part").agg(first.alias("keep"), F.count(F.lit(1)).alias("n"))
+    groups = parts.groupBy("level", "name").agg(F.min("keep").alias("keep"), F.sum("n").alias("group_size"))
+    results = parts.select("level", "name", "part").join(groups.where("group_size > 1"), ["level", "name"])
+    members = identities.join(results, ["level", "name", "part"]).select("row", "keep", "group_size")
     return rows.select("row", "doc_id", "text_sha256").join(members, "row", "left").select(
         "doc_id",
         F.coalesce("keep.doc_id", "doc_id").alias("keep_id"),

@@ -66,20 +66,30 @@ def prior_weight(groups: DataFrame, good: str, n: str) -> tuple[float, float]:
     return mean, min(max(weight, LEAST_WEIGHT), MOST_WEIGHT)
 
 
-def host_reputation(pages: DataFrame, z: float = 1.64) -> DataFrame:
+# Suffixes of two labels under which anyone can register a domain; a longer list can be passed in.
+TWO_PART_SUFFIXES = (
+    "ac.uk co.uk gov.uk org.uk com.au net.au org.au co.nz co.za co.jp ne.jp or.jp co.kr co.in com.br com.ar com.mx com.cn "
+    "com.hk com.sg com.tw com.tr com.ua com.pl co.il"
+).split()
+
+
+def host_reputation(pages: DataFrame, z: float = 1.64, two_part_suffixes: list[str] = TWO_PART_SUFFIXES) -> DataFrame:
     """Posterior good share of each host and its bounds, from rows (``host``, ``good``).
 
     ``good`` is null for pages without an outcome; hosts with none get the
-    estimate of their domain or suffix. The registered domain is taken as the last
-    two labels of the host, the suffix as the last. Returns ``host``, ``n``,
+    estimate of their domain or suffix. The suffix is the last
+    label of the host, or the last two if they are in ``two_part_suffixes``; the registered
+    domain has one label more. Returns ``host``, ``n``,
     ``mean``, ``lower`` and ``upper``; ``z`` is the width of the bounds in
     standard deviations. A null host counts as empty.
     """
     hosts = (
         pages.groupBy(F.coalesce("host", F.lit("")).alias("host"))
         .agg(F.count("good").alias("n"), F.sum(F.coalesce(F.col("good").cast("long"), F.lit(0))).alias("k"))
-        .withColumn("domain", F.substring_index("host", ".", -2))
-        .withColumn("suffix", F.substring_index("host", ".", -1))
+        .withColumn("two_part", F.substring_index("host", ".", -2).isin(two_part_suffixes))
+        .withColumn("domain", F.when(F.col("two_part"), F.substring_index("host", ".", -3)).otherwise(F.substring_index("host", ".", -2)))
+        .withColumn("suffix", F.when(F.col("two_part"), F.substring_index("host", ".", -2)).otherwise(F.substring_index("host", ".", -1)))
+        .drop("two_part")
     )
     domains = hosts.groupBy("domain", "suffix").agg(F.sum("n").alias("domain_n"), F.sum("k").alias("domain_k"))
     suffixes = domains.groupBy("suffix").agg(F.sum("domain_n").alias("suffix_n"), F.sum("domain_k").alias("suffix_k"))

@@ -35,10 +35,11 @@ def in_fold(doc_id: Column, folds: int, fold: int) -> Column:
 def page_outcomes(pages: DataFrame, labels: DataFrame) -> DataFrame:
     """(``page_id``, ``good``) of the pages whose document is labelled.
 
-    A page's path names the document it publishes: ``/<language>/<document id>``. A
+    A page's path names the document it publishes: ``/<language>/<document id>``, at most
+    followed by ``/`` or ``.html``. A
     page is good if its document has quality 1 and is not toxic.
     """
-    document = F.try_to_number(F.regexp_extract(url_path(F.col("url")), r"\A/[a-z]++/([0-9]{1,18})", 1), F.lit("9" * 18))
+    document = F.try_to_number(F.regexp_extract(url_path(F.col("url")), r"\A/[a-z]++/([0-9]{1,18})(?:/|\.html)?\z", 1), F.lit("9" * 18))
     published = pages.select("page_id", document.cast("long").alias("doc_id"))
     good = (F.col("quality") == 1) & (F.coalesce("toxic", F.lit(0)) == 0)
     return published.join(labels.select("doc_id", good.alias("good")), "doc_id").select("page_id", "good")

@@ -141,8 +141,8 @@ def fit_languages(sentences: list[tuple[str, str]], rounds: int = 6, batch: int
     rng = np.random.default_rng(seed)
     languages = sorted({lang for lang, _ in sentences})
     n = len(languages)
-    split = [(languages.index(lang), [w for w in split_tokens(s) if w.decode().isalpha()]) for lang, s in sentences]
-    split = [(lang, words[:LONGEST_CHAIN]) for lang, words in split if words]
+    words_of = [(languages.index(lang), [w for w in split_tokens(s) if has_letter(w)]) for lang, s in sentences]
+    split = [(lang, words[at : at + LONGEST_CHAIN]) for lang, words in words_of for at in range(0, len(words), LONGEST_CHAIN)]
     common = Counter(w for _, words in split for w in set(words))
     lexicon = {w: i for i, w in enumerate((w for w, times in common.items() if times >= 5), 1)}
     weights = np.zeros((FEATURES + len(lexicon) + 1, n), np.float32)
@@ -185,6 +185,11 @@ def fit_languages(sentences: list[tuple[str, str]], rounds: int = 6, batch: int
     return model
 
 
+def has_letter(word: bytes) -> bool:
+    """True for words with any letter; marks that belong to letters, as in Hindi, count for nothing."""
+    return word.isalpha() or any(map(str.isalpha, word.decode()))
+
+
 class SeenWords(dict):
     """Numbers of words, given on first sight; 0 is a sentence end, 1 anything without a letter."""
 
@@ -194,7 +199,7 @@ class SeenWords(dict):
         self.size = 2
 
     def __missing__(self, word: bytes) -> int:
-        if not word.isalpha() and not any(map(str.isalpha, word.decode())):
+        if not has_letter(word):
             self[word] = 1
             return 1
         self[word] = number = self.size

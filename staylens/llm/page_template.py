@@ -30,8 +30,9 @@ from staylens.llm.host_reputation import url_host
 MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
     r"|<(script|style|title|textarea|iframe|noscript|template|svg|select)\b[^>]*+>.*?(?:</\1\s*+>|\Z)"
-    r"|<[!?][^>]*+>"
-    r"|<(/?)([a-z][^\s/>]*+)((?:\"[^\"]*+\"|'[^']*+'|[^>\"'])*+|[^>]*+)(?:>|\Z)",
+    r"|<[!?][^>]*+(?:>|\Z)"
+    # Quotes open a value only behind an equals sign.
+    r"|<(/?)([a-z][^\s/>]*+)((?:[^>=]++|=\s*+(?:\"[^\"]*+\"|'[^']*+'|[^\s>]*+))*+)(?:>|\Z)",
     re.S | re.I,
 )
 NAMES = re.compile(r"\b(class|id|role)\s*+=\s*+(?:\"([^\"]*+)\"|'([^']*+)'|([^\s>]++))", re.I)
@@ -44,19 +45,32 @@ INLINE = set(
 )
 # Elements without an end tag.
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
-# Elements that are no main text.
+# Elements that are no main text; a form may still hold the whole page.
 ASIDE_TAGS = set("nav header footer aside form button menu dialog".split())
-# Words in a class, id or role that mark an element as no main text.
+# Names (of a class, id or role) that mark an element as no main text, alone or together.
 ASIDE_WORDS = set(
     "ad ads advert advertisement advertising adverts banner breadcrumb breadcrumbs comment comments complementary consent "
     "contentinfo cookie cookies disclaimer disqus footer form gdpr header login menu modal nav navbar navigation newsletter "
     "notice notices popup promo promoted promotion recommended related replies reply search share sharing sidebar signup "
     "social sponsor sponsored subscribe toolbar widget".split()
 )
+# Words that only say where or what kind of box such an element is.
+PLACE_WORDS = set(
+    "area bar block bottom box button container content global group inner item items left link links list main outer "
+    "page panel primary right secondary section site slot text top wrap wrapper".split()
+)
 COMMENT_WORDS = {"comment", "comments", "reply", "replies", "disqus"}
 HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 
-Block = tuple[int, str, bool, bool]
+NOT_ASIDE, MAYBE_ASIDE, ASIDE = 0, 1, 2
+
+Block = tuple[int, str, int, bool]
+
+
+def marks_aside(name: str) -> bool:
+    """True for names such as ``sidebar``, ``site-footer`` and ``cookie-notice``, not for ``has-sidebar`` or ``long-form``."""
+    words = {word for word in re.split(r"[^a-z]+", name) if word}
+    return bool(words & ASIDE_WORDS) and words <= ASIDE_WORDS | PLACE_WORDS
 
 
 class PageReader:
@@ -64,7 +78,8 @@ class PageReader:
 
     def __init__(self, html: str):
         # Open elements: tag, path of tags, path of tags and classes, whether their text is aside, whether they are in an article.
-        self.open: list[tuple[str, int, int, bool, bool]] = [("", 0, 0, False, False)]
+        self.open: list[tuple[str, int, int, int, bool]] = [("", 0, 0, NOT_ASIDE, False)]
+        self.open_tags: Counter[str] = Counter()
         self.elements: Counter[int] = Counter({0: 1})  # by either path; 0 is the page itself
         self.blocks: list[Block] = []  # path, text, aside, in an article
         self.has_article = False
@@ -96,13 +111,18 @@ class PageReader:
                 self.blocks.append((self._block[1], text, *self._block[3:]))
             self._pieces = []
 
+    def _close(self, at: int) -> None:
+        """Close the element at ``at`` and all inside it."""
+        self.open_tags.subtract(element[0] for element in self.open[at:])
+        del self.open[at:]
+
     def _tag(self, tag: str, closing: bool, attributes: str) -> None:
         if tag not in INLINE:
             self._end_block()
         if closing:
-            for at in range(len(self.open) - 1, 0, -1):
+            for at in range(len(self.open) - 1, 0, -1) if self.open_tags[tag] else ():
                 if self.open[at][0] == tag:
-                    del self.open[at:]
+                    self._close(at)
                     break
                 if tag in INLINE and self.open[at][0] not in INLINE:
                     break
@@ -110,23 +130,29 @@ class PageReader:
         if tag in VOID:
             return
         if tag in ("p", "li"):  # a new paragraph or list item ends an open one
-            for at in range(len(self.open) - 1, 0, -1):
+            for at in range(len(self.open) - 1, 0, -1) if self.open_tags[tag] else ():
                 if self.open[at][0] == tag:
-                    del self.open[at:]
+                    self._close(at)
                     break
                 if self.open[at][0] not in INLINE and self.open[at][0] != "p":
                     break
         named = [(m[0].lower(), "".join(m[1:]).lower()) for m in NAMES.findall(attributes)] if attributes else []
-        words = {w for _, value in named for w in re.split(r"[^a-z]+", value)}
+        names = {name for _, value in named for name in value.split()}
+        of_comments = bool({w for name in names if marks_aside(name) for w in re.split(r"[^a-z]+", name)} & COMMENT_WORDS)
         _, path, named_path, aside, in_article = self.open[-1]
-        if tag in ("article", "main") and not words & COMMENT_WORDS:
-            if not in_article:
-                aside = False
-            self.has_article = in_article = True
+        if tag in ("article", "main") and not of_comments:
+            # The page's article may stand in a box that is named like one set aside, a teaser beside it does not count.
+            if aside == MAYBE_ASIDE and not self.has_article:
+                aside = NOT_ASIDE
+            if not aside:
+                self.has_article = in_article = True
         elif in_article and tag in HEADINGS and self.open[-1][0] == "header":
-            aside = False  # the article's own title
+            aside = self.open[-2][3]  # the article's own title
         elif tag not in ("html", "body"):
-            aside = aside or tag in ASIDE_TAGS or bool(words & ASIDE_WORDS)
+            if of_comments or tag in ASIDE_TAGS - {"form"}:
+                aside = ASIDE
+            elif not aside and (tag == "form" or any(map(marks_aside, names))):
+                aside = MAYBE_ASIDE
         # Ids and numbered classes name one page's element, so they are no part of the path.
         kinds = " ".join(w for name, value in named if name != "id" for w in value.split() if not DIGIT.search(w))
         path = crc32(f"/{tag}".encode("utf-8", "replace"), path)
@@ -134,6 +160,7 @@ class PageReader:
         if not aside:
             self.elements.update({path, named_path})
         self.open.append((tag, path, named_path, aside, in_article))
+        self.open_tags[tag] += 1
 
 
 def token_of(path: int, text: str) -> int:
@@ -163,8 +190,13 @@ def main_text(html: str | None, template: set[int]) -> str:
     return " ".join(text for path, text in main_blocks(PageReader(html or "")) if token_of(path, text) not in template)
 
 
+TOKEN_COLUMNS = ["host", "page", "content", "is_text", "token", "times", "first", "last"]
+
+
 def count_tokens(pages: DataFrame) -> DataFrame:
-    """Occurrences on each page: (``host``, ``page``, ``content``, ``is_text``, ``token``, ``times``).
+    """Occurrences on each page, in ``TOKEN_COLUMNS``.
+
+    ``first`` and ``last`` are a text's place among the page's texts, from the start and from the end.
 
     An element's token is its path, 0 for the page itself. ``content`` is the page's ``content_mark``.
     """
@@ -179,16 +211,17 @@ def count_tokens(pages: DataFrame) -> DataFrame:
                     if not blocks:
                         continue
                     content = content_mark([text for _, text in blocks])
-                    texts = Counter(token_of(path, text) for path, text in blocks)
-                    for is_text, counts in ((False, read.elements), (True, texts)):
-                        rows += [(host, page, content, is_text, token, times) for token, times in counts.items()]
-                columns = list(zip(*rows)) or [()] * 6
-                kinds = (pa.string(), pa.int64(), pa.int64(), pa.bool_(), pa.int64(), pa.int64())
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(c, k) for c, k in zip(columns, kinds)], names=["host", "page", "content", "is_text", "token", "times"]
-                )
+                    tokens = [token_of(path, text) for path, text in blocks]
+                    last = {token: len(tokens) - at for at, token in enumerate(tokens)}
+                    first = {token: at for at, token in reversed(list(enumerate(tokens)))}
+                    rows += [(host, page, content, False, token, times, 0, 0) for token, times in read.elements.items()]
+                    rows += [(host, page, content, True, token, times, first[token], last[token]) for token, times in Counter(tokens).items()]
+                columns = list(zip(*rows)) or [()] * 8
+                kinds = (pa.string(), pa.int64(), pa.int64(), pa.bool_(), pa.int64(), pa.int64(), pa.int64(), pa.int64())
+                yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], names=TOKEN_COLUMNS)
 
-    return pages.mapInArrow(run, "host string, page long, content long, is_text boolean, token long, times long")
+    kinds = ("string", "long", "long", "boolean", "long", "long", "long", "long")
+    return pages.mapInArrow(run, ", ".join(map(" ".join, zip(TOKEN_COLUMNS, kinds))))
 
 
 def template_texts(tokens: DataFrame, least_share: float, least_contents: int) -> DataFrame:
@@ -199,7 +232,9 @@ def template_texts(tokens: DataFrame, least_share: float, least_contents: int) -
     gathered. What occurs twice on each of its pages, say above and below the article,
     counts as two tokens that occur once; so for any fixed number. A class is valid if it
     has an element, and if its pages say different things: at least ``least_contents``, and
-    ``least_share`` of all that the host's pages say. Copies of a page count once.
+    ``least_share`` of all that the host's pages say. Copies of a page count once. A text
+    must also keep its place, counted from the start or the end of the page: a sentence
+    that many articles quote somewhere is no template.
     """
     fixed = F.min("times") == F.max("times")
     vector = F.struct(
@@ -207,8 +242,11 @@ def template_texts(tokens: DataFrame, least_share: float, least_contents: int) -
         F.when(fixed, F.count(F.lit(1))).otherwise(F.sum("times")).alias("times"),
         F.when(fixed, F.bit_xor(F.xxhash64("page"))).otherwise(F.bit_xor(F.xxhash64("page", "times"))).alias("sum"),
     )
-    found = tokens.groupBy("host", "is_text", "token").agg(vector.alias("vector"), F.count_distinct("content").alias("contents"))
-    frequent = stored(found.where(F.col("contents") >= least_contents), "tokens")
+    in_place = (F.min("first") == F.max("first")) | (F.min("last") == F.max("last"))
+    found = tokens.groupBy("host", "is_text", "token").agg(
+        vector.alias("vector"), F.count_distinct("content").alias("contents"), in_place.alias("in_place")
+    )
+    frequent = stored(found.where((F.col("contents") >= least_contents) & F.col("in_place")).drop("in_place"), "tokens")
     hosts = frequent.where("NOT is_text AND token = 0").select("host", F.col("contents").alias("all_contents"))
     classes = frequent.join(hosts, "host").where(F.col("contents") >= least_share * F.col("all_contents"))
     elements = classes.where("NOT is_text").select("host", "vector")

@@ -85,7 +85,8 @@ def mix_sources(
 
     Returns ``doc_id``, ``size``, ``source_size``, ``target`` (both of the document's
     source) and ``taken``, repeats counted: at most ``most`` times the size. A
-    source's taken words are within a few blocks of its target. Documents of a
+    source's taken words are within a block or two of its target; a block has at most
+    ``block_words`` words and a fiftieth of the smallest target. Documents of a
     source are spread over shards of about ``shard_words`` words, so no source is
     handled by one task. The same documents and seed give the same mix.
 
@@ -97,7 +98,11 @@ def mix_sources(
         "sizes",
     )
     targets = source_targets(sized.groupBy("source").agg(F.sum("size").alias("source_size")), weights, share, most)
-    seats = F.round(F.sum("target").over(Window.partitionBy()) / block_words).cast("long")
+    everything = Window.partitionBy()
+    smallest = F.min(F.when(F.col("target") > 0, F.col("target"))).over(everything)
+    block = F.greatest(F.least(F.floor(smallest / 50), F.lit(block_words)), F.lit(1)).cast("long")
+    targets = targets.withColumn("block", block)
+    seats = F.round(F.sum("target").over(everything) / F.col("block")).cast("long")
     sources = stored(
         apportion(targets.withColumn("seats", seats), "target", "seats", [], ["source"])
         .withColumn("shards", F.greatest(F.ceil(F.col("source_size") / shard_words), F.lit(1)).cast("long")),
@@ -106,16 +111,16 @@ def mix_sources(
     place = F.xxhash64(F.lit(seed), "doc_id", "size")
     placed = (
         sized.join(
-            sources.select(F.col("source").alias("_source"), "source_size", "target", "shards", F.col("quota").alias("seats")),
+            sources.select(F.col("source").alias("_source"), "source_size", "target", "block", "shards", F.col("quota").alias("seats")),
             F.col("source").eqNullSafe(F.col("_source")),
         )
         .withColumn("place", place)
         .withColumn("shard", F.pmod("place", "shards"))
     )
-    by_shard = placed.groupBy("source", "shard", "seats").agg(F.sum("size").alias("shard_size"))
+    by_shard = placed.groupBy("source", "shard", "seats", "block").agg(F.sum("size").alias("shard_size"))
     quotas = apportion(by_shard, "shard_size", "seats", ["source"], ["shard"]).select(
         F.col("source").alias("_source2"), F.col("shard").alias("_shard"), "shard_size",
-        F.least(F.col("quota") * block_words, F.floor(F.col("shard_size") * most)).cast("long").alias("words"),
+        F.least(F.col("quota") * F.col("block"), F.floor(F.col("shard_size") * most)).cast("long").alias("words"),
     )
     order = Window.partitionBy("source", "shard").orderBy(F.xxhash64(F.lit(seed + 1), "place"), "doc_id", "size")
     start = F.sum("size").over(order) - F.col("size")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import time
 
 import numpy as np
 import pytest
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 from staylens.llm.chat_format import conversation_digests, format_conversations, read_turns
 from staylens.llm.host_reputation import host_reputation, judge_urls
 from staylens.llm.insult_kernel import fit_insults, score_toxicity, split_words
+from staylens.llm.jobs import page_outcomes
 from staylens.llm.language_tags import forward_backward, tag_languages
 from staylens.llm.page_template import extract_main_text, main_text
 from staylens.llm.quality_rules import Bound, score_quality, tree_rules
@@ -52,6 +54,32 @@ def test_longest_rule_and_host_reputation_decide(spark):
     assert host_reputation(spark.createDataFrame([], "host string, good boolean")).count() == 0
 
 
+def test_neighbours_under_a_two_part_suffix_share_nothing(spark):
+    rows = [("a.example.co.uk", False)] * 200 + [("b.other.co.uk", None), ("b.example.co.uk", None)] + [(f"good{i}.uk", True) for i in range(50)]
+    found = {r.host: r.mean for r in host_reputation(spark.createDataFrame(rows, "host string, good boolean")).collect()}
+    assert found["b.example.co.uk"] < found["b.other.co.uk"]
+    as_one = {r.host: r.mean for r in host_reputation(spark.createDataFrame(rows, "host string, good boolean"), two_part_suffixes=[]).collect()}
+    assert as_one["b.example.co.uk"] == as_one["b.other.co.uk"]
+
+
+def test_labels_reach_only_the_page_of_their_document(spark):
+    urls = ["http://a/en/12", "http://a/en/12/?x=1", "http://a/en/12.html#t", "http://a/en/12-a", "http://a/en/" + "12" * 11, "http://a/en/12/13", None]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id int, url string")
+    labels = spark.createDataFrame([(12, 1, 0), (121212121212121212, 1, 0)], "doc_id long, quality int, toxic int")
+    assert sorted(r.page_id for r in page_outcomes(pages, labels).collect()) == [0, 1, 2]
+
+
+def test_words_with_combining_marks_are_learnt(spark):
+    # Made up from frequent words.
+    hindi = "यह एक किताब है और मैं हिंदी में पढ़ता हूँ वह घर पर नहीं है".split()
+    english = "this is a book and i read it in english she was not at home".split()
+    pick = random.Random(3)
+    rows = [(i, " ".join(pick.choices(words, k=12)), lang) for i in range(120) for words, lang in [((hindi, "hi"), (english, "en"))[i % 2]]]
+    docs = spark.createDataFrame([*rows, (900, "किताब में", None)], "doc_id long, text string, lang string")
+    found = {r.doc_id: r.lang_pred for r in tag_languages(docs, docs.where("doc_id < 60")).collect()}
+    assert found[900] == "hi" and all(found[i] == lang for i, _, lang in rows)
+
+
 def test_forward_backward_matches_all_labelings():
     rng = np.random.default_rng(2)
     lengths, n = np.array([1, 4, 3]), 3
@@ -179,3 +207,37 @@ def test_notices_beside_paragraphs_and_labels_of_items_are_template(spark):
         rows.append((i, f"http://a.example/{i}", html))
     found = {r.page_id: r.text for r in extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
     assert found[1] == "Start of 1 End of 1 Opinion 0 of reader 1 Opinion 1 of reader 1"
+
+
+@pytest.mark.parametrize("html, text", [
+    ("<article><p>Story<section id=comments><header><h3>3 comments</h3></header><p>Nice</section></article>", "Story"),
+    ("<article>Story</article><aside><article>Other story</article></aside>", "Story"),
+    ("<article>Story</article><section id=comments><article>I agree</article></section>", "Story"),
+    ("<article>Story</article><div class=related><article>Other story</article></div>", "Story"),
+    ("<p title=it's>One</p><p>Two isn't lost</p>", "One Two isn't lost"),
+    ("<div class='content has-sidebar'>Text</div><div class='site-footer'>no</div>", "Text"),
+    ("<article><div class='long-form'>Text</div><div class='share-price'>$5</div></article>", "Text $5"),
+    ("<form><article><header><h1>Title</h1>by X</header>Text</article></form>", "Title Text"),
+    ("<aside><article>Only a teaser</article></aside><p>Text</p>", "Text"),
+])
+def test_what_counts_as_the_article(html, text):
+    # Made up: forms of pages in which names and nesting mislead.
+    assert main_text(html, set()) == text
+
+
+@pytest.mark.parametrize("page", ["<div>" * 60_000 + "</p>" * 60_000, "<!" * 200_000, "<b>" * 60_000 + "</i>" * 60_000, "<p a='" * 60_000, "<script" * 60_000])
+def test_time_grows_with_the_page(page):
+    start = time.perf_counter()
+    main_text(page, set())
+    assert time.perf_counter() - start < 10
+
+
+def test_a_sentence_that_all_articles_quote_is_kept(spark):
+    # Made up: twelve articles with one sentence in common, at different places, and a notice at the end.
+    rows = []
+    for i in range(12):
+        texts = [f"Part {n} of story {i}" for n in range(i % 5 + 3)]
+        texts.insert(1 + i % 3, "As the saying goes")
+        rows.append((i, f"http://a.example/{i}", "<article>" + "".join(f"<p>{t}" for t in [*texts, "All rights kept"]) + "</article>"))
+    found = {r.page_id: r.text for r in extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert all(found[i].count("As the saying goes") == 1 and "rights" not in found[i] for i in range(12))
