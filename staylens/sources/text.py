@@ -216,11 +216,16 @@ def read_listing_names(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_labelled_text(spark: SparkSession, path: str) -> DataFrame:
-    """Read 'label<TAB>text' training lines; each line, repeats included, is its own document."""
-    lines = spark.read.text(path)
+    """Read 'label<TAB>text' training lines; each line, repeats included, is its own document.
+
+    ``doc_id`` comes from the line and its number among equal lines, so it stays the same
+    however the files are split.
+    """
+    lines = spark.read.text(path).groupBy("value").count()
+    copies = lines.select("value", F.explode(F.sequence(F.lit(1), F.col("count"))).alias("copy"))
     parts = F.split(F.col("value"), "\t", 2)
-    return lines.select(
-        F.monotonically_increasing_id().alias("doc_id"),
+    return copies.select(
+        F.xxhash64("value", "copy").alias("doc_id"),
         F.get(parts, 0).try_cast("int").alias("label"),
         F.get(parts, 1).alias("text"),
     )

@@ -7,6 +7,7 @@ import os
 
 from staylens.plans.common import Workspace
 from staylens.plans.dump_jobs import run_calendar_load, run_rating_load
+from staylens.sources.text import read_labelled_text
 
 HEADER = "listing_id,date,available,price"
 
@@ -47,3 +48,13 @@ def test_rating_files(spark, scratch):
     assert sorted(tuple(row) for row in found) == [(2, 3, 10.0, 0, None), *[(big, 1, 7.0, 80, name)] * 2]
     rejects = spark.read.parquet(ws.path("rejects", "rating_files")).select("reason").collect()
     assert sorted(row.reason for row in rejects) == ["id", "price", "rating", "rating", "rating", "unreadable", "unreadable"]
+
+
+def test_ids_of_training_lines_do_not_depend_on_the_files(spark, scratch):
+    lines = ["1\tgood\tstay", "0\tbad", "1\tgood\tstay", "x\t", "no tab"]
+    write(f"{scratch}/one", "a.txt", "\n".join(lines))
+    for i, line in enumerate(reversed(lines)):
+        write(f"{scratch}/many", f"{i}.txt", line + "\n")
+    one, many = (sorted(map(tuple, read_labelled_text(spark, f"{scratch}/{name}").collect())) for name in ("one", "many"))
+    assert one == many and len({doc_id for doc_id, _, _ in one}) == 5
+    assert sorted((str(label), str(text)) for _, label, text in one) == [("0", "bad"), ("1", "good\tstay"), ("1", "good\tstay"), ("None", ""), ("None", "None")]
