@@ -114,18 +114,20 @@ def near_duplicates(
     ``component_id`` is the smallest id that links reach. Each different fingerprint
     is compared once, however many documents have it. Null and empty texts have
     fingerprint zero and are linked like any other. Repeated rows are all returned.
+    Rows without an id link others too, and get the smallest id of their group, if any.
     Other columns are ignored.
     """
     rows = docs.select(F.col(doc_id).alias("doc_id"), F.encode(F.col(text), "UTF-8").alias("text"))
     printed = stored(add_fingerprints(rows, shingle, seed), "fingerprints")
     prints = stored(printed.groupBy("bits").agg(F.min("doc_id").alias("least")), "different-fingerprints")
     links = stored(near_pairs(prints.select("bits"), max_bits), "near-fingerprints")
-    a, b = (prints.select(F.col("bits").alias(c), F.col("least").alias(f"{c}_least")) for c in "ab")
-    edges = links.distinct().join(a, "a").join(b, "b").select(F.col("a_least").alias("a"), F.col("b_least").alias("b"))
-    components = connected_components(edges)
-    groups = prints.join(components, prints["least"] == components["node"], "left").select(
-        "bits", F.coalesce("component", "least").alias("component_id")
-    )
+    # Links join fingerprints, not ids: a document without an id still connects its neighbours.
+    found = connected_components(links)
+    components = found.union(found.select("component", "component").distinct())
+    linked = prints.join(components, prints["bits"] == components["node"]).select("bits", "least", "component")
+    least = linked.groupBy("component").agg(F.min("least").alias("component_id"))
+    reached = linked.join(least, "component").select("bits", "component_id")
+    groups = prints.join(reached, "bits", "left").select("bits", F.coalesce("component_id", "least").alias("component_id"))
     return printed.join(groups, "bits").select(
         "doc_id", F.lower(F.lpad(F.hex("bits"), 16, "0")).alias("fingerprint"), "component_id"
     )
