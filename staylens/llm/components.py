@@ -26,9 +26,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """The least node reachable from each node: (``node``, ``component``), from edges (``a``, ``b``).
 
     A component's least node itself, nodes that have no edge to another node, and
-    edges with a null end are left out. Every round re-links neighbours to the least node around them, which about
-    halves the distance to it; the rounds end when no link changes. Neighbours are
-    aggregated, never collected, so a node may have any number of them.
+    edges with a null end are left out. Every round re-links neighbours to the least
+    node around them, which about halves the distance to it; the rounds end when no
+    link changes. Neighbours are aggregated, never collected, so a node may have any
+    number of them.
     """
     links = stored(
         edges.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "links"

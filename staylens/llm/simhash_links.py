@@ -128,6 +128,8 @@ def near_duplicates(
     least = linked.groupBy("component").agg(F.min("least").alias("component_id"))
     reached = linked.join(least, "component").select("bits", "component_id")
     groups = prints.join(reached, "bits", "left").select("bits", F.coalesce("component_id", "least").alias("component_id"))
+    # Stored, so that Spark knows their size before it shuffles the documents, many of which may share a fingerprint.
+    groups = stored(groups, "fingerprint-groups")
     return printed.join(groups, "bits").select(
         "doc_id", F.lower(F.lpad(F.hex("bits"), 16, "0")).alias("fingerprint"), "component_id"
     )
