@@ -117,22 +117,77 @@ def classify_reviews(reviews: DataFrame, model: DataFrame, stop_words: list[str]
     docs = distinct_reviews(reviews)
     exploded = docs.select("review_id", "listing_id", F.explode_outer(tokens("comments", stop_words)).alias("term"))
     tf = exploded.groupBy("review_id", "listing_id", "term").agg(F.count("term").alias("tf"))
-    scored = tf.join(model, "term", "left")
+    return score_documents(tf, model, ["review_id", "listing_id"])
+
+
+def score_documents(tf: DataFrame, model: DataFrame, ids: list[str], on: list[str] | None = None) -> DataFrame:
+    """(ids…, label, score_positive, score_negative) from the term counts of documents.
+
+    A document without known terms needs a row with a null term. ``on`` are the
+    columns that ``tf`` and ``model`` share (default: the term).
+    """
+    scored = tf.join(model, on or ["term"], "left")
     w = F.sqrt("tf") * F.col("idf")
-    sums = scored.groupBy("review_id", "listing_id").agg(
+    sums = scored.groupBy(*ids).agg(
         F.coalesce(F.sum(w * F.col("lw_pos")), F.lit(0.0)).alias("score_positive"),
         F.coalesce(F.sum(w * F.col("lw_neg")), F.lit(0.0)).alias("score_negative"),
         # Known terms without a weight for a label: the training text had no such label.
         F.count("lw_pos").alias("n_pos"), F.count("lw_neg").alias("n_neg"),
     )
     positive = (F.col("n_pos") > 0) & ((F.col("n_neg") == 0) | (F.col("score_positive") > F.col("score_negative")))
-    return sums.select(
-        "review_id",
-        "listing_id",
-        F.when(positive, F.lit(1)).otherwise(F.lit(0)).alias("label"),
-        "score_positive",
-        "score_negative",
+    return sums.select(*ids, F.when(positive, F.lit(1)).otherwise(F.lit(0)).alias("label"), "score_positive", "score_negative")
+
+
+def held_out_models(docs: DataFrame, tf: DataFrame, folds: int) -> DataFrame:
+    """(fold, term, idf, lw_neg, lw_pos): for each fold, the model trained on the documents of all others.
+
+    ``docs`` has (fold, label), ``tf`` has (fold, label, term, tf). The corpus is summed
+    once by term, label and fold; each model adds up the sums of the other folds.
+    """
+    def others() -> F.Column:
+        return F.explode(F.array(*[F.when(F.col("fold") != f, F.lit(f)) for f in range(folds)])).alias("held_out")
+
+    # One row per fold.
+    sizes = docs.groupBy("fold", "label").agg(F.count(F.lit(1)).alias("n")).select("label", "n", others()).groupBy("held_out").agg(
+        F.sum("n").alias("n_docs"), *[F.max(F.col("label") == c).alias(f"has_{c}") for c in (0, 1)]
+    )
+    parts = tf.groupBy("term", "label", "fold").agg(
+        F.sum("tf").alias("total_tf"), F.count(F.lit(1)).alias("df"), F.sum(F.sqrt("tf")).alias("root")
     )
+    terms = parts.select("term", "label", "total_tf", "df", "root", others()).where("held_out IS NOT NULL").groupBy("held_out", "term").agg(
+        F.sum("total_tf").alias("total_tf"), F.sum("df").alias("df"),
+        *[F.coalesce(F.sum(F.when(F.col("label") == c, F.col("root"))), F.lit(0.0)).alias(f"root_{c}") for c in (0, 1)],
+    )
+    most = F.lit(Decimal(str(MAX_DF_FRACTION))) * F.col("n_docs")  # decimal, so that 99 of 100 is exact
+    kept = terms.join(F.broadcast(sizes), "held_out").where((F.col("total_tf") >= MIN_TOTAL_TF) & (F.col("df") <= most))
+    weighted = kept.withColumn("idf", F.lit(1.0) + F.log(F.col("n_docs").cast("double") / (F.col("df") + 1)))
+    totals = weighted.groupBy("held_out").agg(
+        F.count(F.lit(1)).alias("v"), *[F.sum(F.col("idf") * F.col(f"root_{c}")).alias(f"w_{c}") for c in (0, 1)]
+    )
+
+    def log_weight(c: int) -> F.Column:
+        share = (F.col("idf") * F.col(f"root_{c}") + 1.0) / (F.col(f"w_{c}") + F.col("v"))
+        return F.when(F.col(f"has_{c}"), F.log(share))
+
+    return weighted.join(F.broadcast(totals), "held_out").select(
+        F.col("held_out").alias("fold"), "term", "idf", log_weight(0).alias("lw_neg"), log_weight(1).alias("lw_pos")
+    )
+
+
+def held_out_confusion(labelled: DataFrame, folds: int = 5) -> DataFrame:
+    """(label, predicted, n_docs): documents by true label and the label a model gives that has not seen their fold.
+
+    A document's fold is the length of its text modulo ``folds``, so equal texts are
+    never on both sides. All four pairs of labels have a row.
+    """
+    docs = training_documents(labelled).withColumn("fold", F.char_length("text") % folds)
+    words = docs.select("doc_id", "label", "fold", F.explode_outer(tokens("text")).alias("term"))
+    tf = words.groupBy("doc_id", "label", "fold", "term").agg(F.count("term").alias("tf"))
+    models = held_out_models(docs, tf.where("term IS NOT NULL"), folds)
+    scored = score_documents(tf.withColumnRenamed("label", "truth"), models, ["doc_id", "truth"], ["fold", "term"])
+    counts = scored.groupBy(F.col("truth").alias("label"), F.col("label").alias("predicted")).agg(F.count(F.lit(1)).alias("n_docs"))
+    pairs = labelled.sparkSession.createDataFrame([(a, b) for a in (0, 1) for b in (0, 1)], "label int, predicted int")
+    return pairs.join(counts, ["label", "predicted"], "left").fillna(0, ["n_docs"])
 
 
 def positive_share(labels: DataFrame, compat: bool = False) -> DataFrame:

@@ -118,6 +118,14 @@ def run_top_reviewers(reviews: DataFrame, ws: Workspace, k: int = 20) -> DataFra
     return result
 
 
+def run_city_metrics(listings: DataFrame, calendar: DataFrame, reviews: DataFrame, ws: Workspace) -> DataFrame:
+    """Bring the four metrics of the city-metrics table up to date and return the whole table."""
+    run_price_metrics(listings, ws)
+    run_occupancy_trend(calendar, ws)
+    run_top_reviewers(reviews, ws)
+    return read_city_metrics(listings.sparkSession, ws.metrics)
+
+
 def run_price_histogram(listings: DataFrame, ws: Workspace) -> DataFrame:
     """Listings per exact price and city, written as headerless tab-separated text."""
     hist = M.price_histogram(priced_current_listings(listings))
@@ -261,12 +269,8 @@ def city_metrics_table(spark: SparkSession, data_dir: str) -> DataFrame:
     Each job replaces only its own metric for the cities it covers, so
     reruns leave the table unchanged and no stale label survives.
     """
-    ws = Workspace(spark, data_dir)
-    listings = read_table(spark, data_dir, "listings")
-    run_price_metrics(listings, ws)
-    run_occupancy_trend(read_table(spark, data_dir, "calendar"), ws)
-    run_top_reviewers(read_table(spark, data_dir, "reviews"), ws)
-    return read_city_metrics(spark, ws.metrics)
+    listings, calendar, reviews = (read_table(spark, data_dir, name) for name in ("listings", "calendar", "reviews"))
+    return run_city_metrics(listings, calendar, reviews, Workspace(spark, data_dir))
 
 
 def dashboard_export_job(spark: SparkSession, data_dir: str) -> DataFrame:

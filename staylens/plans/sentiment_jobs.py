@@ -9,7 +9,7 @@ from staylens.operators import sentiment as S
 from staylens.operators.listings import current_listings, with_price
 from staylens.operators.market import neighbourhood_vibe
 from staylens.plans.common import Workspace, store_at, write_and_read
-from staylens.plans.sql_common import PRICED_LISTINGS, REVIEW_LABELS, REVIEW_TF, SENTIMENT_MODEL, with_ctes
+from staylens.plans.sql_common import PRICED_LISTINGS, REVIEW_LABELS, REVIEW_TF, SENTIMENT_MODEL, tokens_sql, with_ctes
 from staylens.sources.storage import input_stamp, is_committed
 from staylens.sources.tables import read_table
 from staylens.sources.text import write_delimited
@@ -82,6 +82,13 @@ def sentiment_model_training_job(spark: SparkSession, data_dir: str) -> DataFram
     )
 
 
+def sentiment_model_evaluation_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the sentiment model labels text that it was not trained on: documents by true and predicted label."""
+    ws = Workspace(spark, data_dir)
+    found = S.held_out_confusion(read_table(spark, data_dir, "labelled_reviews"))
+    return write_and_read(found, ws.path("results", "sentiment_evaluation"))
+
+
 def training_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Vocabulary of the training corpus with its frequencies."""
     labelled = read_table(spark, data_dir, "labelled_reviews")
@@ -144,6 +151,41 @@ SENTIMENT_WEIGHTS_SQL = with_ctes(SENTIMENT_MODEL) + """
 SELECT w.label, w.term, v.df, v.n_docs, round(w.log_weight, 9) AS log_weight
 FROM weights w JOIN vocabulary v USING (term)"""
 
+HELD_OUT_LABELS_SQL = f"""
+WITH docs AS MATERIALIZED (
+  SELECT row_number() OVER () AS doc, label, text, length(text) % 5 AS fold
+  FROM labelled_reviews WHERE label IN (0, 1) AND text IS NOT NULL
+),
+tf AS MATERIALIZED (
+  SELECT doc, label, fold, term, count(*) AS tf
+  FROM (SELECT doc, label, fold, unnest({tokens_sql('text')}) AS term FROM docs) GROUP BY ALL
+),
+folds AS (
+  SELECT f.fold, count(*) AS n FROM (SELECT DISTINCT fold FROM docs) f JOIN docs d ON d.fold <> f.fold GROUP BY f.fold
+),
+vocabulary AS (
+  SELECT f.fold, t.term, 1 + ln(CAST(n AS DOUBLE) / (count(*) + 1)) AS idf
+  FROM folds f JOIN tf t ON t.fold <> f.fold GROUP BY f.fold, n, t.term HAVING sum(tf) >= 2 AND count(*) <= 0.99 * n
+),
+present AS (SELECT DISTINCT f.fold, d.label FROM folds f JOIN docs d ON d.fold <> f.fold),
+sums AS (
+  SELECT v.fold, v.term, p.label, v.idf, coalesce(sum(sqrt(t.tf) * v.idf), 0) AS w
+  FROM vocabulary v JOIN present p USING (fold)
+  LEFT JOIN tf t ON t.term = v.term AND t.fold <> v.fold AND t.label = p.label GROUP BY ALL
+),
+weights AS (SELECT *, ln((w + 1) / (sum(w) OVER (PARTITION BY fold, label) + count(*) OVER (PARTITION BY fold, label))) AS lw FROM sums),
+scores AS (
+  SELECT t.doc, sum(sqrt(tf) * idf * lw) FILTER (w.label = 1) AS sp, sum(sqrt(tf) * idf * lw) FILTER (w.label = 0) AS sn
+  FROM tf t JOIN weights w ON w.fold = t.fold AND w.term = t.term GROUP BY t.doc
+),
+labelled AS (
+  SELECT label, CASE WHEN sp IS NOT NULL AND (sn IS NULL OR sp > sn) THEN 1 ELSE 0 END AS predicted
+  FROM docs LEFT JOIN scores USING (doc)
+)
+SELECT CAST(a.x AS INTEGER) AS label, CAST(b.x AS INTEGER) AS predicted,
+       (SELECT count(*) FROM labelled WHERE label = a.x AND predicted = b.x) AS n_docs
+FROM range(2) a(x), range(2) b(x)"""
+
 TRAINING_VOCABULARY_SQL = with_ctes(SENTIMENT_MODEL) + """
 SELECT term, total_tf, df, n_docs, round(idf, 9) AS idf FROM vocabulary"""
 
