@@ -8,6 +8,7 @@ shared file system every executor can reach.
 from __future__ import annotations
 
 import hashlib
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -48,13 +49,22 @@ def child_folders(spark: SparkSession, path: str) -> list[str]:
 
 
 def input_stamp(df: DataFrame) -> str:
-    """A name for the files behind ``df``: it changes when a file is added, removed or rewritten."""
-    spark, found = df.sparkSession, []
-    for name in sorted(df.inputFiles()):
-        fs, path = _fs_path(spark, name)
-        status = fs.getFileStatus(path)
-        found.append(f"{name} {status.getLen()} {status.getModificationTime()}")
-    return hashlib.sha1("\n".join(found).encode("utf-8")).hexdigest()[:16]
+    """A name for the files behind ``df``: it changes when a file is added, removed or rewritten.
+
+    Each folder is listed once, however many files it holds.
+    """
+    spark, folders = df.sparkSession, {}
+    for name in df.inputFiles():
+        folder, file = name.rsplit("/", 1)
+        folders.setdefault(folder, set()).add(unquote(file))
+    found = []
+    for folder, files in sorted(folders.items()):
+        fs, path = _fs_path(spark, unquote(folder))
+        for status in fs.listStatus(path):
+            file = status.getPath().getName()
+            if file in files:
+                found.append(f"{folder}/{file} {status.getLen()} {status.getModificationTime()}")
+    return hashlib.sha1("\n".join(sorted(found)).encode("utf-8")).hexdigest()[:16]
 
 
 def shared_root(spark: SparkSession) -> str:

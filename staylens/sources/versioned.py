@@ -8,6 +8,8 @@ committed one (a version counts only once its _SUCCESS marker exists).
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from staylens.sources.storage import child_folders, is_committed, join
@@ -15,30 +17,35 @@ from staylens.sources.storage import child_folders, is_committed, join
 _PREFIX = "v="
 
 
-def versions(spark: SparkSession, root: str) -> list[int]:
-    """Committed version numbers under ``root``, ascending."""
+def _committed(spark: SparkSession, root: str) -> list[tuple[int, str]]:
+    """(number, folder) of the committed versions under ``root``, oldest first."""
     out = []
     for name in child_folders(spark, root):
-        if name.startswith(_PREFIX) and name[len(_PREFIX):].isdigit():
-            if is_committed(spark, join(root, name)):
-                out.append(int(name[len(_PREFIX):]))
+        number = name.removeprefix(_PREFIX).split("-")[0]
+        if name.startswith(_PREFIX) and number.isdigit() and is_committed(spark, join(root, name)):
+            out.append((int(number), name))
     return sorted(out)
 
 
-def version_path(root: str, version: int) -> str:
-    return join(root, f"{_PREFIX}{version:08d}")
+def versions(spark: SparkSession, root: str) -> list[int]:
+    """Committed version numbers under ``root``, ascending."""
+    return [number for number, _ in _committed(spark, root)]
 
 
 def latest(spark: SparkSession, root: str) -> DataFrame | None:
     """The latest committed version, or None when the table has none."""
-    vs = versions(spark, root)
-    return spark.read.parquet(version_path(root, vs[-1])) if vs else None
+    found = _committed(spark, root)
+    return spark.read.parquet(join(root, found[-1][1])) if found else None
 
 
 def write_next(df: DataFrame, root: str) -> DataFrame:
-    """Write ``df`` as the next version of the table at ``root`` and return the stored rows."""
+    """Write ``df`` as the next version of the table at ``root`` and return the stored rows.
+
+    Every run writes a folder of its own. Two runs at once may take the same number;
+    neither overwrites the other, and one of the two then counts as the latest.
+    """
     spark = df.sparkSession
     vs = versions(spark, root)
-    path = version_path(root, (vs[-1] + 1) if vs else 1)
-    df.write.mode("overwrite").parquet(path)
+    path = join(root, f"{_PREFIX}{(vs[-1] + 1) if vs else 1:08d}-{uuid.uuid4().hex}")
+    df.write.parquet(path)
     return spark.read.parquet(path)
