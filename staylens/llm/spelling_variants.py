@@ -117,9 +117,10 @@ def near_words(words: DataFrame, most_words: int = 20) -> DataFrame:
             yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(list(chain.from_iterable(lists)), pa.int64())], ["id", "list"])
 
     lists = words.select("id", "word").mapInArrow(listed, "id long, list long")
-    met = lists.join(lists.withColumnRenamed("id", "other"), "list").where("id < other").select("id", "other").distinct()
+    # Spark takes the lists for as small as the words' file and would send them all through its driver; so merge.
+    met = lists.join(lists.withColumnRenamed("id", "other").hint("merge"), "list").where("id < other").select("id", "other").distinct()
     others = words.select(F.col("id").alias("other"), F.col("word").alias("near"), F.col("n").alias("near_n"))
-    pairs = met.join(words, "id").join(others, "other").where(F.levenshtein("word", "near", 1) == 1)
+    pairs = met.join(words.hint("merge"), "id").join(others.hint("merge"), "other").where(F.levenshtein("word", "near", 1) == 1)
     turned = F.struct(F.col("near").alias("word"), F.col("near_n").alias("n"), F.col("word").alias("near"), F.col("n").alias("near_n"))
     return pairs.select(F.inline(F.array(F.struct("word", "n", "near", "near_n"), turned)))
 
@@ -132,9 +133,9 @@ def with_roots(forms: DataFrame) -> DataFrame:
     ways = stored(forms.where("form is not null").select("word", F.col("form").alias("root")), "forms")
     while True:
         further = ways.select(F.col("word").alias("root"), F.col("root").alias("next"))
-        ways = stored(ways.join(further, "root", "left").select("word", F.coalesce("next", "root").alias("root"), F.col("next").isNotNull().alias("moved")), "roots")
+        ways = stored(ways.join(further.hint("merge"), "root", "left").select("word", F.coalesce("next", "root").alias("root"), F.col("next").isNotNull().alias("moved")), "roots")
         if ways.where("moved").isEmpty():
-            return forms.join(ways.select("word", "root"), "word", "left").withColumn("root", F.coalesce("root", "word"))
+            return forms.join(ways.select("word", "root").hint("merge"), "word", "left").withColumn("root", F.coalesce("root", "word"))
         ways = ways.drop("moved")
 
 
@@ -155,7 +156,7 @@ def spelling_variants(docs: DataFrame, least_letters: int = 6, least_count: int
     best = near_words(words).groupBy("word").agg(F.count(F.lit(1)).alias("n_near"), F.min(F.struct(-F.col("near_n"), "near")).alias("best"))
     best = best.select("word", "n_near", F.col("best.near").alias("form"), (-F.col("best.col1")).alias("form_n"))
     usual = F.col("form_n") >= times_as_frequent * F.col("n")
-    forms = words.join(best, "word", "left").select(
+    forms = words.join(best.hint("merge"), "word", "left").select(
         "word", "n", F.coalesce("n_near", F.lit(0)).alias("n_near"), F.when(usual, F.col("form")).alias("form"), F.when(usual, F.col("form_n")).alias("form_n")
     )
     return with_roots(stored(forms, "spellings")).select("word", "form", "root", "n", "n_near", "form_n")

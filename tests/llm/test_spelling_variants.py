@@ -84,3 +84,10 @@ def test_texts_without_words(spark):
     long_run = "x" * 100_000
     found = spelling_variants(spark.createDataFrame([(long_run,)] * 5, "text string")).collect()
     assert [(row.word == long_run, row.n, row.root == long_run) for row in found] == [(True, 5, True)]
+
+
+def test_word_lists_are_not_sent_through_the_driver(spark):
+    words = spark.createDataFrame([("letter", 9), ("lettre", 2), ("latter", 1)], "word string, n long")
+    pairs = near_words(words)
+    assert {(row.word, row.near) for row in pairs.collect()} == {("letter", "latter"), ("latter", "letter")}
+    assert "Broadcast" not in pairs._jdf.queryExecution().executedPlan().toString()
