@@ -181,8 +181,8 @@ def start_reply_stream(stream: DataFrame, answers: DataFrame, replies_path: str,
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         marked = MSG.mark_requests(batch)
-        valid = marked.where(F.col("reason").isNull()).select("partition", "offset", "key", "ts", "value")
-        out = REC.replies(valid, REC.recommend(valid, answers))
+        valid = marked.where(F.col("reason").isNull()).select("partition", "offset", "key", "value")
+        out = REC.answered(valid, answers)
         out.write.mode("overwrite").parquet(join(replies_path, f"batch_id={batch_id}"))
         marked.where(F.col("reason").isNotNull()).select("partition", "offset", "ts", "key", "value", "reason") \
             .write.mode("overwrite").parquet(join(quarantine_path, f"batch_id={batch_id}"))
