@@ -9,12 +9,13 @@ Training (labelled text):
 Scoring a review: score(c) = Σ_t w(d,t) · lw(c,t) over its known terms, no
 class prior; label 1 only when its score is strictly higher (ties go to 0).
 
-Everything is a DataFrame: the corpus is exploded into (document, term) rows
-and counted by Spark; the model is a table of one row per term.
+Everything is a DataFrame: the terms of each document are counted within its row
+and then become (document, term) rows; the model is a table of one row per term.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from decimal import ROUND_FLOOR, Decimal
 
 from pyspark.sql import DataFrame
@@ -33,9 +34,27 @@ def training_documents(labelled: DataFrame) -> DataFrame:
 
 
 def term_counts(docs: DataFrame, ids: list[str], text: str, stop_words: list[str] | None = None) -> DataFrame:
-    """(ids…, term, tf) for every term occurring in each document's text."""
-    exploded = docs.select(*ids, F.explode(tokens(text, stop_words)).alias("term"))
-    return exploded.groupBy(*ids, "term").agg(F.count(F.lit(1)).alias("tf"))
+    """(ids…, term, tf) for every term occurring in each document's text; each row is a document."""
+    return term_counts_or_null(docs, ids, text, stop_words).where("term IS NOT NULL")
+
+
+def term_counts_or_null(docs: DataFrame, ids: list[str], text: str, stop_words: list[str] | None = None) -> DataFrame:
+    """As ``term_counts``, but a document without terms keeps one row, with a null term.
+
+    A document is counted within its row, as runs of equal words, so a task never holds
+    the terms of more than one document.
+    """
+    def let(value: F.Column, use: Callable[[F.Column], F.Column]) -> F.Column:
+        """``use(value)``, with ``value`` computed once however often it is used."""
+        return F.get(F.transform(F.array(value), use), F.lit(0))
+
+    def counted(words: F.Column) -> F.Column:
+        starts = F.array_compact(F.transform(words, lambda word, i: F.when((i == 0) | (word != F.get(words, i - 1)), i)))
+        return let(starts, lambda at: F.transform(at, lambda start, k: F.struct(
+            F.get(words, start).alias("term"), (F.coalesce(F.get(at, k + 1), F.size(words)) - start).cast("bigint").alias("tf")
+        )))
+
+    return docs.select(*ids, F.inline_outer(let(F.sort_array(tokens(text, stop_words)), counted)))
 
 
 def build_vocabulary(tf: DataFrame, n_docs: int, min_total: int = MIN_TOTAL_TF,
@@ -102,9 +121,8 @@ def distinct_reviews(reviews: DataFrame) -> DataFrame:
 def review_term_counts(reviews: DataFrame, stop_words: list[str] | None = None) -> DataFrame:
     """(review_id, listing_id, term, tf) of distinct reviews.
 
-    After the de-duplication shuffle the rows are partitioned by review_id,
-    which already clusters (review_id, listing_id, term), so counting adds no
-    second shuffle.
+    Each review is counted within its row, so counting adds no shuffle to that of
+    the de-duplication.
     """
     return term_counts(distinct_reviews(reviews), ["review_id", "listing_id"], "comments", stop_words)
 
@@ -114,9 +132,7 @@ def classify_reviews(reviews: DataFrame, model: DataFrame, stop_words: list[str]
 
     Reviews without known terms (null, empty or unknown text) score 0 and get label 0.
     """
-    docs = distinct_reviews(reviews)
-    exploded = docs.select("review_id", "listing_id", F.explode_outer(tokens("comments", stop_words)).alias("term"))
-    tf = exploded.groupBy("review_id", "listing_id", "term").agg(F.count("term").alias("tf"))
+    tf = term_counts_or_null(distinct_reviews(reviews), ["review_id", "listing_id"], "comments", stop_words)
     return score_documents(tf, model, ["review_id", "listing_id"])
 
 
@@ -181,8 +197,7 @@ def held_out_confusion(labelled: DataFrame, folds: int = 5) -> DataFrame:
     never on both sides. All four pairs of labels have a row.
     """
     docs = training_documents(labelled).withColumn("fold", F.char_length("text") % folds)
-    words = docs.select("doc_id", "label", "fold", F.explode_outer(tokens("text")).alias("term"))
-    tf = words.groupBy("doc_id", "label", "fold", "term").agg(F.count("term").alias("tf"))
+    tf = term_counts_or_null(docs, ["doc_id", "label", "fold"], "text")
     models = held_out_models(docs, tf.where("term IS NOT NULL"), folds)
     scored = score_documents(tf.withColumnRenamed("label", "truth"), models, ["doc_id", "truth"], ["fold", "term"])
     counts = scored.groupBy(F.col("truth").alias("label"), F.col("label").alias("predicted")).agg(F.count(F.lit(1)).alias("n_docs"))

@@ -74,3 +74,10 @@ def test_saved_sentiment_model_scores_identically(spark, scratch):
     a = sorted(tuple(r) for r in S.classify_reviews(reviews, trained.terms()).collect())
     b = sorted(tuple(r) for r in S.classify_reviews(reviews, loaded.terms()).collect())
     assert len(a) > 0 and a == b
+
+
+def test_terms_are_counted_within_each_document(spark):
+    docs = spark.createDataFrame([(1, "b a b"), (2, None), (3, "B. b")], "doc_id int, text string")
+    counts = S.term_counts(docs, ["doc_id"], "text", [])
+    assert sorted(map(tuple, counts.collect())) == [(1, "a", 1), (1, "b", 2), (3, "b", 2)]
+    assert "Aggregate" not in counts._jdf.queryExecution().executedPlan().toString()
