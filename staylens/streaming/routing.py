@@ -8,7 +8,9 @@ dated far into the future makes nobody else's request expire.
 
 from __future__ import annotations
 
+from bisect import bisect_right
 from collections.abc import Iterator
+from itertools import pairwise
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -25,6 +27,7 @@ SIX_HOURS_MS = 6 * 3600 * 1000
 CLOCK_DIFFERENCE = "1 hour"
 ORDER = ["micros", "kind", "partition", "offset"]
 MATCHED = "key string, request_partition int, request_offset bigint, reply_partition int, reply_offset bigint, value string"
+MATCHED_COLUMNS = [column.split()[0] for column in MATCHED.split(", ")]
 
 
 def match_replies(events: DataFrame, timeout_ms: int = SIX_HOURS_MS) -> DataFrame:
@@ -43,23 +46,24 @@ def match_replies(events: DataFrame, timeout_ms: int = SIX_HOURS_MS) -> DataFram
         if state.hasTimedOut:
             state.remove()
             return
-        now = pd.concat(frames)
-        arrived = int(now.arrived.max())
+        # Most keys have a few events, for which plain tuples are many times faster than frames.
+        values, arrived = {}, 0
+        for frame in frames:
+            arrived = max(arrived, int(frame["arrived"].max()))
+            for event, value in zip(zip(*(frame[part].tolist() for part in ORDER)), frame["value"].tolist()):
+                values.setdefault(event, value)
+        events = sorted(values)
         if state.exists:
-            seen = pd.DataFrame([state.get], columns=ORDER)
-            now = pd.concat([seen, now]).drop_duplicates(ORDER).sort_values(ORDER)
-            now = now[(now[ORDER] == seen.iloc[0]).all(axis=1).cummax()]
-        else:
-            now = now.drop_duplicates(ORDER).sort_values(ORDER)
-        before = now[ORDER].shift(fill_value=-1)
-        matched = (now.kind == REPLY) & (before.kind == REQUEST) & (now.micros - before.micros <= timeout_ms * 1000)
-        state.update(tuple(int(part) for part in now[ORDER].iloc[-1]))
+            seen = tuple(state.get)
+            events = [seen, *events[bisect_right(events, seen):]]
+        state.update(events[-1])
         state.setTimeoutTimestamp(arrived + timeout_ms)
-        yield pd.DataFrame({
-            "key": key[0],
-            "request_partition": before.partition[matched], "request_offset": before.offset[matched],
-            "reply_partition": now.partition[matched], "reply_offset": now.offset[matched], "value": now.value[matched],
-        })
+        matched = [
+            (key[0], *request[2:], *reply[2:], values[reply]) for request, reply in pairwise(events)
+            if request[1] == REQUEST and reply[1] == REPLY and reply[0] - request[0] <= timeout_ms * 1000
+        ]
+        if matched:
+            yield pd.DataFrame(matched, columns=MATCHED_COLUMNS)
 
     keyed = events.where("key is not null and ts is not null").withColumn("arrival", F.current_timestamp())
     keyed = keyed.withWatermark("arrival", CLOCK_DIFFERENCE).select(
