Review text: stop words are found by a hash lookup

Symptom: sentiment_catalogue_merge spends most of its CPU time on splitting review text into terms.
Evidence: the stage that splits and scores the text takes 21 of 30 CPU seconds, and each word in it was compared with 33 stop words in turn.
Fix: the stop words are a set that Spark looks a word up in; the terms stay the same.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 684 -> 568 s, shuffle 0.80 -> 0.80 GB, spill 0.00 -> 0.00 GB, read 0.98 -> 0.98 GB, longest task 30 -> 24 s, peak JVM execution memory of a task 420 -> 420 MB; at 6 GB of input CPU 3006 -> 2197 s, shuffle 4.93 -> 4.93 GB, spill 0.00 -> 0.00 GB, read 5.71 -> 5.89 GB, longest task 24 -> 23 s, peak JVM execution memory of a task 369 -> 369 MB; with hot keys, at 1 GB of input CPU 669 -> 588 s, shuffle 0.80 -> 0.80 GB, spill 0.00 -> 0.00 GB, read 0.98 -> 0.98 GB, longest task 38 -> 27 s, peak JVM execution memory of a task 420 -> 420 MB.

@@ -24,5 +24,4 @@ def tokens(text: Column | str, stop_words: list[str] | None = None) -> Column:
     stops = STOP_WORDS if stop_words is None else stop_words
     if not stops:
         return words
-    stop_array = F.array(*[F.lit(w) for w in stops])
-    return F.filter(words, lambda w: ~F.array_contains(stop_array, w))
+    return F.filter(words, lambda w: ~w.isin(stops))  # a hash lookup, where array_contains compares with every stop word

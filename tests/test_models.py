@@ -8,6 +8,7 @@ from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.linalg import SparseVector
 from pyspark.sql import functions as F
 
+from staylens.functions.text import tokens
 from staylens.operators import recommend as REC
 from staylens.operators import sentiment as S
 from staylens.operators.dense_index import build_dense_index
@@ -81,3 +82,11 @@ def test_terms_are_counted_within_each_document(spark):
     counts = S.term_counts(docs, ["doc_id"], "text", [])
     assert sorted(map(tuple, counts.collect())) == [(1, "a", 1), (1, "b", 2), (3, "b", 2)]
     assert "Aggregate" not in counts._jdf.queryExecution().executedPlan().toString()
+
+
+def test_stop_words_are_looked_up_and_odd_texts_kept(spark):
+    texts = ["The stay was not that bad", "THE", "", None, "then thens", "it's it"]
+    found = spark.createDataFrame(list(enumerate(texts)), "i int, text string").select("i", tokens("text").alias("words"))
+    assert [row.words for row in found.orderBy("i").collect()] == [["stay", "bad"], [], [], [], ["thens"], ["it's"]]
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert "INSET" in plan and "array_contains" not in plan
