@@ -1,9 +1,12 @@
-"""Helpers shared by the job plans: workspace layout and write-then-read."""
+"""Helpers shared by the job plans: workspace layout, write-then-read and rows kept for several outputs."""
 
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from staylens.sources import versioned
@@ -50,3 +53,16 @@ def store_at(df: DataFrame, path: str, fmt: str = "parquet") -> DataFrame:
     """
     df.write.mode("overwrite").format(fmt).save(path)
     return df.sparkSession.read.format(fmt).load(path)
+
+
+@contextmanager
+def computed_once(df: DataFrame) -> Iterator[DataFrame]:
+    """``df`` for a block that writes several outputs from it: the first one computes its rows, the others reread them.
+
+    They stay on the executors' local disks, so any size fits and no memory is taken from the tasks.
+    """
+    kept = df.persist(StorageLevel.DISK_ONLY)
+    try:
+        yield kept
+    finally:
+        kept.unpersist()

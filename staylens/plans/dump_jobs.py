@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staylens.operators import dumps as D
-from staylens.plans.common import Workspace, store_at
+from staylens.plans.common import Workspace, computed_once, store_at
 from staylens.plans.sql_common import trimmed
 from staylens.sources import records as REC
 from staylens.sources.tables import read_table, table_path
@@ -41,9 +41,9 @@ def run_calendar_load(path: str, ws: Workspace, target: str) -> DataFrame:
 
 def run_rating_load(ratings_path: str, names_path: str, ws: Workspace, target: str) -> DataFrame:
     """Store usable ratings and the listing names as tables of ``target``, quarantine other ratings, and return named ratings."""
-    records = REC.rating_records(ws.spark, ratings_path)
-    records.where("reason is not null").write.mode("overwrite").parquet(ws.path("rejects", "rating_files"))
-    ratings = store_at(records.where("reason is null").select(*REC.RATING_FIELDS), table_path(target, "ratings"))
+    with computed_once(REC.rating_records(ws.spark, ratings_path)) as records:
+        records.where("reason is not null").write.mode("overwrite").parquet(ws.path("rejects", "rating_files"))
+        ratings = store_at(records.where("reason is null").select(*REC.RATING_FIELDS), table_path(target, "ratings"))
     names = store_at(REC.name_records(ws.spark, names_path), table_path(target, "listing_names"))
     return ratings.join(names, "listing_id", "left").select(*REC.RATING_FIELDS, "name")
 

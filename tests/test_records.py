@@ -5,8 +5,11 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+from pyspark.sql import functions as F
+
 from staylens.plans.common import Workspace
 from staylens.plans.dump_jobs import run_calendar_load, run_rating_load
+from staylens.sources import records as REC
 from staylens.sources.text import read_labelled_text
 
 HEADER = "listing_id,date,available,price"
@@ -50,6 +53,30 @@ def test_rating_files(spark, scratch):
     assert sorted(row.reason for row in rejects) == ["id", "price", "rating", "rating", "rating", "unreadable", "unreadable"]
 
 
+def counted(spark, monkeypatch, reader: str):
+    """An accumulator of how many records ``reader`` has parsed."""
+    parsed, read = spark.sparkContext.accumulator(0), getattr(REC, reader)
+
+    def noted(reason):
+        parsed.add(1)
+        return reason
+
+    note = F.udf(noted, "string").asNondeterministic()
+    monkeypatch.setattr(REC, reader, lambda *args: read(*args).withColumn("reason", note("reason")))
+    return parsed
+
+
+def test_rating_files_are_parsed_once(spark, scratch, monkeypatch):
+    write(f"{scratch}/ratings", "a.csv", "1,1,7.0,80\n1,1,7.0,80\n,,,\n2,1,,5\n")
+    write(f"{scratch}/names", "a.csv", "")
+    parsed = counted(spark, monkeypatch, "rating_records")
+    ws = Workspace(spark, scratch, root=f"{scratch}/ws")
+    found = run_rating_load(f"{scratch}/ratings", f"{scratch}/names", ws, f"{scratch}/loaded").collect()
+    assert [tuple(row) for row in found] == [(1, 1, 7.0, 80, None)] * 2
+    assert spark.read.parquet(ws.path("rejects", "rating_files")).count() == 2
+    assert parsed.value == 4
+
+
 def test_ids_of_training_lines_do_not_depend_on_the_files(spark, scratch):
     lines = ["1\tgood\tstay", "0\tbad", "1\tgood\tstay", "x\t", "no tab"]
     write(f"{scratch}/one", "a.txt", "\n".join(lines))
