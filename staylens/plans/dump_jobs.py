Calendar files: each record is parsed once for all outputs

Symptom: calendar_dump_load parses its raw calendar files twice.
Evidence: the rejected and the usable days were each written from a fresh parse of all 4.4 million records.
Fix: parsed records stay on the executors' local disks until both outputs are written, as for ratings.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 620 -> 613 s, shuffle 0.67 -> 0.67 GB, spill 0.00 -> 0.00 GB, read 3.10 -> 2.15 GB, longest task 17 -> 15 s, peak JVM execution memory of a task 436 -> 436 MB; at 6 GB of input CPU 2468 -> 2459 s, shuffle 4.02 -> 4.02 GB, spill 0.00 -> 0.00 GB, read 19.40 -> 13.45 GB, longest task 27 -> 27 s, peak JVM execution memory of a task 839 -> 839 MB; with hot keys, at 1 GB of input CPU 595 -> 624 s, shuffle 0.61 -> 0.61 GB, spill 0.00 -> 0.00 GB, read 3.04 -> 2.15 GB, longest task 16 -> 21 s, peak JVM execution memory of a task 403 -> 403 MB.

@@ -33,10 +33,10 @@ def run_calendar_load(path: str, ws: Workspace, target: str) -> DataFrame:
 
     ``path`` holds a folder ``city=<name>`` for each city. Equal records of a city count once.
     """
-    records = REC.calendar_records(ws.spark, path)
-    records.where("reason is not null").write.mode("overwrite").parquet(ws.path("rejects", "calendar_files"))
-    usable = records.where("reason is null").select("listing_id", "date", "available", "price", F.col("city").cast("string"))
-    return store_at(usable.distinct(), table_path(target, "calendar"))
+    with computed_once(REC.calendar_records(ws.spark, path)) as records:
+        records.where("reason is not null").write.mode("overwrite").parquet(ws.path("rejects", "calendar_files"))
+        usable = records.where("reason is null").select("listing_id", "date", "available", "price", F.col("city").cast("string"))
+        return store_at(usable.distinct(), table_path(target, "calendar"))
 
 
 def run_rating_load(ratings_path: str, names_path: str, ws: Workspace, target: str) -> DataFrame:

@@ -66,6 +66,16 @@ def counted(spark, monkeypatch, reader: str):
     return parsed
 
 
+def test_calendar_files_are_parsed_once(spark, scratch, monkeypatch):
+    write(f"{scratch}/calendar/city=Oslo", "a.csv", f'{HEADER}\n1,2017-01-02,"t",\n1,2017-01-02,"t",\n,,,\n,,,\n2,,"t","$1"\n')
+    parsed = counted(spark, monkeypatch, "calendar_records")
+    ws = Workspace(spark, scratch, root=f"{scratch}/ws")
+    found = run_calendar_load(f"{scratch}/calendar", ws, f"{scratch}/loaded").collect()
+    assert [tuple(row) for row in found] == [(1, dt.date(2017, 1, 2), "t", None, "Oslo")]
+    assert spark.read.parquet(ws.path("rejects", "calendar_files")).count() == 3  # rejected copies stay separate
+    assert parsed.value == 5
+
+
 def test_rating_files_are_parsed_once(spark, scratch, monkeypatch):
     write(f"{scratch}/ratings", "a.csv", "1,1,7.0,80\n1,1,7.0,80\n,,,\n2,1,,5\n")
     write(f"{scratch}/names", "a.csv", "")
